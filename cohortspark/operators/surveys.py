@@ -126,13 +126,15 @@ def resolve_questions(cdm: Cdm, questions, question_output="concept_code") -> li
 
 
 def answer_rows(cdm: Cdm, question_ids: Sequence[int], clean_answers: bool = True,
-                persons: DataFrame | None = None) -> DataFrame:
+                persons: DataFrame | None = None, recode: bool | None = None) -> DataFrame:
     """One row per answer row (repeated deliveries once) with the answer text.
 
     Columns: ``observation_id, person_id, question_id, observation_date, code, answer``.
-    Cleaning strips prefixes and swaps opaque neighborhood and mood codes for their label;
-    a still-null answer falls back to the numeric value as text.
+    Cleaning strips prefixes (``PMI_Skip`` -> ``Skip``); relabelling (on by default when
+    cleaning) swaps opaque neighborhood and mood codes for their vocabulary label; a
+    still-null answer falls back to the numeric value as text.
     """
+    recode = clean_answers if recode is None else recode
     obs = cdm.table("observation").where(F.col("observation_source_concept_id").isin(list(question_ids)))
     if persons is not None:
         obs = obs.join(persons, "person_id", "left_semi")
@@ -142,15 +144,14 @@ def answer_rows(cdm: Cdm, question_ids: Sequence[int], clean_answers: bool = Tru
                       "value_as_number")
            .dropDuplicates(["observation_id"]))
     code = F.col("code")
-    if clean_answers:
-        labels = broadcast_bounded(
-            answer_labels(cdm).where(F.col("code_key").contains("sdoh") | F.col("code_key").contains("cope")))
+    answer = clean_answer_code(code) if clean_answers else code
+    if recode:
+        labels = broadcast_bounded(answer_labels(cdm).where(
+            F.col("code_key").contains("sdoh") | F.col("code_key").contains("cope")))
         low = F.lower(code)
         opaque = low.contains("sdoh") | low.contains("cope")
         obs = obs.join(labels, F.when(opaque, low) == F.col("code_key"), "left")
-        answer = F.coalesce(F.col("label"), clean_answer_code(code))
-    else:
-        answer = code
+        answer = F.coalesce(F.col("label"), answer)
     answer = F.coalesce(answer, number_as_text(F.col("value_as_number")))
     return obs.select("observation_id", "person_id", "question_id", "observation_date", code,
                       answer.alias("answer"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from . import concept_set_queries as cs
 from . import period_queries as pq
+from . import survey_queries as sq
 
 QUERIES = {
     "concept_events": (cs.concept_events_query, cs.CONCEPT_EVENTS_SQL),
@@ -25,4 +26,16 @@ QUERIES = {
     "clamp_periods": (pq.clamp_periods_query, pq.CLAMP_PERIODS_SQL),
     "materialize": (pq.materialize_query, pq.MATERIALIZE_SQL),
     "union_distinct": (pq.union_distinct_query, pq.UNION_DISTINCT_SQL),
+    "survey_clean_answers": (sq.survey_clean_answers_query, sq.SURVEY_CLEAN_ANSWERS_SQL),
+    "survey_recode_answers": (sq.survey_recode_answers_query, sq.SURVEY_RECODE_ANSWERS_SQL),
+    "survey_numeric_answers": (sq.survey_numeric_answers_query, sq.SURVEY_NUMERIC_ANSWERS_SQL),
+    "survey_multi_select": (sq.survey_multi_select_query, sq.SURVEY_MULTI_SELECT_SQL),
+    "survey_wide": (sq.survey_wide_query, sq.SURVEY_WIDE_SQL),
+    "survey_latest": (sq.survey_latest_query, sq.SURVEY_LATEST_SQL),
+    "survey_by_code": (sq.survey_by_code_query, sq.SURVEY_BY_CODE_SQL),
+    "survey_named_columns": (sq.survey_named_columns_query, sq.SURVEY_NAMED_COLUMNS_SQL),
+    "survey_health_history": (sq.survey_health_history_query, sq.SURVEY_HEALTH_HISTORY_SQL),
+    "survey_mixed": (sq.survey_mixed_query, sq.SURVEY_MIXED_SQL),
+    "survey_job": (sq.survey_job_query, sq.SURVEY_JOB_SQL),
+    "count_by": (sq.count_by_query, sq.COUNT_BY_SQL),
 }
