@@ -7,6 +7,7 @@ from __future__ import annotations
 from . import concept_set_queries as cs
 from . import period_queries as pq
 from . import survey_queries as sq
+from . import cohort_queries as kq
 
 QUERIES = {
     "concept_events": (cs.concept_events_query, cs.CONCEPT_EVENTS_SQL),
@@ -38,4 +39,12 @@ QUERIES = {
     "survey_mixed": (sq.survey_mixed_query, sq.SURVEY_MIXED_SQL),
     "survey_job": (sq.survey_job_query, sq.SURVEY_JOB_SQL),
     "count_by": (sq.count_by_query, sq.COUNT_BY_SQL),
+    "cohort_expand_concepts": (kq.cohort_expand_concepts_query, kq.COHORT_EXPAND_CONCEPTS_SQL),
+    "cohort_entry_events": (kq.cohort_entry_events_query, kq.COHORT_ENTRY_EVENTS_SQL),
+    "cohort_inclusion": (kq.cohort_inclusion_query, kq.COHORT_INCLUSION_SQL),
+    "cohort_exit": (kq.cohort_exit_query, kq.COHORT_EXIT_SQL),
+    "cohort_eras": (kq.cohort_eras_query, kq.COHORT_ERAS_SQL),
+    "cohort_generate": (kq.cohort_generate_query, kq.COHORT_GENERATE_SQL),
+    "cohort_characteristics": (kq.cohort_characteristics_query, kq.COHORT_CHARACTERISTICS_SQL),
+    "cohort_from_sql": (kq.cohort_from_sql_query, kq.COHORT_FROM_SQL_SQL),
 }
