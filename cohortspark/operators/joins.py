@@ -52,7 +52,7 @@ def join(x: DataFrame, y: DataFrame, how: str = "inner", by=None,
         raise ValueError(f"unknown join type {how!r}; expected one of {sorted(HOWS)}")
     keys, y = _keys(x, y, by)
     if how in ("semi", "anti"):
-        return x.join(y.select(*keys), keys, HOWS[how])
+        return x.join(y.select(*keys), keys, HOWS[how]).select(*x.columns)
     shared = [c for c in x.columns if c in y.columns and c not in keys]
     if shared:
         warnings.warn(f"columns {shared} are on both sides of the join; renamed with "

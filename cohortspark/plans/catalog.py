@@ -8,6 +8,10 @@ from . import concept_set_queries as cs
 from . import period_queries as pq
 from . import survey_queries as sq
 from . import cohort_queries as kq
+from . import io_queries as io
+from . import join_queries as jq
+from . import profile_queries as pf
+from . import verb_queries as vq
 
 QUERIES = {
     "concept_events": (cs.concept_events_query, cs.CONCEPT_EVENTS_SQL),
@@ -47,4 +51,48 @@ QUERIES = {
     "cohort_generate": (kq.cohort_generate_query, kq.COHORT_GENERATE_SQL),
     "cohort_characteristics": (kq.cohort_characteristics_query, kq.COHORT_CHARACTERISTICS_SQL),
     "cohort_from_sql": (kq.cohort_from_sql_query, kq.COHORT_FROM_SQL_SQL),
+    "join_inner": (jq.join_inner_query, jq.JOIN_INNER_SQL),
+    "join_left": (jq.join_left_query, jq.JOIN_LEFT_SQL),
+    "join_right": (jq.join_right_query, jq.JOIN_RIGHT_SQL),
+    "join_full": (jq.join_full_query, jq.JOIN_FULL_SQL),
+    "join_semi": (jq.join_semi_query, jq.JOIN_SEMI_SQL),
+    "join_anti": (jq.join_anti_query, jq.JOIN_ANTI_SQL),
+    "join_suffix": (jq.join_suffix_query, jq.JOIN_SUFFIX_SQL),
+    "join_natural_many": (jq.join_natural_many_query, jq.JOIN_NATURAL_MANY_SQL),
+    "join_concept_labels": (jq.join_concept_labels_query, jq.JOIN_CONCEPT_LABELS_SQL),
+    "join_range": (jq.join_range_query, jq.JOIN_RANGE_SQL),
+    "select_columns": (vq.select_columns_query, vq.SELECT_COLUMNS_SQL),
+    "derive_columns": (vq.derive_columns_query, vq.DERIVE_COLUMNS_SQL),
+    "filter_rows": (vq.filter_rows_query, vq.FILTER_ROWS_SQL),
+    "summarize_by": (vq.summarize_by_query, vq.SUMMARIZE_BY_SQL),
+    "distinct_counts": (vq.distinct_counts_query, vq.DISTINCT_COUNTS_SQL),
+    "ordered_string_agg": (vq.ordered_string_agg_query, vq.ORDERED_STRING_AGG_SQL),
+    "pivot_wide": (vq.pivot_wide_query, vq.PIVOT_WIDE_SQL),
+    "pivot_long": (vq.pivot_long_query, vq.PIVOT_LONG_SQL),
+    "nest_rows": (vq.nest_rows_query, vq.NEST_ROWS_SQL),
+    "fill_values": (vq.fill_values_query, vq.FILL_VALUES_SQL),
+    "latest_row": (vq.latest_row_query, vq.LATEST_ROW_SQL),
+    "top_with_ties": (vq.top_with_ties_query, vq.TOP_WITH_TIES_SQL),
+    "sort_rows": (vq.sort_rows_query, vq.SORT_ROWS_SQL),
+    "limit_rows": (vq.limit_rows_query, vq.LIMIT_ROWS_SQL),
+    "union_all": (vq.union_all_query, vq.UNION_ALL_SQL),
+    "conditionals": (vq.conditionals_query, vq.CONDITIONALS_SQL),
+    "string_match": (vq.string_match_query, vq.STRING_MATCH_SQL),
+    "string_transform": (vq.string_transform_query, vq.STRING_TRANSFORM_SQL),
+    "date_diff": (vq.date_diff_query, vq.DATE_DIFF_SQL),
+    "casts": (vq.casts_query, vq.CASTS_SQL),
+    "table_scan": (io.table_scan_query, io.TABLE_SCAN_SQL),
+    "sql_query": (io.sql_query_query, io.SQL_QUERY_SQL),
+    "lookup_table": (io.lookup_table_query, io.LOOKUP_TABLE_SQL),
+    "export_table": (io.export_table_query, io.EXPORT_TABLE_SQL),
+    "restrict_to_cohort": (io.restrict_to_cohort_query, io.RESTRICT_TO_COHORT_SQL),
+    "event_load_validate": (io.event_load_validate_query, io.EVENT_LOAD_VALIDATE_SQL),
+    "measurement_profile": (pf.measurement_profile_query, pf.MEASUREMENT_PROFILE_SQL),
+    "measurement_quantiles": (pf.measurement_quantiles_query, None),
+    "measurement_quantiles_exact": (pf.measurement_quantiles_exact_query, pf.MEASUREMENT_QUANTILES_EXACT_SQL),
+    "persons_per_concept_approx": (pf.persons_per_concept_approx_query, None),
+    "answer_dictionary": (pf.answer_dictionary_query, pf.ANSWER_DICTIONARY_SQL),
+    "question_codebook": (pf.question_codebook_query, pf.QUESTION_CODEBOOK_SQL),
+    "health_codebook": (pf.health_codebook_query, None),
+    "codebook_search": (pf.codebook_search_query, pf.CODEBOOK_SEARCH_SQL),
 }

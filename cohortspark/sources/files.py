@@ -1,9 +1,11 @@
-"""CSV exchange with shared storage.
+r"""CSV exchange with shared storage.
 
 CSV is written in the RFC 4180 style (fields with commas, quotes or line breaks are
-quoted; quotes are doubled), with a header line. Nulls are written as empty fields and
-empty strings as ``""``, so both survive a round trip. Reading always takes a declared
-schema, so 64-bit ids, dates and text keep their types and nothing is inferred.
+quoted; quotes are doubled), with a header line and UTF-8 text. Nulls are written as
+``\N`` and empty strings as ``""``, so both survive a round trip (a text value that is
+exactly ``\N`` reads back as null, the usual convention of database exports). Leading
+and trailing blanks are kept. Reading always takes a declared schema, so 64-bit ids,
+dates and text keep their types and nothing is inferred.
 """
 
 from __future__ import annotations
@@ -16,13 +18,16 @@ _CSV_OPTIONS = {
     "escape": '"',
     "encoding": "UTF-8",
     "dateFormat": "yyyy-MM-dd",
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
 def export_csv(df: DataFrame, folder: str, mode: str = "overwrite") -> None:
     """Write ``df`` as a folder of CSV part files with a header line."""
     (df.write.mode(mode).options(**_CSV_OPTIONS)
-     .option("nullValue", "").option("emptyValue", '""').option("quoteAll", "false")
+     .option("emptyValue", '""')
      .csv(folder))
 
 
@@ -32,7 +37,7 @@ def import_csv(spark: SparkSession, path: str, schema: str, pattern: str | None
     ``drugs_*.csv``) as one table with the declared ``schema``."""
     reader = (spark.read.schema(schema).options(**_CSV_OPTIONS)
               .option("multiLine", "true").option("mode", "FAILFAST")
-              .option("nullValue", "").option("emptyValue", ""))
+              .option("emptyValue", ""))
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if recursive:
