@@ -11,6 +11,7 @@ from . import cohort_queries as kq
 from . import io_queries as io
 from . import join_queries as jq
 from . import profile_queries as pf
+from . import study_queries as st
 from . import verb_queries as vq
 
 QUERIES = {
@@ -95,4 +96,7 @@ QUERIES = {
     "question_codebook": (pf.question_codebook_query, pf.QUESTION_CODEBOOK_SQL),
     "health_codebook": (pf.health_codebook_query, None),
     "codebook_search": (pf.codebook_search_query, pf.CODEBOOK_SEARCH_SQL),
+    "study_feature_table": (st.study_feature_table_query, st.STUDY_FEATURE_TABLE_SQL),
+    "observation_period_stream": (st.observation_period_stream_query, st.OBSERVATION_PERIOD_STREAM_SQL),
+    "concept_counts_stream": (st.concept_counts_stream_query, st.CONCEPT_COUNTS_STREAM_SQL),
 }

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.answers import is_ehr_source
+from ..operators.lookups import broadcast_bounded
 from ..sources.store import read_table, upsert_table
 from ..sources.tables import SCHEMAS, Cdm
 
@@ -36,13 +37,12 @@ def event_stream(spark: SparkSession, folder: str, table: str, file_pattern: str
 
 
 def _run(agg: DataFrame, keys: Sequence[str], out_path: str, checkpoint: str,
-         schema: str, name: str) -> DataFrame:
+         schema: str) -> DataFrame:
     def merge(batch: DataFrame, batch_id: int) -> None:
         upsert_table(batch, out_path, keys, schema)
 
     query = (agg.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
-             .queryName(name)
              .foreachBatch(merge)
              .trigger(availableNow=True)
              .start())
@@ -67,7 +67,7 @@ def measurement_spans_stream(cdm: Cdm, stream: DataFrame, out_path: str,
         F.min("measurement_date").alias("first_date"),
         F.max("measurement_date").alias("last_date"),
         F.count(F.lit(1)).alias("n"))
-    return _run(agg, ["person_id"], out_path, checkpoint, SPAN_SCHEMA, None)
+    return _run(agg, ["person_id"], out_path, checkpoint, SPAN_SCHEMA)
 
 
 def daily_group_counts_stream(cdm: Cdm, stream: DataFrame, groups: Sequence[int], out_path: str,
@@ -84,7 +84,7 @@ def daily_group_counts_stream(cdm: Cdm, stream: DataFrame, groups: Sequence[int]
            .distinct())
     rows = (stream.select("condition_occurrence_id", "condition_concept_id", "condition_start_date")
             .dropDuplicates(["condition_occurrence_id"]))
-    agg = (rows.join(F.broadcast(anc), "condition_concept_id", "inner")
+    agg = (rows.join(broadcast_bounded(anc), "condition_concept_id", "inner")
            .groupBy("group_id", "condition_start_date")
            .agg(F.count(F.lit(1)).alias("n")))
-    return _run(agg, ["group_id", "condition_start_date"], out_path, checkpoint, DAILY_SCHEMA, None)
+    return _run(agg, ["group_id", "condition_start_date"], out_path, checkpoint, DAILY_SCHEMA)
