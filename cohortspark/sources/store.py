@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 SUCCESS = "_SUCCESS"
+# Private working folders of local sessions started without spark.checkpoint.dir.
+_LOCAL_WORKSPACES: dict[str, str] = {}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -35,11 +37,13 @@ def workspace(spark: SparkSession) -> str:
     directory). A local session without one gets a fresh temporary folder."""
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    if not path:
+        path = _LOCAL_WORKSPACES.get(sc.applicationId)
     if not path:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         path = tempfile.mkdtemp(prefix="cohortspark-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        _LOCAL_WORKSPACES[sc.applicationId] = path
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")
