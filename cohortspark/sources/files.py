@@ -10,6 +10,8 @@ dates and text keep their types and nothing is inferred.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 _CSV_OPTIONS = {
@@ -24,11 +26,14 @@ _CSV_OPTIONS = {
 }
 
 
-def export_csv(df: DataFrame, folder: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as a folder of CSV part files with a header line."""
-    (df.write.mode(mode).options(**_CSV_OPTIONS)
-     .option("emptyValue", '""')
-     .csv(folder))
+def export_csv(df: DataFrame, folder: str, mode: str = "overwrite",
+               partition_by: Sequence[str] = ()) -> None:
+    """Write ``df`` as a folder of CSV part files with a header line, optionally in one
+    sub-folder per value of the ``partition_by`` columns."""
+    writer = df.write.mode(mode).options(**_CSV_OPTIONS).option("emptyValue", '""')
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(folder)
 
 
 def import_csv(spark: SparkSession, path: str, schema: str, pattern: str | None = None,
