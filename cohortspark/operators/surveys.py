@@ -96,7 +96,8 @@ def resolve_questions(cdm: Cdm, questions, question_output="concept_code") -> li
         if general_codes:
             raise ValueError(f"questions {sorted(r[0] for r in general_codes)} are category-level "
                              "family-history items")
-    unknown_ids = [q for q in qs if q not in regular and q not in health]
+    follow = follow_up_lookup(cdm, qs, by_code)
+    unknown_ids = [q for q in qs if q not in regular and q not in health and q not in follow]
     names_by_id = {}
     if unknown_ids:
         if by_code:
@@ -113,6 +114,8 @@ def resolve_questions(cdm: Cdm, questions, question_output="concept_code") -> li
         elif q in regular:
             row = regular[q]
             kind, cid, code = "regular", int(row["concept_id"]), row["concept_code"]
+        elif q in follow:
+            kind, cid, code = "regular", follow[q][0], follow[q][1]
         else:
             kind, cid, code = "regular", int(q), names_by_id.get(q, f"x{q}")
         if custom is not None:
@@ -122,9 +125,31 @@ def resolve_questions(cdm: Cdm, questions, question_output="concept_code") -> li
         else:
             name = code
         out.append(Question(kind, cid, name))
+    # A follow-up was only asked of people who reported the condition for themselves:
+    # its parent answer is added (named by its code, or x<id>) to explain the gaps.
+    asked = {q.concept_id for q in out if q.kind == "health"}
+    for q in qs:
+        if q in follow and follow[q][2] not in asked:
+            parent_id, parent_code = follow[q][2], follow[q][3]
+            asked.add(parent_id)
+            name = f"x{parent_id}" if question_output == "id" else parent_code
+            out.append(Question("health", parent_id, name))
     return out
 
 
+def follow_up_lookup(cdm: Cdm, questions: Sequence, by_code: bool) -> dict:
+    """Requested follow-up questions (medication, treatment, age at diagnosis) keyed as
+    requested: ``{key: (id, code, parent_answer_id, parent_answer_code)}``."""
+    cb = health_codebook(cdm).where(F.col("relative") == "self")
+    items = F.array(*[F.struct(F.col(f"concept_id_{k}").alias("i"),
+                               F.col(f"concept_code_{k}").alias("c")) for k in FOLLOW_UP_KINDS])
+    rows = (cb.select(F.explode(items).alias("f"), "concept_id_specific", "concept_code")
+            .where(F.col("f.i").isNotNull())
+            .where((F.col("f.c") if by_code else F.col("f.i")).isin(list(questions)))
+            .select("f.i", "f.c", "concept_id_specific", "concept_code").distinct().collect())
+    return {(r[1] if by_code else int(r[0])): (int(r[0]), r[1], int(r[2]), r[3]) for r in rows}
+
+
 def answer_rows(cdm: Cdm, question_ids: Sequence[int], clean_answers: bool = True,
                 persons: DataFrame | None = None, recode: bool | None = None) -> DataFrame:
     """One row per answer row (repeated deliveries once) with the answer text.
