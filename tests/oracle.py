@@ -16,7 +16,7 @@ def duck(root: str, sql: str):
     for path in glob.glob(os.path.join(root, "*.parquet")):
         name = os.path.basename(path)[:-len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    table = con.execute(sql).to_arrow_table()
+    table = con.sql(sql).to_arrow_table()
     return table.column_names, [tuple(r.values()) for r in table.to_pylist()]
 
 
