@@ -13,11 +13,17 @@ A definition is a plain mapping, checked before any work::
       "collapse": {"gap_days": 0},
     }
 
-The stages compose into one plan: concept expansion over ``concept_ancestor`` (a
-vocabulary table, broadcast after a size check), entry events matched to each person's
-observation period, inclusion rules counted in windows relative to the index date (all
-rules in one join), exit dates, and era collapsing. Joins keep ``person_id`` equality so
-they shuffle on the person; event sides stay on the splittable side of inner joins.
+The stages are concept expansion over ``concept_ancestor`` (a vocabulary table,
+broadcast after a size check), entry events matched to each person's observation
+period, inclusion rules counted in windows relative to the index date (all rules in one
+join), exit dates, and era collapsing. Joins keep ``person_id`` equality so they
+shuffle on the person; event sides stay on the splittable side of inner joins.
+
+Each stage reads its input more than once (an inner join and a join back, or the two
+passes of the era scan), so :func:`generate_cohort` stores every stage's person-level
+result once in reliable checkpoint storage: the fact tables and the derived periods
+are then scanned once per stage instead of once per use, and a lost executor costs
+only the stage it was running.
 An unknown field anywhere in the definition is an error, because ignoring it would
 silently change the cohort.
 """
@@ -30,6 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import DOMAINS, Cdm, domain
+from ..sources.store import materialize
 from .lookups import broadcast_bounded
 from .periods import period_table
 from .scans import month_chunk, running_max_before, running_sum
@@ -120,12 +127,39 @@ def expand_concepts(cdm: Cdm, items: Sequence[Mapping]) -> DataFrame:
     return include.join(exclude, "concept_id", "left_anti")
 
 
-def domain_events(cdm: Cdm, domain_name: str, concept_ids: DataFrame) -> DataFrame:
-    """``person_id, event_id, event_date`` of a domain's rows whose concept is in the set."""
+# Largest expanded concept set kept as a literal id list (a filter pushed into the
+# Parquet scan); a larger set is semi-joined as a frame instead.
+MAX_INLINE_IDS = 50_000
+
+
+def resolve_concept_sets(cdm: Cdm, sets: Sequence[Sequence[Mapping]]) -> list:
+    """Expand several concept sets in one job: a sorted id list per set, or, when the
+    sets together exceed :data:`MAX_INLINE_IDS` ids, a ``concept_id`` frame per set."""
+    frames = [expand_concepts(cdm, items) for items in sets]
+    tagged = None
+    for i, f in enumerate(frames):
+        part = f.select(F.lit(i).alias("__set"), "concept_id")
+        tagged = part if tagged is None else tagged.unionByName(part)
+    rows = tagged.limit(MAX_INLINE_IDS + 1).collect()
+    if len(rows) > MAX_INLINE_IDS:
+        return frames
+    out: list = [[] for _ in sets]
+    for r in rows:
+        out[r["__set"]].append(int(r["concept_id"]))
+    return [sorted(ids) for ids in out]
+
+
+def domain_events(cdm: Cdm, domain_name: str, concept_ids) -> DataFrame:
+    """``person_id, event_id, event_date`` of a domain's rows whose concept is in the set
+    (an id list, filtered in the scan, or a ``concept_id`` frame, semi-joined)."""
     d = DOMAINS[domain_name]
-    ids = broadcast_bounded(concept_ids.withColumnRenamed("concept_id", d.concept_col))
-    return (cdm.table(d.table).join(ids, d.concept_col, "left_semi")
-            .where(F.col(d.start_col).isNotNull())
+    t = cdm.table(d.table)
+    if isinstance(concept_ids, DataFrame):
+        ids = broadcast_bounded(concept_ids.withColumnRenamed("concept_id", d.concept_col))
+        t = t.join(ids, d.concept_col, "left_semi")
+    else:
+        t = t.where(F.col(d.concept_col).isin(list(concept_ids) or [-1]))
+    return (t.where(F.col(d.start_col).isNotNull())
             .select("person_id", F.col(d.id_col).alias("event_id"),
                     F.col(d.start_col).alias("event_date")))
 
@@ -138,13 +172,15 @@ def cohort_periods(cdm: Cdm) -> DataFrame:
         F.col("observation_period_end_date").alias("period_end"))
 
 
-def entry_events(cdm: Cdm, periods: DataFrame, entry: Mapping) -> DataFrame:
+def entry_events(cdm: Cdm, periods: DataFrame, entry: Mapping, ids=None) -> DataFrame:
     """Index events: qualifying events with ``prior_days`` of observation before and
     ``post_days`` after them, inside the person's period; kept first, last or all.
 
-    Columns: ``person_id, index_date, period_start, period_end``.
+    ``ids`` is the expanded concept set if already resolved. Columns:
+    ``person_id, index_date, period_start, period_end``.
     """
-    ids = expand_concepts(cdm, entry["concepts"])
+    if ids is None:
+        ids = resolve_concept_sets(cdm, [entry["concepts"]])[0]
     events = domain_events(cdm, entry.get("domain", "condition"), ids)
     prior = int(entry.get("prior_days", 0))
     post = int(entry.get("post_days", 0))
@@ -162,20 +198,24 @@ def entry_events(cdm: Cdm, periods: DataFrame, entry: Mapping) -> DataFrame:
     return q.select("person_id", "index_date", "period_start", "period_end")
 
 
-def apply_inclusion(cdm: Cdm, entries: DataFrame, inclusion: Mapping) -> DataFrame:
+def apply_inclusion(cdm: Cdm, entries: DataFrame, inclusion: Mapping,
+                    ids: Sequence | None = None) -> DataFrame:
     """Entries passing the inclusion rules, with one count column per rule (its name).
 
     A rule counts distinct events of its concept set starting in
     ``[index + from_days, index + to_days]`` and inside the period, and tests the count
     at least, at most or exactly ``n`` (zero works). ``combine`` is ``"all"``, ``"any"``
-    or an integer k (at least k rules pass). All rules share one range join.
+    or an integer k (at least k rules pass). All rules share one range join. ``ids``
+    holds the rules' expanded concept sets if already resolved.
     """
     rules = list(inclusion.get("rules", []))
     if not rules:
         return entries
+    if ids is None:
+        ids = resolve_concept_sets(cdm, [r["concepts"] for r in rules])
     tagged = None
     for i, rule in enumerate(rules):
-        ev = (domain_events(cdm, rule["domain"], expand_concepts(cdm, rule["concepts"]))
+        ev = (domain_events(cdm, rule["domain"], ids[i])
               .withColumn("__rule", F.lit(i))
               .withColumn("__from", F.lit(int(rule.get("from_days", 0))))
               .withColumn("__to", F.lit(int(rule.get("to_days", 0)))))
@@ -215,9 +255,10 @@ def apply_inclusion(cdm: Cdm, entries: DataFrame, inclusion: Mapping) -> DataFra
     return out.where(keep)
 
 
-def exit_dates(cdm: Cdm, entries: DataFrame, exit_spec: Mapping | None) -> DataFrame:
+def exit_dates(cdm: Cdm, entries: DataFrame, exit_spec: Mapping | None, ids=None) -> DataFrame:
     """``person_id, start_date, end_date``: the end is the earliest of the period end,
-    ``index + offset_days`` (if given) and the first censoring event on or after index."""
+    ``index + offset_days`` (if given) and the first censoring event on or after index.
+    ``ids`` is the censoring concept set if already resolved."""
     exit_spec = exit_spec or {}
     key = ["person_id", "index_date"]
     candidates = [F.col("period_end")]
@@ -226,7 +267,9 @@ def exit_dates(cdm: Cdm, entries: DataFrame, exit_spec: Mapping | None) -> DataF
         candidates.append(F.date_add("index_date", int(exit_spec["offset_days"])))
     censor = exit_spec.get("censor")
     if censor:
-        ev = domain_events(cdm, censor["domain"], expand_concepts(cdm, censor["concepts"]))
+        if ids is None:
+            ids = resolve_concept_sets(cdm, [censor["concepts"]])[0]
+        ev = domain_events(cdm, censor["domain"], ids)
         first = (ev.join(entries.select(*key), "person_id", "inner")
                  .where(F.col("event_date") >= F.col("index_date"))
                  .groupBy(*key).agg(F.min("event_date").alias("__censor")))
@@ -245,11 +288,13 @@ def collapse_eras(episodes: DataFrame, gap_days: int = 0, start: str = "start_da
     ``person_id, era_start, era_end, n`` (episodes merged).
     """
     order = [F.col(start), F.col(end)]
-    e = episodes.select(key, start, end).withColumn("__chunk", month_chunk(start))
+    # Each running scan reads its input twice (rows and per-month summaries), so both
+    # inputs are stored once rather than recomputed.
+    e = materialize(episodes.select(key, start, end).withColumn("__chunk", month_chunk(start)))
     e = running_max_before(e, [key], "__chunk", order, end, "__prev_end")
-    e = e.withColumn("__new", F.when(
+    e = materialize(e.withColumn("__new", F.when(
         F.col("__prev_end").isNull()
-        | (F.col(start) > F.date_add("__prev_end", int(gap_days))), 1).otherwise(0))
+        | (F.col(start) > F.date_add("__prev_end", int(gap_days))), 1).otherwise(0)))
     e = running_sum(e, [key], "__chunk", order, "__new", "__era")
     return (e.groupBy(key, "__era")
             .agg(F.min(start).alias("era_start"), F.max(end).alias("era_end"),
@@ -261,10 +306,17 @@ def generate_cohort(cdm: Cdm, definition: Mapping, periods: DataFrame | None = N
     """Whole cohort generation: four-column episodes using derived observation periods."""
     validate_definition(definition)
     periods = periods if periods is not None else cohort_periods(cdm)
-    entries = entry_events(cdm, periods, definition["entry"])
+    rules = definition.get("inclusion", {}).get("rules", [])
+    censor = (definition.get("exit") or {}).get("censor")
+    sets = resolve_concept_sets(cdm, [definition["entry"]["concepts"],
+                                      *[r["concepts"] for r in rules],
+                                      *([censor["concepts"]] if censor else [])])
+    entries = materialize(entry_events(cdm, periods, definition["entry"], sets[0]))
     if "inclusion" in definition:
-        entries = apply_inclusion(cdm, entries, definition["inclusion"])
-    episodes = exit_dates(cdm, entries, definition.get("exit"))
+        entries = materialize(apply_inclusion(cdm, entries, definition["inclusion"],
+                                              sets[1:1 + len(rules)]))
+    episodes = exit_dates(cdm, entries, definition.get("exit"),
+                          sets[1 + len(rules)] if censor else None)
     gap = int(definition.get("collapse", {}).get("gap_days", 0))
     eras = collapse_eras(episodes, gap)
     return eras.select(F.lit(int(definition["id"])).cast("bigint").alias("cohort_definition_id"),

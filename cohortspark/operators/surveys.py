@@ -36,11 +36,15 @@ REPEAT_MODES = ("max", "latest")
 
 @dataclass(frozen=True)
 class Question:
-    """One requested output: a regular question id, or a health answer id."""
+    """One requested output: a regular question id, or a health answer id.
+
+    ``sources`` lists, for a health answer, the ``(type, question_id)`` pairs that ask
+    it: one ``specific`` pair per survey version and the ``overall`` question."""
 
     kind: str  # "regular" or "health"
     concept_id: int
     name: str
+    sources: tuple[tuple[str, int], ...] = ()
 
 
 def _check_questions(questions) -> list:
@@ -59,8 +63,63 @@ def _check_questions(questions) -> list:
     raise TypeError("questions must be all concept codes (str) or all concept ids (int)")
 
 
+_LOOKUP_COLUMNS = ("role", "key_id", "key_code", "source_type", "question_id",
+                   "parent_id", "parent_code")
+
+
+def _lookup(df: DataFrame, role: str, key_id, key_code, source_type=None, question_id=None,
+            parent_id=None, parent_code=None) -> DataFrame:
+    def lit(c, t):
+        return F.lit(None).cast(t) if c is None else c
+    return df.select(F.lit(role).alias("role"), key_id.cast("bigint").alias("key_id"),
+                     key_code.alias("key_code"),
+                     lit(source_type, "string").alias("source_type"),
+                     lit(question_id, "bigint").alias("question_id"),
+                     lit(parent_id, "bigint").alias("parent_id"),
+                     lit(parent_code, "string").alias("parent_code"))
+
+
+def question_lookup(cdm: Cdm, questions: Sequence, by_code: bool) -> DataFrame:
+    """Every codebook fact about the requested keys, as rows of one small frame.
+
+    Roles: ``regular`` (a regular question), ``health`` (a specific family-history
+    answer, one row per question asking it), ``overall`` (a category-level item),
+    ``follow`` (a follow-up question with its parent self answer) and ``concept`` (the
+    vocabulary row of an id). The codebooks are vocabulary-sized and the rows are
+    filtered to the request, so collecting this frame is bounded by the request.
+    """
+    concept = cdm.table("concept")
+    hcb = health_codebook(cdm)
+    regular = question_codebook(cdm)
+    col = F.col
+    specific = _lookup(hcb, "health", col("concept_id_specific"), col("concept_code"),
+                       F.lit("specific"), col("concept_id_question"))
+    overall_source = _lookup(hcb, "health", col("concept_id_specific"), col("concept_code"),
+                             F.lit("overall"), col("concept_id_overall"))
+    overall_ids = (hcb.select(F.explode(F.array("concept_id_overall",
+                                                "concept_id_overall_answer")).alias("i"))
+                   .where(col("i").isNotNull()).distinct())
+    overall = _lookup(overall_ids.join(concept, col("i") == col("concept_id")), "overall",
+                      col("concept_id"), col("concept_code"))
+    items = F.array(*[F.struct(col(f"concept_id_{k}").alias("i"),
+                               col(f"concept_code_{k}").alias("c")) for k in FOLLOW_UP_KINDS])
+    follow_rows = (hcb.where(col("relative") == "self")
+                   .select(F.explode(items).alias("f"), "concept_id_specific", "concept_code")
+                   .where(col("f.i").isNotNull()))
+    follow = _lookup(follow_rows, "follow", col("f.i"), col("f.c"),
+                     parent_id=col("concept_id_specific"), parent_code=col("concept_code"))
+    parts = [_lookup(regular, "regular", col("concept_id"), col("concept_code")),
+             specific, overall_source, overall, follow,
+             _lookup(concept, "concept", col("concept_id"), col("concept_code"))]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    key = col("key_code") if by_code else col("key_id")
+    return out.where(key.isin(list(questions))).distinct()
+
+
 def resolve_questions(cdm: Cdm, questions, question_output="concept_code") -> list[Question]:
-    """Validate and resolve requested questions against the codebooks.
+    """Validate and resolve requested questions against the codebooks (one small job).
 
     Raises for null or empty entries, mixed types, unknown codes, category-level
     (overall) family-history items, and a wrong number of custom names.
@@ -75,81 +134,56 @@ def resolve_questions(cdm: Cdm, questions, question_output="concept_code") -> li
     elif question_output not in ("concept_code", "id"):
         raise ValueError("question_output must be 'concept_code', 'id' or a list of names")
 
-    key = "concept_code" if by_code else "concept_id"
-    regular = {r[key]: r for r in
-               question_codebook(cdm).where(F.col(key).isin(qs)).collect()}
-    health_rows = (health_codebook(cdm)
-                   .where(F.col(key if by_code else "concept_id_specific").isin(qs))
-                   .select("concept_code", "concept_id_specific").distinct().collect())
-    health = {(r["concept_code"] if by_code else r["concept_id_specific"]): r for r in health_rows}
-    overall = (health_codebook(cdm)
-               .select(F.explode(F.array("concept_id_overall", "concept_id_overall_answer")).alias("i"))
-               .where(F.col("i").isNotNull()).distinct())
-    if not by_code:
-        too_general = [r["i"] for r in overall.where(F.col("i").isin(qs)).collect()]
-        if too_general:
-            raise ValueError(f"questions {sorted(too_general)} are category-level family-history "
-                             "items; ask for a specific condition and relative answer instead")
-    else:
-        general_codes = (cdm.table("concept").join(overall, F.col("concept_id") == F.col("i"))
-                         .where(F.col("concept_code").isin(qs)).select("concept_code").collect())
-        if general_codes:
-            raise ValueError(f"questions {sorted(r[0] for r in general_codes)} are category-level "
-                             "family-history items")
-    follow = follow_up_lookup(cdm, qs, by_code)
-    unknown_ids = [q for q in qs if q not in regular and q not in health and q not in follow]
-    names_by_id = {}
-    if unknown_ids:
-        if by_code:
-            raise ValueError(f"unknown survey question codes: {unknown_ids}")
-        names_by_id = {r["concept_id"]: r["concept_code"] for r in
-                       cdm.table("concept").where(F.col("concept_id").isin(unknown_ids))
-                       .select("concept_id", "concept_code").collect()}
+    facts: dict[str, dict] = {role: {} for role in ("regular", "health", "overall", "follow",
+                                                    "concept")}
+    sources: dict = {}
+    for r in question_lookup(cdm, qs, by_code).collect():
+        k = r["key_code"] if by_code else r["key_id"]
+        facts[r["role"]][k] = r
+        if r["role"] == "health" and r["question_id"] is not None:
+            sources.setdefault(k, set()).add((r["source_type"], int(r["question_id"])))
+    regular, health, follow = facts["regular"], facts["health"], facts["follow"]
+    too_general = [q for q in qs if q in facts["overall"] and q not in health and q not in regular]
+    if too_general:
+        raise ValueError(f"questions {sorted(too_general)} are category-level family-history "
+                         "items; ask for a specific condition and relative answer instead")
+    unknown = [q for q in qs if q not in regular and q not in health and q not in follow]
+    if unknown and by_code:
+        raise ValueError(f"unknown survey question codes: {unknown}")
 
     out = []
     for i, q in enumerate(qs):
+        src: tuple = ()
         if q in health:
             row = health[q]
-            kind, cid, code = "health", int(row["concept_id_specific"]), row["concept_code"]
+            kind, cid, code = "health", int(row["key_id"]), row["key_code"]
+            src = tuple(sorted(sources.get(q, ())))
         elif q in regular:
-            row = regular[q]
-            kind, cid, code = "regular", int(row["concept_id"]), row["concept_code"]
+            kind, cid, code = "regular", int(regular[q]["key_id"]), regular[q]["key_code"]
         elif q in follow:
-            kind, cid, code = "regular", follow[q][0], follow[q][1]
+            kind, cid, code = "regular", int(follow[q]["key_id"]), follow[q]["key_code"]
         else:
-            kind, cid, code = "regular", int(q), names_by_id.get(q, f"x{q}")
+            known = facts["concept"].get(q)
+            kind, cid, code = "regular", int(q), known["key_code"] if known else f"x{q}"
         if custom is not None:
             name = custom[i]
         elif question_output == "id":
             name = f"x{cid}"
         else:
             name = code
-        out.append(Question(kind, cid, name))
+        out.append(Question(kind, cid, name, src))
     # A follow-up was only asked of people who reported the condition for themselves:
     # its parent answer is added (named by its code, or x<id>) to explain the gaps.
     asked = {q.concept_id for q in out if q.kind == "health"}
     for q in qs:
-        if q in follow and follow[q][2] not in asked:
-            parent_id, parent_code = follow[q][2], follow[q][3]
+        if q in follow and follow[q]["parent_id"] not in asked:
+            parent_id, parent_code = int(follow[q]["parent_id"]), follow[q]["parent_code"]
             asked.add(parent_id)
             name = f"x{parent_id}" if question_output == "id" else parent_code
             out.append(Question("health", parent_id, name))
     return out
 
 
-def follow_up_lookup(cdm: Cdm, questions: Sequence, by_code: bool) -> dict:
-    """Requested follow-up questions (medication, treatment, age at diagnosis) keyed as
-    requested: ``{key: (id, code, parent_answer_id, parent_answer_code)}``."""
-    cb = health_codebook(cdm).where(F.col("relative") == "self")
-    items = F.array(*[F.struct(F.col(f"concept_id_{k}").alias("i"),
-                               F.col(f"concept_code_{k}").alias("c")) for k in FOLLOW_UP_KINDS])
-    rows = (cb.select(F.explode(items).alias("f"), "concept_id_specific", "concept_code")
-            .where(F.col("f.i").isNotNull())
-            .where((F.col("f.c") if by_code else F.col("f.i")).isin(list(questions)))
-            .select("f.i", "f.c", "concept_id_specific", "concept_code").distinct().collect())
-    return {(r[1] if by_code else int(r[0])): (int(r[0]), r[1], int(r[2]), r[3]) for r in rows}
-
-
 def answer_rows(cdm: Cdm, question_ids: Sequence[int], clean_answers: bool = True,
                 persons: DataFrame | None = None, recode: bool | None = None) -> DataFrame:
     """One row per answer row (repeated deliveries once) with the answer text.
@@ -235,6 +269,16 @@ def health_question_map(cdm: Cdm, answer_ids: Sequence[int]) -> list[tuple[int,
     return [(int(r[0]), r[1], int(r[2])) for r in rows]
 
 
+def _question_sources(cdm: Cdm, questions: Sequence[Question]) -> list[tuple[int, str, int]]:
+    """The ``(answer_id, type, question_id)`` triples of resolved health questions; the
+    codebook is read only for questions resolved without their sources."""
+    triples = {(q.concept_id, t, qid) for q in questions for t, qid in q.sources}
+    missing = [q.concept_id for q in questions if not q.sources]
+    if missing:
+        triples.update(health_question_map(cdm, missing))
+    return sorted(triples)
+
+
 def health_answers(cdm: Cdm, questions: Sequence[Question], clean_answers: bool = True,
                    persons: DataFrame | None = None) -> DataFrame:
     """``person_id`` plus a result and a ``<name>_date`` column per health question.
@@ -244,7 +288,7 @@ def health_answers(cdm: Cdm, questions: Sequence[Question], clean_answers: bool
     prefer not to answer; skip; don't know; otherwise No. Specific beats overall.
     """
     spark = cdm.spark
-    triples = health_question_map(cdm, [q.concept_id for q in questions])
+    triples = _question_sources(cdm, questions)
     qmap = F.broadcast(spark.createDataFrame(
         triples, "answer_id bigint, type string, question_id bigint"))
     qids = sorted({t[2] for t in triples})

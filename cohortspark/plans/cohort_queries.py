@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..operators.cohorts import (COHORT_SCHEMA, apply_inclusion, cohort_from_sql, cohort_periods,
                                  collapse_eras, entry_events, exit_dates, expand_concepts,
                                  generate_cohort)
-from ..sources.store import replace_partitions
+from ..sources.store import materialize, replace_partitions
 from .common import dataset, sql_in
 from .period_queries import OBSERVATION_PERIOD_JOB_SQL
 
@@ -96,7 +96,7 @@ COHORT_ENTRY_EVENTS_SQL = entry_sql()
 def cohort_inclusion_query(spark: SparkSession, root: str) -> DataFrame:
     """Entries with a drug within 180 days after and no group-4 diagnosis in the prior year."""
     cdm = dataset(spark, root)
-    entries = entry_events(cdm, cohort_periods(cdm), STUDY_COHORT["entry"])
+    entries = materialize(entry_events(cdm, cohort_periods(cdm), STUDY_COHORT["entry"]))
     kept = apply_inclusion(cdm, entries, STUDY_COHORT["inclusion"])
     return kept.select("person_id", "index_date", "period_start", "period_end", "n_drug")
 
@@ -126,8 +126,8 @@ def cohort_exit_query(spark: SparkSession, root: str) -> DataFrame:
     """Episode end per included entry: earliest of period end, a year after entry and the
     first insulin dispensing on or after entry."""
     cdm = dataset(spark, root)
-    entries = entry_events(cdm, cohort_periods(cdm), STUDY_COHORT["entry"])
-    kept = apply_inclusion(cdm, entries, STUDY_COHORT["inclusion"])
+    entries = materialize(entry_events(cdm, cohort_periods(cdm), STUDY_COHORT["entry"]))
+    kept = materialize(apply_inclusion(cdm, entries, STUDY_COHORT["inclusion"]))
     return exit_dates(cdm, kept, STUDY_COHORT["exit"])
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..operators.concept_sets import concept_set
 from ..operators.joins import join_all
 from ..operators.surveys import survey
-from ..sources.store import replace_table, run_folder, workspace
+from ..sources.store import materialize, replace_table, run_folder, workspace
 from ..streaming.incremental import (daily_group_counts_stream, event_stream,
                                      measurement_spans_stream)
 from .common import dataset
@@ -28,8 +28,11 @@ def study_feature_table(spark: SparkSession, root: str) -> DataFrame:
     answer date on, and self-reported type 2 diabetes."""
     cdm = dataset(spark, root)
     answers = survey(cdm, [GENDER_IDENTITY, BIRTHPLACE])
-    cohort = (answers.where((F.col("gender_identity") == "Woman") & (F.col("birthplace") == "Other"))
-              .select("person_id", F.col("gender_identity_date").alias("cohort_date")))
+    # The cohort feeds five branches; storing it once (one row per person) keeps the
+    # survey scan and pivot from running again in each of them.
+    cohort = materialize(
+        answers.where((F.col("gender_identity") == "Woman") & (F.col("birthplace") == "Other"))
+        .select("person_id", F.col("gender_identity_date").alias("cohort_date")))
     t2d = concept_set(cdm, DIABETES_DIAGNOSES, cohort=cohort, domains=["condition"],
                       output="indicator", concept_set_name="t2d", min_n=1)
     metformin = concept_set(cdm, METFORMIN, cohort=cohort, start_date="cohort_date",
