@@ -9,7 +9,8 @@ Scale notes: the event side is the large and possibly skewed one (a few people h
 thousands of rows), so it is always the streamed side of an *inner* join, which
 adaptive execution can split when one person's partition is hot. Empty windows are
 added back afterwards from the (small, one row per window) aggregate or an anti join,
-never by an outer join that would pin the skewed side. The concept label lookup is
+never by an outer join that would pin the skewed side. The distinct windows are stored
+once, because three branches read them. The concept label lookup is
 filtered to the requested ids before it is broadcast, so its size is bounded by the
 concept list the caller passed.
 """
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.store import materialize
 from ..sources.tables import DOMAINS, VALUE_TYPES, Cdm, domain
 from .lookups import broadcast_bounded
 
@@ -182,7 +184,10 @@ def concept_set(cdm: Cdm, concepts, cohort: DataFrame | None = None,
         start_date = end_date = None
 
     window_cols = [c for c in (start_date, end_date) if c is not None]
-    windows = cohort.select("person_id", *dict.fromkeys(window_cols)).distinct()
+    # The windows restrict the event scan, drive the range join and get their counts
+    # joined back, so they are stored once (one row per window) instead of recomputing
+    # the cohort, which may itself be an expensive query, in each of those branches.
+    windows = materialize(cohort.select("person_id", *dict.fromkeys(window_cols)).distinct())
     ws = F.col(start_date) if start_date else F.lit(OPEN_START)
     we = F.col(end_date) if end_date else F.lit(OPEN_END)
     keyed = windows.select("person_id", *dict.fromkeys(window_cols),
@@ -201,6 +206,9 @@ def concept_set(cdm: Cdm, concepts, cohort: DataFrame | None = None,
 
     if output == "all":
         out_cols = [*EVENT_COLUMNS, *values, *[c for c in window_cols if c not in EVENT_COLUMNS]]
+        # The matched rows are both the result and the evidence of non-empty windows;
+        # storing them once keeps the fact tables from being scanned twice.
+        matched = materialize(matched)
         hit = matched.select(*out_cols)
         empty_windows = keyed.join(matched.select("person_id", "__ws", "__we").distinct(),
                                    ["person_id", "__ws", "__we"], "left_anti")
