@@ -163,6 +163,7 @@ def concept_set(cdm: Cdm, concepts, cohort: DataFrame | None = None,
                 prune_values: bool = False) -> DataFrame:
     """Concept-set events per person and window.
 
+    ``domains`` defaults to every event domain whose table the dataset holds.
     ``start_date`` / ``end_date`` name date columns of ``cohort``; an omitted bound is
     open (1900-01-01 / 2100-01-01). Both bounds are inclusive and only the event's start
     date is tested; a null bound matches nothing. Repeated cohort rows collapse to one
@@ -173,6 +174,9 @@ def concept_set(cdm: Cdm, concepts, cohort: DataFrame | None = None,
     that number reaches ``min_n``, else 0.
     """
     validate_concept_set_args(cohort, start_date, end_date, domains, output, min_n)
+    if domains is None:
+        # Every event domain the dataset holds; a dataset need not have all seven tables.
+        domains = [n for n, d in DOMAINS.items() if cdm.has_table(d.table)]
     names = _domains(domains)
     if cohort is None:
         if start_date is not None or end_date is not None:

@@ -162,6 +162,17 @@ class Cdm:
             reader = reader.schema(schema)
         return reader.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
 
+    def has_table(self, name: str) -> bool:
+        """Whether the dataset holds table ``name`` (a given frame or a Parquet folder)."""
+        if name in self.frames:
+            return True
+        if self.root is None:
+            return False
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.root.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(path))
+
     def with_tables(self, **frames: DataFrame) -> "Cdm":
         """A copy of this handle with some tables replaced, e.g. derived periods."""
         return Cdm(self.spark, self.root, {**self.frames, **frames})
