@@ -25,9 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.store import materialize
+from ..sources.store import is_stored, materialize
 from ..sources.tables import DOMAINS, VALUE_TYPES, Cdm, domain
-from .lookups import broadcast_bounded
+from .lookups import MAX_BROADCAST_ROWS, broadcast_bounded
 
 OPEN_START = dt.date(1900, 1, 1)
 OPEN_END = dt.date(2100, 1, 1)
@@ -80,14 +80,20 @@ def _domain_events(cdm: Cdm, name: str, ids, values: list[str]) -> DataFrame:
 
 
 def concept_labels(cdm: Cdm, ids) -> DataFrame:
-    """``concept_id, concept_name, concept_domain`` for the given ids only (bounded size)."""
+    """``concept_id, concept_name, concept_domain`` for the given ids only (bounded size).
+
+    ``concept_id`` is unique in ``concept``, so for an id list the lookup holds at most
+    one row per id and is broadcast without counting; a frame of ids is counted first.
+    """
     concept = cdm.table("concept")
     if isinstance(ids, DataFrame):
         concept = concept.join(ids, "concept_id", "left_semi")
     else:
         concept = concept.where(F.col("concept_id").isin(ids))
-    return broadcast_bounded(
-        concept.select("concept_id", "concept_name", F.col("domain_id").alias("concept_domain")))
+    labels = concept.select("concept_id", "concept_name", F.col("domain_id").alias("concept_domain"))
+    if isinstance(ids, DataFrame) or len(ids) > MAX_BROADCAST_ROWS:
+        return broadcast_bounded(labels)
+    return F.broadcast(labels)
 
 
 def concept_events(cdm: Cdm, concepts, domains: Sequence[str] | None = None,
@@ -191,7 +197,9 @@ def concept_set(cdm: Cdm, concepts, cohort: DataFrame | None = None,
     # The windows restrict the event scan, drive the range join and get their counts
     # joined back, so they are stored once (one row per window) instead of recomputing
     # the cohort, which may itself be an expensive query, in each of those branches.
-    windows = materialize(cohort.select("person_id", *dict.fromkeys(window_cols)).distinct())
+    windows = cohort.select("person_id", *dict.fromkeys(window_cols)).distinct()
+    if not is_stored(cohort):
+        windows = materialize(windows)
     ws = F.col(start_date) if start_date else F.lit(OPEN_START)
     we = F.col(end_date) if end_date else F.lit(OPEN_END)
     keyed = windows.select("person_id", *dict.fromkeys(window_cols),

@@ -128,5 +128,14 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str,
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the reliable checkpoint folder and return a frame that
     reads the stored rows (lineage cut, identical rows on every use)."""
+    if is_stored(df):
+        return df
     workspace(df.sparkSession)
-    return df.checkpoint(eager=True)
+    out = df.checkpoint(eager=True)
+    out._cohortspark_stored = True
+    return out
+
+
+def is_stored(df: DataFrame) -> bool:
+    """Whether ``df`` is a frame returned by :func:`materialize` (reading stored rows)."""
+    return bool(getattr(df, "_cohortspark_stored", False))
