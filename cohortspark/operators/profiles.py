@@ -1,8 +1,8 @@
 """Lab value profiles: counts, ranges, moments and quantiles per measurement concept.
 
 All are grouped aggregations with partial (map-side) aggregation. Exact quantiles count
-rows per distinct value first, so the sorted per-concept scan runs over distinct values
-(which spill to disk if needed), never over raw rows held in memory.
+rows per distinct value first and spread each concept's sorted values over range
+partitions, so neither raw rows nor one concept's values are ever held by one task.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.store import materialize
 from ..sources.tables import Cdm
 from .lookups import broadcast_bounded
 
@@ -69,12 +70,30 @@ def approx_quantiles(df: DataFrame, key: str, value: str, accuracy: int = 10000)
 def exact_quantiles(df: DataFrame, key: str, value: str,
                     probabilities: Sequence[tuple[str, float]]) -> DataFrame:
     """Discrete percentiles: for each ``(name, p)`` the smallest value ``v`` of the group
-    such that at least a fraction ``p`` of the group's values are ``<= v``."""
+    such that at least a fraction ``p`` of the group's values are ``<= v``.
+
+    Rows are first counted per distinct ``(key, value)``. Those counts are range
+    partitioned on ``(key, value)``, so one group's values may span many partitions
+    and no group is ever held by one task. Each partition computes running counts of its
+    own slice; a small per-partition summary (groups x partitions rows) supplies the
+    count of the group's values in earlier partitions. The partition assignment is
+    stored once, so both uses see the same split even if a task is retried.
+    """
     x = F.col(value)
     counts = df.where(x.isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("__c"))
-    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    total = Window.partitionBy(key)
-    cum = counts.withColumn("__cum", F.sum("__c").over(w)).withColumn("__n", F.sum("__c").over(total))
+    ranged = materialize(counts.repartitionByRange(key, value)
+                         .withColumn("__part", F.spark_partition_id()))
+    within = Window.partitionBy("__part", key).orderBy(value).rowsBetween(
+        Window.unboundedPreceding, 0)
+    before = Window.partitionBy(key).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(key)
+    slices = (ranged.groupBy(key, "__part").agg(F.sum("__c").alias("__slice"))
+              .withColumn("__offset", F.coalesce(F.sum("__slice").over(before), F.lit(0)))
+              .withColumn("__n", F.sum("__slice").over(whole))
+              .drop("__slice"))
+    cum = (ranged.withColumn("__run", F.sum("__c").over(within))
+           .join(broadcast_bounded(slices), [key, "__part"])
+           .withColumn("__cum", F.col("__offset") + F.col("__run")))
     aggs = []
     for name, p in probabilities:
         frac = Fraction(str(p))

@@ -194,3 +194,28 @@ def test_measurement_spans_survive_restart_with_late_and_repeated_rows(spark):
     stream = event_stream(spark, landing + "/*", "measurement")
     got = sorted(tuple(r) for r in measurement_spans_stream(cdm, stream, out, chk).collect())
     assert got == [(1, D(2019, 1, 1), D(2020, 6, 1), 3), (2, D(2021, 1, 1), D(2022, 1, 1), 2)]
+
+
+def test_exact_quantiles_when_one_group_spans_many_partitions(spark):
+    from fractions import Fraction
+
+    from cohortspark.operators.profiles import exact_quantiles
+    # Key 1 holds nearly all rows (with repeats); key 2 a few; nulls are ignored.
+    rows = [(1, float((i * 7919) % 1000)) for i in range(6000)] + [(2, float(v)) for v in (5, 1, 3)]
+    rows += [(1, None), (3, None)]
+    df = spark.createDataFrame(rows, "k bigint, v double")
+    ranged = df.where("k = 1").repartitionByRange(8, "k", "v")
+    assert ranged.select(F.spark_partition_id()).distinct().count() > 1
+    probs = [("q1", 0.25), ("median", 0.5), ("q3", 0.75), ("top", 1.0)]
+    got = {r["k"]: tuple(r[1:]) for r in exact_quantiles(df, "k", "v", probs).collect()}
+
+    def brute(values, p):
+        values = sorted(values)
+        frac = Fraction(str(p))
+        return next(v for i, v in enumerate(values, 1)
+                    if i * frac.denominator >= len(values) * frac.numerator)
+
+    for k in (1, 2):
+        values = [v for kk, v in rows if kk == k and v is not None]
+        assert got[k] == tuple(brute(values, p) for _, p in probs)
+    assert set(got) == {1, 2}
