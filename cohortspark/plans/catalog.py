@@ -43,6 +43,7 @@ QUERIES = {
     "survey_health_history": (sq.survey_health_history_query, sq.SURVEY_HEALTH_HISTORY_SQL),
     "survey_mixed": (sq.survey_mixed_query, sq.SURVEY_MIXED_SQL),
     "survey_job": (sq.survey_job_query, sq.SURVEY_JOB_SQL),
+    "survey_custom_names": (sq.survey_custom_names_query, sq.SURVEY_CUSTOM_NAMES_SQL),
     "count_by": (sq.count_by_query, sq.COUNT_BY_SQL),
     "cohort_expand_concepts": (kq.cohort_expand_concepts_query, kq.COHORT_EXPAND_CONCEPTS_SQL),
     "cohort_entry_events": (kq.cohort_entry_events_query, kq.COHORT_ENTRY_EVENTS_SQL),
@@ -50,6 +51,7 @@ QUERIES = {
     "cohort_exit": (kq.cohort_exit_query, kq.COHORT_EXIT_SQL),
     "cohort_eras": (kq.cohort_eras_query, kq.COHORT_ERAS_SQL),
     "cohort_generate": (kq.cohort_generate_query, kq.COHORT_GENERATE_SQL),
+    "cohort_all_entries": (kq.cohort_all_entries_query, kq.COHORT_ALL_ENTRIES_SQL),
     "cohort_characteristics": (kq.cohort_characteristics_query, kq.COHORT_CHARACTERISTICS_SQL),
     "cohort_from_sql": (kq.cohort_from_sql_query, kq.COHORT_FROM_SQL_SQL),
     "join_inner": (jq.join_inner_query, jq.JOIN_INNER_SQL),

@@ -193,6 +193,35 @@ SELECT CAST({definition_id} AS BIGINT) AS cohort_definition_id, person_id,
 COHORT_GENERATE_SQL = generate_sql()
 
 
+# Definition 19: every group-1 diagnosis inside the person's observation period enters,
+# each is followed for 30 days, and episodes less than 30 days apart merge into one era.
+ALL_ENTRIES_COHORT = {
+    "id": 19,
+    "entry": {"domain": "condition", "concepts": [{"concept_id": 7100901, "descendants": True}],
+              "prior_days": 0, "post_days": 0, "limit": "all"},
+    "exit": {"offset_days": 30},
+    "collapse": {"gap_days": 30},
+}
+
+
+def cohort_all_entries_query(spark: SparkSession, root: str) -> DataFrame:
+    """Episodes of repeated group-1 diagnoses: every qualifying diagnosis starts a 30-day
+    episode, and nearby episodes merge into eras."""
+    return generate_cohort(dataset(spark, root), ALL_ENTRIES_COHORT)
+
+
+COHORT_ALL_ENTRIES_SQL = f"""
+SELECT CAST(19 AS BIGINT) AS cohort_definition_id, person_id, era_start AS cohort_start_date,
+       era_end AS cohort_end_date FROM ({eras_sql(f"""
+  SELECT DISTINCT op.person_id, c.condition_start_date AS s,
+         least(op.observation_period_end_date, c.condition_start_date + 30) AS e, 0 AS k
+  FROM condition_occurrence c JOIN ({OBSERVATION_PERIOD_JOB_SQL}) op ON op.person_id = c.person_id
+  WHERE c.condition_concept_id IN {_desc_sql(7100901)} AND c.condition_start_date IS NOT NULL
+    AND c.condition_start_date BETWEEN op.observation_period_start_date AND op.observation_period_end_date""",
+  30)})
+"""
+
+
 def write_cohort_table(episodes: DataFrame, path: str) -> DataFrame:
     """Write episodes into the shared cohort table at ``path``: the definitions present in
     ``episodes`` are replaced, all others kept; rerunning is idempotent."""

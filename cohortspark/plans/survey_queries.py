@@ -194,6 +194,21 @@ def survey_named_columns_query(spark: SparkSession, root: str) -> DataFrame:
 SURVEY_NAMED_COLUMNS_SQL = wide_sql([(BIRTHPLACE, "x7500002"), (COPE_MOOD, "x7500005")])
 
 
+def survey_custom_names_query(spark: SparkSession, root: str) -> DataFrame:
+    """Gender identity, birthplace and self-reported type 2 diabetes under column names
+    chosen by the caller: the family-history answer first, then the regular answers,
+    then their dates."""
+    return survey(dataset(spark, root), [GENDER_IDENTITY, BIRTHPLACE, T2D_SELF],
+                  question_output=["gender", "born", "t2d_self"])
+
+
+SURVEY_CUSTOM_NAMES_SQL = f"""
+SELECT h.person_id, h.t2d_self, w.gender, w.born, h.t2d_self_date, w.gender_date, w.born_date
+FROM ({health_sql(T2D_SELF, [7520011, 7520012], 7510002, "t2d_self")}) h
+JOIN ({wide_sql([(GENDER_IDENTITY, "gender"), (BIRTHPLACE, "born")])}) w ON w.person_id = h.person_id
+"""
+
+
 def survey_health_history_query(spark: SparkSession, root: str) -> DataFrame:
     """Self-reported type 2 diabetes per person from the family-history questions."""
     return survey(dataset(spark, root), [T2D_SELF])
