@@ -39,7 +39,7 @@ from ..sources.tables import DOMAINS, Cdm, domain
 from ..sources.store import materialize
 from .lookups import broadcast_bounded
 from .periods import period_table
-from .scans import month_chunk, running_max_before, running_sum
+from .scans import range_chunks, running_max_before, running_sum
 
 COHORT_COLUMNS = ("cohort_definition_id", "person_id", "cohort_start_date", "cohort_end_date")
 COHORT_SCHEMA = ("cohort_definition_id bigint, person_id bigint, cohort_start_date date, "
@@ -288,9 +288,9 @@ def collapse_eras(episodes: DataFrame, gap_days: int = 0, start: str = "start_da
     ``person_id, era_start, era_end, n`` (episodes merged).
     """
     order = [F.col(start), F.col(end)]
-    # Each running scan reads its input twice (rows and per-month summaries), so both
-    # inputs are stored once rather than recomputed.
-    e = materialize(episodes.select(key, start, end).withColumn("__chunk", month_chunk(start)))
+    # Each running scan reads its input twice (rows and per-chunk summaries), so both
+    # inputs are stored once rather than recomputed; a person's rows may span chunks.
+    e = range_chunks(episodes.select(key, start, end), [key], [start, end])
     e = running_max_before(e, [key], "__chunk", order, end, "__prev_end")
     e = materialize(e.withColumn("__new", F.when(
         F.col("__prev_end").isNull()

@@ -13,9 +13,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..sources.store import materialize
 from ..sources.tables import Cdm
 from .lookups import broadcast_bounded
+from .scans import range_chunks
 
 
 def measurement_profile(cdm: Cdm, name_pattern: str) -> DataFrame:
@@ -81,8 +81,7 @@ def exact_quantiles(df: DataFrame, key: str, value: str,
     """
     x = F.col(value)
     counts = df.where(x.isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("__c"))
-    ranged = materialize(counts.repartitionByRange(key, value)
-                         .withColumn("__part", F.spark_partition_id()))
+    ranged = range_chunks(counts, [key], [value], "__part")
     within = Window.partitionBy("__part", key).orderBy(value).rowsBetween(
         Window.unboundedPreceding, 0)
     before = Window.partitionBy(key).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)

@@ -1,11 +1,15 @@
-"""Running (prefix) computations over each key's rows, split by month.
+"""Running (prefix) computations over each key's rows, split into ordered chunks.
 
 A window partitioned by person alone sends every row of a person to one task, and a
-few people hold thousands of rows. These helpers split each key's ordered rows into
-month chunks: the running value inside a chunk is a window over ``(key, chunk)``, the
-value carried in from earlier chunks comes from a per-chunk summary (one row per key and
-month, small) scanned per key, and the two are combined. The result equals a single
-window over the key's whole history.
+few people hold thousands of rows (one may hold a large share of a table). These
+helpers split each key's ordered rows into chunks: the running value inside a chunk is
+a window over ``(key, chunk)``, the value carried in from earlier chunks comes from a
+per-chunk summary (one row per key and chunk, small) scanned per key, and the two are
+combined. The result equals a single window over the key's whole history.
+
+:func:`range_chunks` makes the chunks: the rows are range partitioned on the key and the
+ordering columns, so a hot key's rows spread over many balanced partitions, and the
+partition number is monotone in the order within each key.
 """
 
 from __future__ import annotations
@@ -15,12 +19,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.store import materialize
+
 
 def month_chunk(date_col: str) -> Column:
     """An ordered month number for a date column."""
     return F.year(date_col) * 12 + F.month(date_col)
 
 
+def range_chunks(df: DataFrame, key: Sequence[str], order: Sequence[str],
+                 out: str = "__chunk") -> DataFrame:
+    """``df`` with ``out`` = its range partition over ``(key, order)``, stored once.
+
+    The number of ranges is the session's ``spark.sql.shuffle.partitions`` (given
+    explicitly, so adaptive execution does not merge them). Range partitioning keeps
+    equal sort keys together and assigns contiguous ranges, so
+    ``out`` is monotone in ``order`` within each key, while a key with very many rows
+    spans several partitions. The assignment is stored so every later read of it agrees
+    even when a task is retried (range bounds come from a sample).
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(df.repartitionByRange(parts, *key, *order)
+                       .withColumn(out, F.spark_partition_id()))
+
+
 def _chunk_windows(key: Sequence[str], chunk: str, order: Sequence[Column]):
     within = (Window.partitionBy(*key, chunk).orderBy(*order))
     across = (Window.partitionBy(*key).orderBy(chunk)
@@ -33,7 +55,7 @@ def running_max_before(df: DataFrame, key: Sequence[str], chunk: str,
     """Add ``out``: max of ``value`` over the key's rows strictly before each row.
 
     Rows are ordered by ``chunk`` and then ``order``; ``chunk`` must be monotone in
-    ``order`` (e.g. the month of the ordering date).
+    ``order`` (e.g. from :func:`range_chunks`, or the month of the ordering date).
     """
     within, across = _chunk_windows(key, chunk, order)
     inner = F.max(value).over(within.rowsBetween(Window.unboundedPreceding, -1))

@@ -219,3 +219,44 @@ def test_exact_quantiles_when_one_group_spans_many_partitions(spark):
         values = [v for kk, v in rows if kk == k and v is not None]
         assert got[k] == tuple(brute(values, p) for _, p in probs)
     assert set(got) == {1, 2}
+
+
+def test_running_scans_when_one_person_spans_many_chunks(spark):
+    from cohortspark.operators.reshape import fill_forward
+    from cohortspark.operators.scans import range_chunks
+    # Person 1 holds nearly all rows, made up for the test; person 2 a few.
+    rows = []
+    for i in range(3000):
+        start = D(2010, 1, 1) + dt.timedelta(days=(i * 37) % 4000)
+        rows.append((1, i, start, start + dt.timedelta(days=(i * 13) % 9)))
+    rows += [(2, 9000 + i, D(2020, 1, 1 + 3 * i), D(2020, 1, 2 + 3 * i)) for i in range(5)]
+    df = spark.createDataFrame(rows, "person_id bigint, k bigint, start_date date, end_date date")
+    chunks = range_chunks(df, ["person_id"], ["start_date", "end_date"])
+    assert chunks.where("person_id = 1").select("__chunk").distinct().count() > 1
+
+    def brute_eras(person, gap):
+        eps = sorted((s, e) for p, _, s, e in rows if p == person)
+        out, cur = [], None
+        for s, e in eps:
+            if cur and s <= cur[1] + dt.timedelta(days=gap):
+                cur = (cur[0], max(cur[1], e), cur[2] + 1)
+            else:
+                if cur:
+                    out.append(cur)
+                cur = (s, e, 1)
+        return out + [cur]
+
+    got = sorted(tuple(r) for r in collapse_eras(df.drop("k"), gap_days=2).collect())
+    assert got == sorted([(p, *era) for p in (1, 2) for era in brute_eras(p, 2)])
+
+    # Every third row has a unit; the fill carries the last one forward in (date, k) order.
+    units = spark.createDataFrame([(p, k, s, k if k % 3 == 0 else None) for p, k, s, _ in rows],
+                                  "person_id bigint, k bigint, d date, unit bigint")
+    filled = fill_forward(units, "person_id", "d", ["d", "k"], "unit", "unit_filled")
+    got = {r["k"]: r["unit_filled"] for r in filled.collect()}
+    expected, last = {}, {}
+    for p, k, s, _ in sorted(rows, key=lambda r: (r[0], r[2], r[1])):
+        if k % 3 == 0:
+            last[p] = k
+        expected[k] = last.get(p)
+    assert got == expected
