@@ -30,7 +30,10 @@ def _ehr_rows(cdm: Cdm, name: str) -> DataFrame:
 
 
 def ehr_events(cdm: Cdm, domains: Sequence[str] = EHR_DOMAINS) -> DataFrame:
-    """One row per distinct EHR event: ``domain, event_id, person_id, start_date, end_date``."""
+    """One row per distinct EHR event: ``domain, event_id, person_id, start_date, end_date``.
+
+    Repeated deliveries of an event are identical copies, so a distinct keeps one row per
+    id (a hash aggregate that combines map-side, no sort)."""
     parts = []
     for name in domains:
         d = DOMAINS[name]
@@ -39,7 +42,7 @@ def ehr_events(cdm: Cdm, domains: Sequence[str] = EHR_DOMAINS) -> DataFrame:
             _ehr_rows(cdm, name)
             .select(F.lit(name).alias("domain"), F.col(d.id_col).alias("event_id"),
                     "person_id", F.col(d.start_col).alias("start_date"), end.alias("end_date"))
-            .dropDuplicates(["event_id"])
+            .distinct()
         )
     out = parts[0]
     for p in parts[1:]:

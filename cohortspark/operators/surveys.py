@@ -188,6 +188,9 @@ def answer_rows(cdm: Cdm, question_ids: Sequence[int], clean_answers: bool = Tru
                 persons: DataFrame | None = None, recode: bool | None = None) -> DataFrame:
     """One row per answer row (repeated deliveries once) with the answer text.
 
+    A repeated ``observation_id`` is an identical copy, so a distinct over the selected
+    columns keeps one row per id; it plans as a hash aggregate that combines map-side.
+
     Columns: ``observation_id, person_id, question_id, observation_date, code, answer``.
     Cleaning strips prefixes (``PMI_Skip`` -> ``Skip``); relabelling (on by default when
     cleaning) swaps opaque neighborhood and mood codes for their vocabulary label; a
@@ -201,7 +204,7 @@ def answer_rows(cdm: Cdm, question_ids: Sequence[int], clean_answers: bool = Tru
                       F.col("observation_source_concept_id").alias("question_id"),
                       "observation_date", F.col("value_source_value").alias("code"),
                       "value_as_number")
-           .dropDuplicates(["observation_id"]))
+           .distinct())
     code = F.col("code")
     answer = clean_answer_code(code) if clean_answers else code
     if recode:

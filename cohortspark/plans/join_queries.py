@@ -151,7 +151,7 @@ def join_concept_labels_query(spark: SparkSession, root: str) -> DataFrame:
     """A1c measurements with concept names attached to their concept and unit ids."""
     cdm = dataset(spark, root)
     m = (cdm.table("measurement").where(F.col("measurement_concept_id").isin(list(A1C_LABS)))
-         .dropDuplicates(["measurement_id"])
+         .distinct()
          .select("measurement_id", "person_id", "measurement_concept_id", "unit_concept_id",
                  "value_as_number"))
     names = cdm.table("concept").select("concept_id", "concept_name")
@@ -180,7 +180,7 @@ def join_range_query(spark: SparkSession, root: str) -> DataFrame:
                 .withColumn("sitting_date", F.to_date("survey_datetime"))
                 .withColumn("__until", F.date_add("sitting_date", A1C_FOLLOW_DAYS)))
     labs = (cdm.table("measurement").where(F.col("measurement_concept_id").isin(list(A1C_LABS)))
-            .dropDuplicates(["measurement_id"])
+            .distinct()
             .select("person_id", "measurement_id", "measurement_date", "value_as_number"))
     return (join_between(sittings, labs, "person_id", "measurement_date", "sitting_date", "__until",
                          how="left")

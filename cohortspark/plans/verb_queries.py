@@ -71,7 +71,7 @@ def summarize_by_query(spark: SparkSession, root: str) -> DataFrame:
     """Per person: highest and lowest heart rate and readings above 100."""
     m = (dataset(spark, root).table("measurement")
          .where(F.col("measurement_concept_id") == HEART_RATE)
-         .dropDuplicates(["measurement_id"]))
+         .distinct())
     x = F.col("value_as_number")
     return m.groupBy("person_id").agg(F.max(x).alias("max_value"), F.min(x).alias("min_value"),
                                       F.count_if(x > 100).alias("n_high"))
@@ -127,7 +127,7 @@ def pivot_wide_query(spark: SparkSession, root: str) -> DataFrame:
     """Per person, the latest value of four vital signs as columns."""
     m = (dataset(spark, root).table("measurement")
          .where(F.col("measurement_concept_id").isin(list(VITALS)) & F.col("value_as_number").isNotNull())
-         .dropDuplicates(["measurement_id"]))
+         .distinct())
     return pivot_latest(m, "person_id", "measurement_concept_id", VITALS, "value_as_number",
                         ["measurement_date", "value_as_number"])
 
@@ -145,7 +145,7 @@ GROUP BY person_id
 
 def pivot_long_query(spark: SparkSession, root: str) -> DataFrame:
     """Diagnosis start and end dates as rows of kind and date."""
-    c = dataset(spark, root).table("condition_occurrence").dropDuplicates(["condition_occurrence_id"])
+    c = dataset(spark, root).table("condition_occurrence").distinct()
     return pivot_long(c, ["condition_occurrence_id"],
                       {"start": "condition_start_date", "end": "condition_end_date"},
                       names_to="kind", values_to="event_date")
@@ -185,7 +185,7 @@ def fill_values_query(spark: SparkSession, root: str) -> DataFrame:
     """Weight readings with each person's last known unit carried forward in date order."""
     m = (dataset(spark, root).table("measurement")
          .where(F.col("measurement_concept_id") == BODY_WEIGHT)
-         .dropDuplicates(["measurement_id"])
+         .distinct()
          .select("measurement_id", "person_id", "measurement_date", "unit_concept_id"))
     filled = fill_forward(m, "person_id", "measurement_date", ["measurement_date", "measurement_id"],
                           "unit_concept_id", "unit_filled")
@@ -220,7 +220,7 @@ SELECT person_id, condition_occurrence_id, condition_concept_id, condition_start
 def top_with_ties_query(spark: SparkSession, root: str) -> DataFrame:
     """Every diagnosis on each person's latest diagnosis date."""
     c = (dataset(spark, root).table("condition_occurrence")
-         .dropDuplicates(["condition_occurrence_id"])
+         .distinct()
          .select("person_id", "condition_occurrence_id", "condition_start_date"))
     return top_with_ties(c, "person_id", "condition_start_date")
 
@@ -293,7 +293,7 @@ def conditionals_query(spark: SparkSession, root: str) -> DataFrame:
     """Heart-rate readings classed low, normal, high or unknown; missing codes filled."""
     m = (dataset(spark, root).table("measurement")
          .where(F.col("measurement_concept_id") == HEART_RATE)
-         .dropDuplicates(["measurement_id"]))
+         .distinct())
     x = F.col("value_as_number")
     band = (F.when(x.isNull(), "unknown").when(x < 60, "low").when(x > 100, "high")
             .otherwise("normal"))
@@ -336,7 +336,7 @@ UNION ALL SELECT 'null', COUNT(*) FILTER (WHERE src_id IS NULL) FROM measurement
 def string_transform_query(spark: SparkSession, root: str) -> DataFrame:
     """Normalized lab source codes and the site number taken from the provenance."""
     cdm = dataset(spark, root)
-    m = (cdm.table("measurement").dropDuplicates(["measurement_id"])
+    m = (cdm.table("measurement").distinct()
          .select("measurement_id", "measurement_source_value"))
     ext = cdm.table("measurement_ext")
     src = F.lower(F.trim(F.col("src_id")))
@@ -383,7 +383,7 @@ def casts_query(spark: SparkSession, root: str) -> DataFrame:
     """Drinks-per-week answers: datetime as date, number as text and as a whole number."""
     o = (dataset(spark, root).table("observation")
          .where(F.col("observation_source_concept_id") == 7500006)
-         .dropDuplicates(["observation_id"]))
+         .distinct())
     x = F.col("value_as_number")
     return o.select("observation_id", F.to_date("observation_datetime").alias("as_date"),
                     number_as_text(x).alias("as_text"), x.cast("bigint").alias("as_long"))
