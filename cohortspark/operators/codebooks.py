@@ -67,13 +67,9 @@ def question_codebook(cdm: Cdm) -> DataFrame:
     return _ppi(cdm, "Question").where(~family).select("concept_id", "concept_code", "concept_name")
 
 
-def health_codebook(cdm: Cdm) -> DataFrame:
-    """One row per specific family-history answer and question it belongs to.
-
-    Columns: ``condition, relative, category, concept_code, concept_id_specific,
-    concept_id_question, concept_id_overall, concept_id_overall_answer`` and, for each
-    follow-up kind, ``concept_id_<kind>`` and ``concept_code_<kind>`` (self answers only).
-    """
+def health_items(cdm: Cdm) -> DataFrame:
+    """:func:`health_codebook` plus the codes of the overall question and overall answer
+    (``concept_code_overall``, ``concept_code_overall_answer``)."""
     name = F.col("concept_name")
     code = F.col("concept_code")
     answers = (_ppi(cdm, "Answer")
@@ -91,11 +87,13 @@ def health_codebook(cdm: Cdm) -> DataFrame:
                           F.col("concept_id").alias("concept_id_question")))
     overall_q = (questions.where(code.endswith("_condition"))
                  .select(F.regexp_extract(code, r"^(.+)_condition$", 1).alias("category"),
-                         F.col("concept_id").alias("concept_id_overall")))
+                         F.col("concept_id").alias("concept_id_overall"),
+                         code.alias("concept_code_overall")))
     overall_a = (_ppi(cdm, "Answer").where(code.rlike(r"^[^_]+_condition_.+$"))
                  .select(F.regexp_extract(code, r"^([^_]+)_condition_", 1).alias("category"),
                          F.regexp_extract(code, r"^[^_]+_condition_(.+)$", 1).alias("condition_key"),
-                         F.col("concept_id").alias("concept_id_overall_answer")))
+                         F.col("concept_id").alias("concept_id_overall_answer"),
+                         code.alias("concept_code_overall_answer")))
     out = (answers.join(specific_q, "category", "left")
            .join(overall_q, "category", "left")
            .join(overall_a, ["category", "condition_key"], "left"))
@@ -107,11 +105,23 @@ def health_codebook(cdm: Cdm) -> DataFrame:
         stem = F.concat_ws("_", F.col("category"), F.col("condition_key"))
         out = (out.join(fq, (stem == F.col("__stem")) & (F.col("relative") == "self"), "left")
                .drop("__stem"))
-    cols = ["condition", "relative", "category", "concept_code", "concept_id_specific",
-            "concept_id_question", "concept_id_overall", "concept_id_overall_answer"]
-    for kind in FOLLOW_UP_KINDS:
-        cols += [f"concept_id_{kind}", f"concept_code_{kind}"]
-    return out.select(*cols)
+    return out.drop("condition_key")
+
+
+HEALTH_CODEBOOK_COLUMNS = (
+    "condition", "relative", "category", "concept_code", "concept_id_specific",
+    "concept_id_question", "concept_id_overall", "concept_id_overall_answer",
+    *[f"concept_{part}_{kind}" for kind in FOLLOW_UP_KINDS for part in ("id", "code")])
+
+
+def health_codebook(cdm: Cdm) -> DataFrame:
+    """One row per specific family-history answer and question it belongs to.
+
+    Columns: ``condition, relative, category, concept_code, concept_id_specific,
+    concept_id_question, concept_id_overall, concept_id_overall_answer`` and, for each
+    follow-up kind, ``concept_id_<kind>`` and ``concept_code_<kind>`` (self answers only).
+    """
+    return health_items(cdm).select(*HEALTH_CODEBOOK_COLUMNS)
 
 
 def codebook_search(table: DataFrame, pattern: str,

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from ..functions.answers import (DONT_KNOW, NON_ANSWERS, PREFER_NOT_TO_ANSWER, SKIP,
                                  clean_answer_code, number_as_text)
 from ..sources.tables import Cdm
-from .codebooks import FOLLOW_UP_KINDS, answer_labels, health_codebook, question_codebook
+from .codebooks import (FOLLOW_UP_KINDS, answer_labels, health_codebook, health_items,
+                        question_codebook)
 from .lookups import broadcast_bounded
 
 REPEAT_MODES = ("max", "latest")
@@ -63,57 +64,42 @@ def _check_questions(questions) -> list:
     raise TypeError("questions must be all concept codes (str) or all concept ids (int)")
 
 
-_LOOKUP_COLUMNS = ("role", "key_id", "key_code", "source_type", "question_id",
-                   "parent_id", "parent_code")
-
-
-def _lookup(df: DataFrame, role: str, key_id, key_code, source_type=None, question_id=None,
-            parent_id=None, parent_code=None) -> DataFrame:
-    def lit(c, t):
-        return F.lit(None).cast(t) if c is None else c
-    return df.select(F.lit(role).alias("role"), key_id.cast("bigint").alias("key_id"),
-                     key_code.alias("key_code"),
-                     lit(source_type, "string").alias("source_type"),
-                     lit(question_id, "bigint").alias("question_id"),
-                     lit(parent_id, "bigint").alias("parent_id"),
-                     lit(parent_code, "string").alias("parent_code"))
-
-
 def question_lookup(cdm: Cdm, questions: Sequence, by_code: bool) -> DataFrame:
     """Every codebook fact about the requested keys, as rows of one small frame.
 
     Roles: ``regular`` (a regular question), ``health`` (a specific family-history
     answer, one row per question asking it), ``overall`` (a category-level item),
     ``follow`` (a follow-up question with its parent self answer) and ``concept`` (the
-    vocabulary row of an id). The codebooks are vocabulary-sized and the rows are
-    filtered to the request, so collecting this frame is bounded by the request.
+    vocabulary row of an id). The family-history codebook is evaluated once and its
+    roles come out of one ``explode``. The codebooks are vocabulary-sized and the rows
+    are filtered to the request, so collecting this frame is bounded by the request.
     """
-    concept = cdm.table("concept")
-    hcb = health_codebook(cdm)
-    regular = question_codebook(cdm)
     col = F.col
-    specific = _lookup(hcb, "health", col("concept_id_specific"), col("concept_code"),
-                       F.lit("specific"), col("concept_id_question"))
-    overall_source = _lookup(hcb, "health", col("concept_id_specific"), col("concept_code"),
-                             F.lit("overall"), col("concept_id_overall"))
-    overall_ids = (hcb.select(F.explode(F.array("concept_id_overall",
-                                                "concept_id_overall_answer")).alias("i"))
-                   .where(col("i").isNotNull()).distinct())
-    overall = _lookup(overall_ids.join(concept, col("i") == col("concept_id")), "overall",
-                      col("concept_id"), col("concept_code"))
-    items = F.array(*[F.struct(col(f"concept_id_{k}").alias("i"),
-                               col(f"concept_code_{k}").alias("c")) for k in FOLLOW_UP_KINDS])
-    follow_rows = (hcb.where(col("relative") == "self")
-                   .select(F.explode(items).alias("f"), "concept_id_specific", "concept_code")
-                   .where(col("f.i").isNotNull()))
-    follow = _lookup(follow_rows, "follow", col("f.i"), col("f.c"),
-                     parent_id=col("concept_id_specific"), parent_code=col("concept_code"))
-    parts = [_lookup(regular, "regular", col("concept_id"), col("concept_code")),
-             specific, overall_source, overall, follow,
-             _lookup(concept, "concept", col("concept_id"), col("concept_code"))]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
+    none_i, none_s = F.lit(None).cast("bigint"), F.lit(None).cast("string")
+
+    def fact(role, key_id, key_code, source_type=none_s, question_id=none_i,
+             parent_id=none_i, parent_code=none_s):
+        return F.struct(F.lit(role).alias("role"), key_id.cast("bigint").alias("key_id"),
+                        key_code.alias("key_code"), source_type.alias("source_type"),
+                        question_id.alias("question_id"), parent_id.alias("parent_id"),
+                        parent_code.alias("parent_code"))
+
+    facts = [
+        fact("health", col("concept_id_specific"), col("concept_code"), F.lit("specific"),
+             col("concept_id_question")),
+        fact("health", col("concept_id_specific"), col("concept_code"), F.lit("overall"),
+             col("concept_id_overall")),
+        fact("overall", col("concept_id_overall"), col("concept_code_overall")),
+        fact("overall", col("concept_id_overall_answer"), col("concept_code_overall_answer")),
+        *[fact("follow", col(f"concept_id_{k}"), col(f"concept_code_{k}"),
+               parent_id=col("concept_id_specific"), parent_code=col("concept_code"))
+          for k in FOLLOW_UP_KINDS],
+    ]
+    health = (health_items(cdm).select(F.explode(F.array(*facts)).alias("f")).select("f.*")
+              .where(col("key_id").isNotNull()))
+    regular = question_codebook(cdm).select(fact("regular", col("concept_id"), col("concept_code")).alias("f"))
+    concept = cdm.table("concept").select(fact("concept", col("concept_id"), col("concept_code")).alias("f"))
+    out = health.unionByName(regular.select("f.*")).unionByName(concept.select("f.*"))
     key = col("key_code") if by_code else col("key_id")
     return out.where(key.isin(list(questions))).distinct()
 

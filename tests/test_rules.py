@@ -260,3 +260,25 @@ def test_running_scans_when_one_person_spans_many_chunks(spark):
             last[p] = k
         expected[k] = last.get(p)
     assert got == expected
+
+
+def test_question_resolution_errors_and_names(spark, sf0001):
+    cdm = Cdm(spark, sf0001)
+    for general in ([7510002], [7610003], ["circulatory_condition"], ["endocrine_condition_type2diabetes"]):
+        with pytest.raises(ValueError, match="category-level"):
+            survey(cdm, general)
+    with pytest.raises(ValueError, match="unknown"):
+        survey(cdm, ["no_such_question"])
+    with pytest.raises(TypeError):
+        survey(cdm, [7500001, "birthplace"])
+    with pytest.raises(ValueError):
+        survey(cdm, [7500001, 7500002], question_output=["only_one"])
+    with pytest.raises(ValueError):
+        survey(cdm, [7500001, None])
+    by_code = survey(cdm, ["endocrine_type2diabetes_self", "birthplace"])
+    assert by_code.columns == ["person_id", "endocrine_type2diabetes_self", "birthplace",
+                               "endocrine_type2diabetes_self_date", "birthplace_date"]
+    by_id = survey(cdm, [7500002, 7620031, 99999], question_output="id")
+    assert by_id.columns == ["person_id", "x7620031", "x7500002", "x99999",
+                             "x7620031_date", "x7500002_date", "x99999_date"]
+    assert by_id.where("x99999 IS NOT NULL").count() == 0
