@@ -1,18 +1,19 @@
 """Concept sets: did each person have these coded events in their window, and how many?
 
-The plan is one union of per-domain branches (only the requested domains are read),
-made distinct on the event's person, date, concept and value columns, labelled from
-``concept`` and matched to windows with an equality join on ``person_id`` plus an
-inclusive date-range test.
+The plan is one union of per-domain branches (only the requested domains are read,
+with the concept filter pushed into each scan), matched to windows with an equality
+join on ``person_id`` plus an inclusive date-range test, then made distinct per window
+on the event's person, date, concept and value columns, and labelled from ``concept``.
 
 Scale notes: the event side is the large and possibly skewed one (a few people hold
 thousands of rows), so it is always the streamed side of an *inner* join, which
-adaptive execution can split when one person's partition is hot. Empty windows are
+adaptive execution can split when one person's partition is hot. De-duplicating after
+the join rather than before saves a shuffle of the event stream. Empty windows are
 added back afterwards from the (small, one row per window) aggregate or an anti join,
 never by an outer join that would pin the skewed side. The distinct windows are stored
-once, because three branches read them. The concept label lookup is
-filtered to the requested ids before it is broadcast, so its size is bounded by the
-concept list the caller passed.
+once, because several branches read them. The concept label lookup is filtered to the
+requested ids before it is broadcast, so its size is bounded by the concept list the
+caller passed.
 """
 
 from __future__ import annotations
@@ -96,6 +97,17 @@ def concept_labels(cdm: Cdm, ids) -> DataFrame:
     return F.broadcast(labels)
 
 
+def matching_events(cdm: Cdm, ids, names: Sequence[str]) -> DataFrame:
+    """Rows of the searched domains whose concept is in the set, as
+    ``person_id, concept_date, concept_id`` plus value columns; not yet de-duplicated."""
+    values = value_columns(names)
+    branches = [_domain_events(cdm, n, ids, values) for n in names]
+    events = branches[0]
+    for b in branches[1:]:
+        events = events.unionByName(b)
+    return events
+
+
 def concept_events(cdm: Cdm, concepts, domains: Sequence[str] | None = None,
                    persons: DataFrame | None = None) -> DataFrame:
     """All distinct events whose concept column equals one of ``concepts`` exactly.
@@ -110,10 +122,7 @@ def concept_events(cdm: Cdm, concepts, domains: Sequence[str] | None = None,
     ids = _ids(concepts)
     names = _domains(domains)
     values = value_columns(names)
-    branches = [_domain_events(cdm, n, ids, values) for n in names]
-    events = branches[0]
-    for b in branches[1:]:
-        events = events.unionByName(b)
+    events = matching_events(cdm, ids, names)
     if persons is not None:
         events = events.join(persons.select("person_id").distinct(), "person_id", "left_semi")
     events = events.distinct()
@@ -194,9 +203,9 @@ def concept_set(cdm: Cdm, concepts, cohort: DataFrame | None = None,
         start_date = end_date = None
 
     window_cols = [c for c in (start_date, end_date) if c is not None]
-    # The windows restrict the event scan, drive the range join and get their counts
-    # joined back, so they are stored once (one row per window) instead of recomputing
-    # the cohort, which may itself be an expensive query, in each of those branches.
+    # The windows drive the range join and get their counts (or empty rows) joined back,
+    # so they are stored once (one row per window) instead of recomputing the cohort,
+    # which may itself be an expensive query, in each of those branches.
     windows = cohort.select("person_id", *dict.fromkeys(window_cols)).distinct()
     if not is_stored(cohort):
         windows = materialize(windows)
@@ -205,27 +214,30 @@ def concept_set(cdm: Cdm, concepts, cohort: DataFrame | None = None,
     keyed = windows.select("person_id", *dict.fromkeys(window_cols),
                            ws.alias("__ws"), we.alias("__we"))
 
-    events = concept_events(cdm, concepts, names, persons=windows)
+    # Events are matched to windows first and made distinct per window and event
+    # afterwards: the same rows as de-duplicating events globally, with one shuffle of
+    # the event stream fewer (the range join already restricts events to the cohort).
+    ids = _ids(concepts)
     values = value_columns(names)
-    ev = events.withColumnRenamed("person_id", "__pid")
+    ev = matching_events(cdm, ids, names).withColumnRenamed("person_id", "__pid")
     matched = ev.join(
         keyed,
         (F.col("__pid") == F.col("person_id"))
         & (F.col("concept_date") >= F.col("__ws")) & (F.col("concept_date") <= F.col("__we")),
         "inner",
-    ).drop("__pid")
+    ).drop("__pid").distinct()
     key = ["person_id", *dict.fromkeys(window_cols)]
 
     if output == "all":
         out_cols = [*EVENT_COLUMNS, *values, *[c for c in window_cols if c not in EVENT_COLUMNS]]
         # The matched rows are both the result and the evidence of non-empty windows;
         # storing them once keeps the fact tables from being scanned twice.
-        matched = materialize(matched)
+        matched = materialize(matched.join(concept_labels(cdm, ids), "concept_id", "left"))
         hit = matched.select(*out_cols)
         empty_windows = keyed.join(matched.select("person_id", "__ws", "__we").distinct(),
                                    ["person_id", "__ws", "__we"], "left_anti")
         empty = empty_windows.select(*[
-            F.col(c) if c in key else F.lit(None).cast(events.schema[c].dataType).alias(c)
+            F.col(c) if c in key else F.lit(None).cast(matched.schema[c].dataType).alias(c)
             for c in out_cols
         ])
         result = hit.unionByName(empty)
