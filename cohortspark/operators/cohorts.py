@@ -133,20 +133,42 @@ MAX_INLINE_IDS = 50_000
 
 
 def resolve_concept_sets(cdm: Cdm, sets: Sequence[Sequence[Mapping]]) -> list:
-    """Expand several concept sets in one job: a sorted id list per set, or, when the
-    sets together exceed :data:`MAX_INLINE_IDS` ids, a ``concept_id`` frame per set."""
-    frames = [expand_concepts(cdm, items) for items in sets]
-    tagged = None
-    for i, f in enumerate(frames):
-        part = f.select(F.lit(i).alias("__set"), "concept_id")
-        tagged = part if tagged is None else tagged.unionByName(part)
-    rows = tagged.limit(MAX_INLINE_IDS + 1).collect()
-    if len(rows) > MAX_INLINE_IDS:
-        return frames
-    out: list = [[] for _ in sets]
-    for r in rows:
-        out[r["__set"]].append(int(r["concept_id"]))
-    return [sorted(ids) for ids in out]
+    """Expand several concept sets at once: a sorted id list per set, or, when their
+    descendants exceed :data:`MAX_INLINE_IDS` ids, a ``concept_id`` frame per set
+    (:func:`expand_concepts`).
+
+    One filtered scan of ``concept_ancestor`` fetches the descendants of every item that
+    asks for them; the include and exclude arithmetic then runs on those ids, whose
+    number is bounded by the check above.
+    """
+    parsed = []
+    for items in sets:
+        rows = [(int(i["concept_id"]), bool(i.get("descendants", False)),
+                 bool(i.get("exclude", False))) for i in items]
+        if not rows:
+            raise ValueError("a concept set needs at least one item")
+        parsed.append(rows)
+    seeds = sorted({cid for rows in parsed for cid, below, _ in rows if below})
+    descendants: dict[int, set[int]] = {}
+    if seeds:
+        pairs = (cdm.table("concept_ancestor").where(F.col("ancestor_concept_id").isin(seeds))
+                 .select("ancestor_concept_id", "descendant_concept_id").distinct()
+                 .limit(MAX_INLINE_IDS + 1).collect())
+        if len(pairs) > MAX_INLINE_IDS:
+            return [expand_concepts(cdm, items) for items in sets]
+        for ancestor, descendant in pairs:
+            descendants.setdefault(int(ancestor), set()).add(int(descendant))
+    out = []
+    for rows in parsed:
+        include: set[int] = set()
+        exclude: set[int] = set()
+        for cid, below, excluded in rows:
+            target = exclude if excluded else include
+            target.add(cid)
+            if below:
+                target |= descendants.get(cid, set())
+        out.append(sorted(include - exclude))
+    return out
 
 
 def domain_events(cdm: Cdm, domain_name: str, concept_ids) -> DataFrame:

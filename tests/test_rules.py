@@ -282,3 +282,18 @@ def test_question_resolution_errors_and_names(spark, sf0001):
     assert by_id.columns == ["person_id", "x7620031", "x7500002", "x99999",
                              "x7620031_date", "x7500002_date", "x99999_date"]
     assert by_id.where("x99999 IS NOT NULL").count() == 0
+
+
+def test_concept_set_resolution_equals_the_expansion_frame(spark, sf0001):
+    from cohortspark.operators.cohorts import expand_concepts, resolve_concept_sets
+    cdm = Cdm(spark, sf0001)
+    sets = [
+        [{"concept_id": 7100901, "descendants": True}, {"concept_id": 7200001},
+         {"concept_id": 7100008, "descendants": True, "exclude": True}],
+        [{"concept_id": 7100999, "descendants": True}, {"concept_id": 7100904, "exclude": True}],
+        [{"concept_id": 123}],  # not in the vocabulary: kept as given
+    ]
+    resolved = resolve_concept_sets(cdm, sets)
+    for items, ids in zip(sets, resolved):
+        assert ids == sorted(r[0] for r in expand_concepts(cdm, items).collect())
+    assert 7100904 not in resolved[1] and len(resolved[1]) > 10
