@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.cohorts import expand_concepts
+from ..operators.cohorts import resolve_concept_sets
 from ..operators.concept_sets import (concept_events, concept_set, drop_constant_values,
                                       validate_concept_set_args, value_columns)
 from ..sources.store import replace_table, workspace
@@ -156,7 +156,7 @@ CONCEPT_SET_JOB_SQL = CONCEPT_SET_COUNT_SQL
 def concept_set_descendants_query(spark: SparkSession, root: str) -> DataFrame:
     """Per person, distinct diagnoses under a condition group (group included), any date."""
     cdm = dataset(spark, root)
-    ids = expand_concepts(cdm, [{"concept_id": CONDITION_GROUP, "descendants": True}])
+    ids = resolve_concept_sets(cdm, [[{"concept_id": CONDITION_GROUP, "descendants": True}]])[0]
     counts = concept_set(cdm, ids, cohort=cdm.table("person").select("person_id"),
                          domains=["condition"], output="count", concept_set_name="n")
     return counts.select("person_id", "n")
