@@ -18,14 +18,11 @@ from .lookups import broadcast_bounded
 from .scans import range_chunks
 
 
-def measurement_profile(cdm: Cdm, name_pattern: str) -> DataFrame:
-    """Per lab, unit and source: row counts, missing values, min, max, mean and sample
-    standard deviation of ``value_as_number``.
-
-    Labs are concepts whose name matches ``name_pattern`` ignoring case. Rows without a
-    unit are left out; ``source`` is ``PPI`` for provenance exactly ``PPI/PM``, else
-    ``EHR`` (also when the provenance is missing).
-    """
+def _lab_rows(cdm: Cdm, name_pattern: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(rows, labs, units)``: measurement rows of the labs whose name matches
+    ``name_pattern`` ignoring case, with a unit and their ``source``; the lab names; and
+    the unit names. ``source`` is ``PPI`` for provenance exactly ``PPI/PM``, else ``EHR``
+    (also when the provenance is missing)."""
     concept = cdm.table("concept")
     labs = broadcast_bounded(concept.where(F.col("concept_name").rlike(f"(?i){name_pattern}"))
                              .select(F.col("concept_id").alias("measurement_concept_id"),
@@ -38,12 +35,24 @@ def measurement_profile(cdm: Cdm, name_pattern: str) -> DataFrame:
          .join(labs.select("measurement_concept_id"), "measurement_concept_id", "left_semi")
          .where(F.col("unit_concept_id").isNotNull())
          .select("measurement_id", "measurement_concept_id", "unit_concept_id",
-                 "value_as_number", "value_as_concept_id"))
-    m = m.join(ext, "measurement_id", "left")
-    source = F.when(F.col("__ppi"), "PPI").otherwise("EHR")
+                 "value_as_number", "value_as_concept_id", "operator_concept_id"))
+    rows = (m.join(ext, "measurement_id", "left")
+            .withColumn("source", F.when(F.col("__ppi"), "PPI").otherwise("EHR")).drop("__ppi"))
+    return rows, labs, units
+
+
+def measurement_profile(cdm: Cdm, name_pattern: str) -> DataFrame:
+    """Per lab, unit and source: row counts, missing values, min, max, mean and sample
+    standard deviation of ``value_as_number``.
+
+    Labs are concepts whose name matches ``name_pattern`` ignoring case. Rows without a
+    unit are left out; ``source`` is ``PPI`` for provenance exactly ``PPI/PM``, else
+    ``EHR`` (also when the provenance is missing).
+    """
+    m, labs, units = _lab_rows(cdm, name_pattern)
     x = F.col("value_as_number")
     missing = x.isNull() & (F.col("value_as_concept_id").isNull() | (F.col("value_as_concept_id") == 0))
-    agg = (m.groupBy("measurement_concept_id", "unit_concept_id", source.alias("source"))
+    agg = (m.groupBy("measurement_concept_id", "unit_concept_id", "source")
            .agg(F.count(F.lit(1)).alias("n"),
                 F.count_if(missing).alias("n_missing"),
                 F.count(x).alias("n_number"),
@@ -56,6 +65,22 @@ def measurement_profile(cdm: Cdm, name_pattern: str) -> DataFrame:
                     "mean_value", "sd_value"))
 
 
+def measurement_value_kinds(cdm: Cdm, name_pattern: str) -> DataFrame:
+    """Per lab, unit and source (rows chosen as in :func:`measurement_profile`): how the
+    results are recorded. ``n_number`` rows carry a number, ``n_concept`` a coded value
+    (a value concept other than 0), ``n_operator`` a comparison operator (such as ``<``),
+    ``n_missing`` neither a number nor a coded value."""
+    m, _, _ = _lab_rows(cdm, name_pattern)
+    x = F.col("value_as_number")
+    coded = F.col("value_as_concept_id").isNotNull() & (F.col("value_as_concept_id") != 0)
+    return (m.groupBy("measurement_concept_id", "unit_concept_id", "source")
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.count(x).alias("n_number"),
+                 F.count_if(coded).alias("n_concept"),
+                 F.count("operator_concept_id").alias("n_operator"),
+                 F.count_if(x.isNull() & ~coded).alias("n_missing")))
+
+
 def approx_quantiles(df: DataFrame, key: str, value: str, accuracy: int = 10000) -> DataFrame:
     """``key, q, n``: q holds the exact minimum, approximate quartiles (rank error about
     ``1 / accuracy``) and the exact maximum of each group's non-null values."""

@@ -91,6 +91,7 @@ QUERIES = {
     "restrict_to_cohort": (io.restrict_to_cohort_query, io.RESTRICT_TO_COHORT_SQL),
     "event_load_validate": (io.event_load_validate_query, io.EVENT_LOAD_VALIDATE_SQL),
     "measurement_profile": (pf.measurement_profile_query, pf.MEASUREMENT_PROFILE_SQL),
+    "measurement_value_kinds": (pf.measurement_value_kinds_query, pf.MEASUREMENT_VALUE_KINDS_SQL),
     "measurement_quantiles": (pf.measurement_quantiles_query, None),
     "measurement_quantiles_exact": (pf.measurement_quantiles_exact_query, pf.MEASUREMENT_QUANTILES_EXACT_SQL),
     "persons_per_concept_approx": (pf.persons_per_concept_approx_query, None),

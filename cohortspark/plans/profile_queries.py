@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.codebooks import answer_dictionary, codebook_search, health_codebook, question_codebook
-from ..operators.profiles import approx_quantiles, exact_quantiles, measurement_profile
+from ..operators.profiles import (approx_quantiles, exact_quantiles, measurement_profile,
+                                  measurement_value_kinds)
 from .common import dataset
 
 A1C_PATTERN = "hemoglobin a1c"
@@ -36,6 +37,30 @@ GROUP BY ALL
 """
 
 
+def measurement_value_kinds_query(spark: SparkSession, root: str) -> DataFrame:
+    """How A1c results are recorded per lab, unit and source: numbers, coded values,
+    comparison operators and missing values."""
+    return measurement_value_kinds(dataset(spark, root), A1C_PATTERN)
+
+
+MEASUREMENT_VALUE_KINDS_SQL = """
+WITH labs AS (SELECT concept_id FROM concept WHERE regexp_matches(concept_name, 'hemoglobin a1c', 'i'))
+SELECT m.measurement_concept_id, m.unit_concept_id,
+       CASE WHEN x.src_id = 'PPI/PM' THEN 'PPI' ELSE 'EHR' END AS source,
+       CAST(COUNT(*) AS BIGINT) AS n,
+       CAST(COUNT(m.value_as_number) AS BIGINT) AS n_number,
+       CAST(COUNT(*) FILTER (WHERE m.value_as_concept_id IS NOT NULL AND m.value_as_concept_id <> 0) AS BIGINT)
+         AS n_concept,
+       CAST(COUNT(m.operator_concept_id) AS BIGINT) AS n_operator,
+       CAST(COUNT(*) FILTER (WHERE m.value_as_number IS NULL
+                              AND (m.value_as_concept_id IS NULL OR m.value_as_concept_id = 0)) AS BIGINT)
+         AS n_missing
+FROM measurement m LEFT JOIN measurement_ext x ON x.measurement_id = m.measurement_id
+WHERE m.measurement_concept_id IN (SELECT concept_id FROM labs) AND m.unit_concept_id IS NOT NULL
+GROUP BY ALL
+"""
+
+
 def measurement_quantiles_query(spark: SparkSession, root: str) -> DataFrame:
     """Exact minimum and maximum and approximate quartiles of each lab's values."""
     return approx_quantiles(dataset(spark, root).table("measurement"), "measurement_concept_id",
