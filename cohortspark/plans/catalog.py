@@ -83,6 +83,7 @@ QUERIES = {
     "string_match": (vq.string_match_query, vq.STRING_MATCH_SQL),
     "string_transform": (vq.string_transform_query, vq.STRING_TRANSFORM_SQL),
     "date_diff": (vq.date_diff_query, vq.DATE_DIFF_SQL),
+    "date_add": (vq.date_add_query, vq.DATE_ADD_SQL),
     "casts": (vq.casts_query, vq.CASTS_SQL),
     "table_scan": (io.table_scan_query, io.TABLE_SCAN_SQL),
     "sql_query": (io.sql_query_query, io.SQL_QUERY_SQL),

@@ -379,6 +379,29 @@ JOIN person p ON p.person_id = f.person_id
 """
 
 
+def date_add_query(spark: SparkSession, root: str) -> DataFrame:
+    """Dates around each person's first survey sitting: 90 days before and after, and 12
+    calendar months before and 24 after (month arithmetic keeps the day of the month,
+    or takes the month's last day when it is shorter: 29 Feb minus 12 months is 28 Feb)."""
+    first = (dataset(spark, root).table("ds_survey").groupBy("person_id")
+             .agg(F.to_date(F.min("survey_datetime")).alias("first_survey")))
+    d = F.col("first_survey")
+    return first.select("person_id", "first_survey",
+                        F.date_sub(d, 90).alias("minus_90_days"),
+                        F.date_add(d, 90).alias("plus_90_days"),
+                        F.add_months(d, -12).alias("minus_12_months"),
+                        F.add_months(d, 24).alias("plus_24_months"))
+
+
+DATE_ADD_SQL = """
+SELECT person_id, d AS first_survey, CAST(d - INTERVAL 90 DAY AS DATE) AS minus_90_days,
+       CAST(d + INTERVAL 90 DAY AS DATE) AS plus_90_days,
+       CAST(d - INTERVAL 12 MONTH AS DATE) AS minus_12_months,
+       CAST(d + INTERVAL 24 MONTH AS DATE) AS plus_24_months
+FROM (SELECT person_id, CAST(MIN(survey_datetime) AS DATE) AS d FROM ds_survey GROUP BY person_id)
+"""
+
+
 def casts_query(spark: SparkSession, root: str) -> DataFrame:
     """Drinks-per-week answers: datetime as date, number as text and as a whole number."""
     o = (dataset(spark, root).table("observation")
