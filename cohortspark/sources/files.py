@@ -26,10 +26,11 @@ _CSV_OPTIONS = {
 }
 
 
-def export_csv(df: DataFrame, folder: str, mode: str = "overwrite",
+def export_csv(df: DataFrame, folder: str, mode: str = "errorifexists",
                partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as a folder of CSV part files with a header line, optionally in one
-    sub-folder per value of the ``partition_by`` columns."""
+    sub-folder per value of the ``partition_by`` columns. By default an existing folder
+    is an error, so an export never removes earlier files."""
     writer = df.write.mode(mode).options(**_CSV_OPTIONS).option("emptyValue", '""')
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -117,12 +117,23 @@ def upsert_table(updates: DataFrame, path: str, keys: Sequence[str],
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str,
                        schema: str | None = None) -> DataFrame:
-    """Replace the partitions of ``partition_col`` present in ``df`` and keep the others
-    (a dynamic partition overwrite); return the whole stored table."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
-    reader = df.sparkSession.read if schema is None else df.sparkSession.read.schema(schema)
-    return reader.parquet(path)
+    """Replace the rows of every ``partition_col`` value present in ``df`` and keep the
+    others; return the whole stored table.
+
+    The result is written as a new committed version partitioned by ``partition_col``
+    (earlier versions stay untouched), so the swap is atomic and rerunning it with the
+    same ``df`` gives the same table.
+    """
+    spark = df.sparkSession
+    if has_table(spark, path):
+        current = read_table(spark, path, schema)
+        replaced = df.select(partition_col).distinct()
+        kept = current.join(replaced, partition_col, "left_anti")
+        merged = kept.unionByName(df.select(*current.columns))
+    else:
+        merged = df
+    write_table(merged, path, partition_by=[partition_col])
+    return read_table(spark, path, schema)
 
 
 def materialize(df: DataFrame) -> DataFrame:
