@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import join
+from ..operators.lookups import MAX_BROADCAST_ROWS
 from ..sources.files import export_csv, import_csv
 from ..sources.loading import load_validated
 from ..sources.sql import lookup_table, run_sql
@@ -89,8 +90,12 @@ def restrict_to_cohort(df: DataFrame, cohort) -> DataFrame:
     ``person_id``. A semi join never duplicates rows, whatever the cohort repeats."""
     if isinstance(cohort, DataFrame):
         return df.join(cohort.select("person_id"), "person_id", "left_semi").select(*df.columns)
-    ids = df.sparkSession.createDataFrame([(int(i),) for i in cohort], "person_id bigint")
-    return df.join(F.broadcast(ids), "person_id", "left_semi").select(*df.columns)
+    people = sorted({int(i) for i in cohort})
+    ids = df.sparkSession.createDataFrame([(i,) for i in people], "person_id bigint")
+    # The list's length is its size bound: broadcast it up to the lookup limit, else shuffle.
+    if len(people) <= MAX_BROADCAST_ROWS:
+        ids = F.broadcast(ids)
+    return df.join(ids, "person_id", "left_semi").select(*df.columns)
 
 
 def restrict_to_cohort_query(spark: SparkSession, root: str) -> DataFrame:
