@@ -23,7 +23,13 @@ def run_sql(cdm: Cdm, text: str, args: Mapping | None = None,
     return cdm.spark.sql(text, args=dict(args or {}), **frames)
 
 
+# Longest local lookup hinted for broadcast; a longer one is joined by shuffle.
+MAX_LOOKUP_ROWS = 2_000_000
+
+
 def lookup_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A typed local table, hinted for broadcast: its size is the size of ``rows``,
-    which the caller already holds in memory."""
-    return F.broadcast(spark.createDataFrame(list(rows), schema))
+    """A typed local table. Its size is the number of ``rows`` the caller holds, so it is
+    hinted for broadcast when that is at most :data:`MAX_LOOKUP_ROWS`."""
+    rows = list(rows)
+    df = spark.createDataFrame(rows, schema)
+    return F.broadcast(df) if len(rows) <= MAX_LOOKUP_ROWS else df
