@@ -77,11 +77,17 @@ LEFT JOIN a ON a.person_id = c.person_id LEFT JOIN h ON h.person_id = c.person_i
 
 def observation_period_stream_query(spark: SparkSession, root: str) -> DataFrame:
     """First and last EHR measurement date per person, maintained by a file stream over
-    the measurement table."""
+    the measurement table, then restarted from its checkpoint."""
     cdm = dataset(spark, root)
     run = run_folder(spark, "streams")
-    stream = event_stream(spark, root, "measurement", file_pattern="measurement.parquet")
-    return measurement_spans_stream(cdm, stream, f"{run}/spans", f"{run}/checkpoint")
+
+    def start() -> DataFrame:
+        stream = event_stream(spark, root, "measurement", file_pattern="measurement.parquet")
+        return measurement_spans_stream(cdm, stream, f"{run}/spans", f"{run}/checkpoint")
+
+    start()
+    # Restarting from the checkpoint finds no new input and leaves the stored rows as they are.
+    return start()
 
 
 OBSERVATION_PERIOD_STREAM_SQL = """
@@ -94,11 +100,19 @@ WHERE starts_with(lower(x.src_id), 'ehr site') GROUP BY m.person_id
 
 def concept_counts_stream_query(spark: SparkSession, root: str) -> DataFrame:
     """Daily counts of new diagnoses per condition group, maintained by a file stream over
-    the condition table."""
+    the condition table, then restarted from its checkpoint."""
     cdm = dataset(spark, root)
     run = run_folder(spark, "streams")
-    stream = event_stream(spark, root, "condition_occurrence", file_pattern="condition_occurrence.parquet")
-    return daily_group_counts_stream(cdm, stream, CONDITION_GROUPS, f"{run}/counts", f"{run}/checkpoint")
+
+    def start() -> DataFrame:
+        stream = event_stream(spark, root, "condition_occurrence",
+                              file_pattern="condition_occurrence.parquet")
+        return daily_group_counts_stream(cdm, stream, CONDITION_GROUPS, f"{run}/counts",
+                                         f"{run}/checkpoint")
+
+    start()
+    # Restarting from the checkpoint finds no new input and leaves the stored rows as they are.
+    return start()
 
 
 CONCEPT_COUNTS_STREAM_SQL = """
