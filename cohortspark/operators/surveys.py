@@ -20,19 +20,24 @@ aggregation, so a person with many rows does not pin one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.answers import (DONT_KNOW, NON_ANSWERS, PREFER_NOT_TO_ANSWER, SKIP,
                                  clean_answer_code, number_as_text)
+from ..sources.store import materialize
 from ..sources.tables import Cdm
 from .codebooks import (FOLLOW_UP_KINDS, answer_labels, health_codebook, health_items,
                         question_codebook)
 from .lookups import broadcast_bounded
 
 REPEAT_MODES = ("max", "latest")
+# The observation columns that regular and health answers read.
+SURVEY_ROW_COLUMNS = ("observation_id", "person_id", "observation_source_concept_id",
+                      "observation_date", "value_source_value", "value_source_concept_id",
+                      "value_as_number")
 
 
 @dataclass(frozen=True)
@@ -258,6 +263,19 @@ def health_question_map(cdm: Cdm, answer_ids: Sequence[int]) -> list[tuple[int,
     return [(int(r[0]), r[1], int(r[2])) for r in rows]
 
 
+def _with_sources(cdm: Cdm, questions: Sequence[Question]) -> list[Question]:
+    """Health questions with their ``sources`` filled in (one codebook job, only for
+    questions resolved without them, such as added follow-up parents)."""
+    missing = [q.concept_id for q in questions if not q.sources]
+    if not missing:
+        return list(questions)
+    found: dict[int, set] = {}
+    for answer_id, kind, question_id in health_question_map(cdm, missing):
+        found.setdefault(answer_id, set()).add((kind, question_id))
+    return [q if q.sources else replace(q, sources=tuple(sorted(found.get(q.concept_id, ()))))
+            for q in questions]
+
+
 def _question_sources(cdm: Cdm, questions: Sequence[Question]) -> list[tuple[int, str, int]]:
     """The ``(answer_id, type, question_id)`` triples of resolved health questions; the
     codebook is read only for questions resolved without their sources."""
@@ -335,8 +353,17 @@ def survey(cdm: Cdm, questions, cohort: DataFrame | None = None,
     resolved = resolve_questions(cdm, questions, question_output)
     people = (cohort if cohort is not None else cdm.table("person")).select("person_id").distinct()
     persons = people if cohort is not None else None
-    health = [q for q in resolved if q.kind == "health"]
+    health = _with_sources(cdm, [q for q in resolved if q.kind == "health"])
     regular = [q for q in resolved if q.kind == "regular"]
+    if health and regular:
+        # Both kinds read observation: its rows for the requested questions (a small slice
+        # of a large table) are stored once, so the table is scanned once, not twice.
+        qids = sorted({qid for q in health for _, qid in q.sources} | {q.concept_id for q in regular})
+        rows = cdm.table("observation").where(F.col("observation_source_concept_id").isin(qids))
+        if persons is not None:
+            rows = rows.join(persons, "person_id", "left_semi")
+        cdm = cdm.with_tables(observation=materialize(rows.select(*SURVEY_ROW_COLUMNS)))
+        persons = None
     out = people
     if health:
         out = out.join(health_answers(cdm, health, clean_answers, persons), "person_id", "left")

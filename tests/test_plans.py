@@ -47,11 +47,14 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 
 def test_survey_scans_do_not_grow_with_questions(spark, sf0001):
     cdm = dataset(spark, sf0001)
-    few = plan_text(survey(cdm, [7500001, 7620031]))
-    many = plan_text(survey(cdm, [7500001, 7500002, 7500003, 7500004, 7500005, 7500006,
-                                  7620031, 7620011, 7620032]))
 
-    def observation_scans(text):
-        return len(re.findall(r"Location: \w+ \[[^\]]*/observation\.parquet\]", text))
+    def observation_scans(df):
+        return len(re.findall(r"Location: \w+ \[[^\]]*/observation\.parquet\]", plan_text(df)))
 
-    assert observation_scans(few) == observation_scans(many) == 2
+    # One kind of question: one scan, however many questions.
+    assert observation_scans(survey(cdm, [7500001])) == 1
+    assert observation_scans(survey(cdm, [7500001, 7500002, 7500003, 7500004, 7500005, 7500006])) == 1
+    assert observation_scans(survey(cdm, [7620031, 7620011, 7620032])) == 1
+    # Both kinds: the requested rows are stored once and both kinds read the stored slice.
+    assert observation_scans(survey(cdm, [7500001, 7620031])) == 0
+    assert observation_scans(survey(cdm, [7500001, 7500002, 7500003, 7620031, 7620011])) == 0
