@@ -373,16 +373,3 @@ def survey(cdm: Cdm, questions, cohort: DataFrame | None = None,
     ordered = health + regular
     return out.select("person_id", *[q.name for q in ordered],
                       *[f"{q.name}_date" for q in ordered])
-
-
-def follow_up_questions(cdm: Cdm, answer_ids: Sequence[int]) -> list[tuple[int, str]]:
-    """Follow-up question ids and codes (medication, treatment, age at diagnosis) of the
-    given self answers, in the fixed kind order."""
-    cb = health_codebook(cdm).where(F.col("concept_id_specific").isin(list(answer_ids)))
-    cols = []
-    for kind in FOLLOW_UP_KINDS:
-        cols.append(F.struct(F.col(f"concept_id_{kind}").alias("i"),
-                             F.col(f"concept_code_{kind}").alias("c")))
-    rows = cb.select(F.explode(F.array(*cols)).alias("f")).where(F.col("f.i").isNotNull()) \
-        .select("f.i", "f.c").distinct().orderBy("i").collect()
-    return [(int(r[0]), r[1]) for r in rows]
