@@ -80,3 +80,18 @@ def test_cohort_as_list_equals_cohort_as_table(spark, sf0001):
     a = sorted(map(tuple, restrict_to_cohort(m, ids).collect()))
     b = sorted(map(tuple, restrict_to_cohort(m, table).collect()))
     assert a == b and len(a) > 0
+
+
+def test_command_line_runs_a_query_into_a_new_folder(spark, sf0001, scratch):
+    import os
+
+    from cohortspark.__main__ import main
+    from cohortspark.plans import catalog
+    out = os.path.join(scratch, "index_dates")
+    assert main(["index_date", sf0001, out]) == 0
+    written = sorted(map(tuple, spark.read.parquet(out).collect()))
+    assert written == sorted(map(tuple, catalog.QUERIES["index_date"][0](spark, sf0001).collect()))
+    with pytest.raises(Exception):
+        main(["index_date", sf0001, out])  # never overwrites
+    with pytest.raises(SystemExit):
+        main(["no_such_query", sf0001, out])
