@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .plans.catalog import QUERIES
+from cohortspark.plans.catalog import QUERIES
 
 
 def main(argv: list[str] | None = None) -> int:
