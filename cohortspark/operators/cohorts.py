@@ -13,9 +13,9 @@ A definition is a plain mapping, checked before any work::
       "collapse": {"gap_days": 0},
     }
 
-The stages are concept expansion over ``concept_ancestor`` (a vocabulary table,
-broadcast after a size check), entry events matched to each person's observation
-period, inclusion rules counted in windows relative to the index date (all rules in one
+The stages are concept expansion (all of a definition's concept sets from one filtered
+scan of ``concept_ancestor``; the resulting id lists filter the event scans), entry
+events matched to each person's observation period, inclusion rules counted in windows relative to the index date (all rules in one
 join), exit dates, and era collapsing. Joins keep ``person_id`` equality so they
 shuffle on the person; event sides stay on the splittable side of inner joins.
 
@@ -24,6 +24,7 @@ passes of the era scan), so :func:`generate_cohort` stores every stage's person-
 result once in reliable checkpoint storage: the fact tables and the derived periods
 are then scanned once per stage instead of once per use, and a lost executor costs
 only the stage it was running.
+
 An unknown field anywhere in the definition is an error, because ignoring it would
 silently change the cohort.
 """
