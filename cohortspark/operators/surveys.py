@@ -12,8 +12,9 @@ Survey answers are entity-attribute-value rows in ``observation``: the question
   specific questions (all survey versions) or, failing those, the overall question.
 
 Only the requested codebook rows are collected to the driver (their number is bounded
-by the request). Each kind scans ``observation`` once, whatever the number of
-questions, and every step is a grouped aggregation with partial (map-side)
+by the request), in one job. ``observation`` is scanned once per survey whatever the
+number of questions (when both kinds are asked, the requested rows are stored once and
+both read them), and every step is a grouped aggregation with partial (map-side)
 aggregation, so a person with many rows does not pin one task.
 """
 
