@@ -175,7 +175,7 @@ def concept_set(cdm: Cdm, concepts, cohort: DataFrame | None = None,
                 start_date: str | None = None, end_date: str | None = None,
                 domains: Sequence[str] | None = None, output: str = "indicator",
                 concept_set_name: str = "concept_set", min_n: int = 1,
-                prune_values: bool = False) -> DataFrame:
+                prune_values: bool = False, store_windows: bool | None = None) -> DataFrame:
     """Concept-set events per person and window.
 
     ``domains`` defaults to every event domain whose table the dataset holds.
@@ -187,6 +187,11 @@ def concept_set(cdm: Cdm, concepts, cohort: DataFrame | None = None,
     ``output``: ``"all"`` gives one row per window and event (one null row for an empty
     window); ``"count"`` the number of distinct events per window; ``"indicator"`` 1 when
     that number reaches ``min_n``, else 0.
+
+    ``store_windows``: store the distinct windows once instead of recomputing the cohort
+    in each branch that reads them. By default they are stored unless the cohort is
+    omitted (everyone in ``person``) or already stored; pass ``False`` for a cohort that
+    is a plain table read.
     """
     validate_concept_set_args(cohort, start_date, end_date, domains, output, min_n)
     if domains is None:
@@ -201,13 +206,17 @@ def concept_set(cdm: Cdm, concepts, cohort: DataFrame | None = None,
             warnings.warn("no cohort given: using every person", stacklevel=2)
         cohort = cdm.table("person")
         start_date = end_date = None
+        if store_windows is None:
+            store_windows = False
 
     window_cols = [c for c in (start_date, end_date) if c is not None]
     # The windows drive the range join and get their counts (or empty rows) joined back,
     # so they are stored once (one row per window) instead of recomputing the cohort,
     # which may itself be an expensive query, in each of those branches.
     windows = cohort.select("person_id", *dict.fromkeys(window_cols)).distinct()
-    if not is_stored(cohort):
+    if store_windows is None:
+        store_windows = not is_stored(cohort)
+    if store_windows:
         windows = materialize(windows)
     ws = F.col(start_date) if start_date else F.lit(OPEN_START)
     we = F.col(end_date) if end_date else F.lit(OPEN_END)

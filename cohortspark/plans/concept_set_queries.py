@@ -158,7 +158,8 @@ def concept_set_descendants_query(spark: SparkSession, root: str) -> DataFrame:
     cdm = dataset(spark, root)
     ids = resolve_concept_sets(cdm, [[{"concept_id": CONDITION_GROUP, "descendants": True}]])[0]
     counts = concept_set(cdm, ids, cohort=cdm.table("person").select("person_id"),
-                         domains=["condition"], output="count", concept_set_name="n")
+                         domains=["condition"], output="count", concept_set_name="n",
+                         store_windows=False)
     return counts.select("person_id", "n")
 
 
