@@ -22,11 +22,6 @@ from pyspark.sql import functions as F
 from ..sources.store import materialize
 
 
-def month_chunk(date_col: str) -> Column:
-    """An ordered month number for a date column."""
-    return F.year(date_col) * 12 + F.month(date_col)
-
-
 def range_chunks(df: DataFrame, key: Sequence[str], order: Sequence[str],
                  out: str = "__chunk") -> DataFrame:
     """``df`` with ``out`` = its range partition over ``(key, order)``, stored once.
@@ -55,7 +50,7 @@ def running_max_before(df: DataFrame, key: Sequence[str], chunk: str,
     """Add ``out``: max of ``value`` over the key's rows strictly before each row.
 
     Rows are ordered by ``chunk`` and then ``order``; ``chunk`` must be monotone in
-    ``order`` (e.g. from :func:`range_chunks`, or the month of the ordering date).
+    ``order`` (e.g. from :func:`range_chunks`).
     """
     within, across = _chunk_windows(key, chunk, order)
     inner = F.max(value).over(within.rowsBetween(Window.unboundedPreceding, -1))

@@ -95,3 +95,12 @@ def test_command_line_runs_a_query_into_a_new_folder(spark, sf0001, scratch):
         main(["index_date", sf0001, out])  # never overwrites
     with pytest.raises(SystemExit):
         main(["no_such_query", sf0001, out])
+
+
+def test_storing_windows_does_not_change_results(spark, sf0001):
+    cdm = Cdm(spark, sf0001)
+    cohort = cdm.table("ds_survey").select("person_id", F.to_date("survey_datetime").alias("d"))
+    for output in ("all", "count"):
+        stored = concept_set(cdm, T2D, cohort, "d", None, ["condition"], output=output)
+        lazy = concept_set(cdm, T2D, cohort, "d", None, ["condition"], output=output, store_windows=False)
+        assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, lazy.collect()), key=str)
