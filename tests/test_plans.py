@@ -58,3 +58,43 @@ def test_survey_scans_do_not_grow_with_questions(spark, sf0001):
     # Both kinds: the requested rows are stored once and both kinds read the stored slice.
     assert observation_scans(survey(cdm, [7500001, 7620031])) == 0
     assert observation_scans(survey(cdm, [7500001, 7500002, 7500003, 7620031, 7620011])) == 0
+
+
+def _broadcast_subtrees(text: str) -> list[str]:
+    """The plan lines under each BroadcastExchange of an indented ``explain()`` tree."""
+    lines = text.splitlines()
+    out = []
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            depth = line.index("BroadcastExchange")
+            block = []
+            for nxt in lines[i + 1:]:
+                body = nxt.lstrip(" :|+-")
+                if not body or len(nxt) - len(body) <= depth:
+                    break
+                block.append(nxt)
+            out.append("\n".join(block))
+    return out
+
+
+@pytest.mark.parametrize("name", ["concept_set_count", "concept_events", "observation_period",
+                                  "ehr_events", "measurement_profile", "string_transform",
+                                  "survey_wide", "join_range"])
+def test_provenance_tables_are_never_broadcast_by_hint(spark, sf0001, name):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        df = catalog.QUERIES[name][0](spark, sf0001)
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+        for block in _broadcast_subtrees(out.getvalue()):
+            assert "_ext" not in block, (name, block)
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
