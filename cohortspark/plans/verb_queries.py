@@ -71,6 +71,7 @@ def summarize_by_query(spark: SparkSession, root: str) -> DataFrame:
     """Per person: highest and lowest heart rate and readings above 100."""
     m = (dataset(spark, root).table("measurement")
          .where(F.col("measurement_concept_id") == HEART_RATE)
+         .select("measurement_id", "person_id", "value_as_number")
          .distinct())
     x = F.col("value_as_number")
     return m.groupBy("person_id").agg(F.max(x).alias("max_value"), F.min(x).alias("min_value"),
@@ -127,6 +128,8 @@ def pivot_wide_query(spark: SparkSession, root: str) -> DataFrame:
     """Per person, the latest value of four vital signs as columns."""
     m = (dataset(spark, root).table("measurement")
          .where(F.col("measurement_concept_id").isin(list(VITALS)) & F.col("value_as_number").isNotNull())
+         .select("measurement_id", "person_id", "measurement_concept_id", "measurement_date",
+                 "value_as_number")
          .distinct())
     return pivot_latest(m, "person_id", "measurement_concept_id", VITALS, "value_as_number",
                         ["measurement_date", "value_as_number"])
@@ -145,7 +148,8 @@ GROUP BY person_id
 
 def pivot_long_query(spark: SparkSession, root: str) -> DataFrame:
     """Diagnosis start and end dates as rows of kind and date."""
-    c = dataset(spark, root).table("condition_occurrence").distinct()
+    c = (dataset(spark, root).table("condition_occurrence")
+         .select("condition_occurrence_id", "condition_start_date", "condition_end_date").distinct())
     return pivot_long(c, ["condition_occurrence_id"],
                       {"start": "condition_start_date", "end": "condition_end_date"},
                       names_to="kind", values_to="event_date")
@@ -185,8 +189,8 @@ def fill_values_query(spark: SparkSession, root: str) -> DataFrame:
     """Weight readings with each person's last known unit carried forward in date order."""
     m = (dataset(spark, root).table("measurement")
          .where(F.col("measurement_concept_id") == BODY_WEIGHT)
-         .distinct()
-         .select("measurement_id", "person_id", "measurement_date", "unit_concept_id"))
+         .select("measurement_id", "person_id", "measurement_date", "unit_concept_id")
+         .distinct())
     filled = fill_forward(m, "person_id", "measurement_date", ["measurement_date", "measurement_id"],
                           "unit_concept_id", "unit_filled")
     return filled.select("measurement_id", "person_id", "measurement_date", "unit_filled")
@@ -220,8 +224,8 @@ SELECT person_id, condition_occurrence_id, condition_concept_id, condition_start
 def top_with_ties_query(spark: SparkSession, root: str) -> DataFrame:
     """Every diagnosis on each person's latest diagnosis date."""
     c = (dataset(spark, root).table("condition_occurrence")
-         .distinct()
-         .select("person_id", "condition_occurrence_id", "condition_start_date"))
+         .select("person_id", "condition_occurrence_id", "condition_start_date")
+         .distinct())
     return top_with_ties(c, "person_id", "condition_start_date")
 
 
@@ -293,6 +297,7 @@ def conditionals_query(spark: SparkSession, root: str) -> DataFrame:
     """Heart-rate readings classed low, normal, high or unknown; missing codes filled."""
     m = (dataset(spark, root).table("measurement")
          .where(F.col("measurement_concept_id") == HEART_RATE)
+         .select("measurement_id", "value_as_number", "value_as_concept_id")
          .distinct())
     x = F.col("value_as_number")
     band = (F.when(x.isNull(), "unknown").when(x < 60, "low").when(x > 100, "high")
@@ -336,8 +341,7 @@ UNION ALL SELECT 'null', COUNT(*) FILTER (WHERE src_id IS NULL) FROM measurement
 def string_transform_query(spark: SparkSession, root: str) -> DataFrame:
     """Normalized lab source codes and the site number taken from the provenance."""
     cdm = dataset(spark, root)
-    m = (cdm.table("measurement").distinct()
-         .select("measurement_id", "measurement_source_value"))
+    m = cdm.table("measurement").select("measurement_id", "measurement_source_value").distinct()
     ext = cdm.table("measurement_ext")
     src = F.lower(F.trim(F.col("src_id")))
     code = F.regexp_replace(F.lower(F.regexp_replace(F.col("measurement_source_value"), r"^\s+|\s+$", "")),
@@ -406,6 +410,7 @@ def casts_query(spark: SparkSession, root: str) -> DataFrame:
     """Drinks-per-week answers: datetime as date, number as text and as a whole number."""
     o = (dataset(spark, root).table("observation")
          .where(F.col("observation_source_concept_id") == 7500006)
+         .select("observation_id", "observation_datetime", "value_as_number")
          .distinct())
     x = F.col("value_as_number")
     return o.select("observation_id", F.to_date("observation_datetime").alias("as_date"),
