@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, reputation, sharding
+from . import decontaminate, language_id, reputation, sharding
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -42,3 +42,12 @@ def judged_pages(spark: SparkSession, root: str) -> DataFrame:
     labels = _table(spark, root, "labels").select("doc_id", (1 - F.col("quality")).alias("bad"))
     return reputation.judge(pages, made.join(labels, "doc_id"), URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    documents = _table(spark, root, "documents").select(
+        "doc_id", "text", "lang", (F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2).alias("held_out"))
+    models = language_id.train(documents.where(~F.coalesce("held_out", F.lit(True))))
+    return language_id.predict(documents, models, keep=["doc_id", "held_out"]).select(
+        "doc_id", "held_out", F.col("lang").alias("lang_pred"), "score", "bits", "rejected")
