@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, language_id, reputation, sharding
+from . import decontaminate, language_id, near_duplicates, reputation, sharding
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -51,3 +51,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     models = language_id.train(documents.where(~F.coalesce("held_out", F.lit(True))))
     return language_id.predict(documents, models, keep=["doc_id", "held_out"]).select(
         "doc_id", "held_out", F.col("lang").alias("lang_pred"), "score", "bits", "rejected")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's group of near copies, by runs of two words."""
+    return near_duplicates.group_near_duplicates(_table(spark, root, "documents"), size=2)

@@ -115,10 +115,10 @@ def shingle_sets(words: Words, size: int) -> list[np.ndarray]:
         if b - a >= size:
             sets.append(np.unique(runs[a : b - size + 1]))
         elif b > a:
-            value = np.uint64(b - a)
-            for h in hashes[a:b]:
-                value = (value + h) * _BASE
-            sets.append(mix(np.array([value], np.uint64)))
+            value = np.array([b - a], np.uint64)
+            for k in range(a, b):
+                value = (value + hashes[k]) * _BASE
+            sets.append(mix(value))
         else:
             sets.append(np.empty(0, np.uint64))
     return sets
