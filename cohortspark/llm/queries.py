@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontaminate, language_id, near_duplicates, reputation, sharding
+from . import cover_trees, decontaminate, language_id, near_duplicates, reputation, sharding
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -56,3 +56,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each document's group of near copies, by runs of two words."""
     return near_duplicates.group_near_duplicates(_table(spark, root, "documents"), size=2)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five best matches among all vectors for every fiftieth one."""
+    return cover_trees.top_k(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
