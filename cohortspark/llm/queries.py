@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import cover_trees, decontaminate, language_id, near_duplicates, reputation, sharding
+from . import cover_trees, decontaminate, language_id, near_duplicates, quality, reputation, sharding
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -61,3 +61,9 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The five best matches among all vectors for every fiftieth one."""
     return cover_trees.top_k(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document, learned from the votes of simple labellers on all documents."""
+    documents = _table(spark, root, "documents").select("doc_id", "text")
+    return quality.predict(documents, quality.train(documents), keep=["doc_id"])
