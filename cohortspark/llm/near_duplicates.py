@@ -73,10 +73,13 @@ def _profile(batch: pa.RecordBatch, size: int) -> dict:
             "bands": [_bands(minhash(s)).view(np.int64) if len(s) else None for s in sets]}
 
 
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    left = pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
+    return left.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a").select("a", "b", "of_a", "of_b")
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int, miss: float) -> DataFrame:
     """Of the pairs (a, b), those whose full sets are similar enough."""
-    left = pairs.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b")), "b")
-    both = left.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a")), "a")
     stages = least_matches(percent / 100, miss)
 
     def similar(x: np.ndarray, y: np.ndarray, known: dict) -> bool:
@@ -99,7 +102,49 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int, miss: float) -> Da
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     kind = pairs.schema["a"].dataType.simpleString()
-    return both.select("a", "b", "of_a", "of_b").mapInArrow(check, f"a {kind}, b {kind}")
+    return _with_sets(pairs, sets).mapInArrow(check, f"a {kind}, b {kind}")
+
+
+def _differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """For pairs (a, b): how many shingles they share, and those that only b has."""
+
+    def compare(batches):
+        for batch in batches:
+            shared, own = [], []
+            for a, b in zip(batch.column("of_a"), batch.column("of_b"), strict=True):
+                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
+                extra = np.setdiff1d(b, a, assume_unique=True)
+                shared.append(len(b) - len(extra)), own.append(extra.view(np.int64))
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(shared, pa.int64()),
+                                              pa.array(own, pa.list_(pa.int64()))], names=["a", "b", "shared", "extra"])
+
+    kind = pairs.schema["a"].dataType.simpleString()
+    return _with_sets(pairs, sets).mapInArrow(compare, f"a {kind}, b {kind}, shared long, extra array<long>")
+
+
+def _finer(met: DataFrame, labels: DataFrame, sets: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """Buckets for what may still be linked after members b of a group have met its leader a.
+
+    Let x and y have met leader a, and y not be similar to it. If x and y share no shingle that a lacks,
+    all they share is also in a, so x can only be similar to y if both overlaps with a are large enough for
+    the two sizes. All other links share such a shingle, which becomes their bucket.
+    """
+    placed = met.join(labels.withColumnRenamed("node", "b"), "b", "left").withColumn("component", F.coalesce("component", "b"))
+    mixed = placed.groupBy("a").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    open_ = stored(placed.join(mixed.select("a"), "a", "left_semi"), "near-duplicates")
+    found = stored(_differences(open_.select("a", "b"), sets).join(open_, ["a", "b"])
+                   .join(sizes.withColumnRenamed("id", "b"), "b"), "near-duplicates")
+    by_shingle = (found.select("a", "b", "n", "component", F.explode("extra").alias("s"))
+                  .select(F.xxhash64("a", "s").alias("bucket"), "b", "n", "component"))
+    x, y = found.select("a", "b", "n", "shared", "component"), found.select(
+        "a", *[F.col(c).alias(f"{c}2") for c in ("b", "n", "shared", "component")])
+    close = x.join(y, "a").where(f"b < b2 and component <> component2 and "
+                                 f"(100 + {percent}) * least(shared, shared2) >= {percent} * (n + n2)")
+    pairs = close.select(F.xxhash64("b", "b2", F.lit(1)).alias("bucket"),
+                         F.explode(F.array(F.struct("b", "n", "component"), F.struct(
+                             F.col("b2").alias("b"), F.col("n2").alias("n"), F.col("component2").alias("component")))).alias("m"))
+    return (by_shingle.unionByName(pairs.select("bucket", "m.*"))
+            .select("bucket", F.col("b").alias("id"), "n", F.lit(0).cast("long").alias("ties"), "component"))
 
 
 def group_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text: str = "text", size: int = 5,
@@ -146,7 +191,12 @@ def _link(rows: DataFrame, nodes: DataFrame, size: int, percent: int, miss: floa
 
     texts = rows.join(busy.select("id"), "id", "left_semi")
     sets = stored(map_texts(texts.select("id", "text"), f"id {kind}, shingles binary", full), "near-duplicates")
-    labels = busy.select(F.col("id").alias("node"), F.col("id").alias("component")).limit(0)
+    # First each bucket's members meet the one of them that shares most buckets.
+    leaders = open_.groupBy("bucket").agg(F.max(F.struct("ties", "id")).alias("leader"))
+    met = stored(open_.join(leaders, "bucket").where("id <> leader.id").select(F.col("leader.id").alias("a"), F.col("id").alias("b"))
+                 .distinct(), "near-duplicates")
+    labels = connected_components(_confirm(met, sets, percent, miss))
+    open_ = _finer(met, labels, sets, nodes.select("id", "n"), percent)
     for turn in count():
         # Buckets whose remaining members all belong together need no more comparisons.
         mixed = open_.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
