@@ -225,13 +225,15 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", most: int
 
 
 def predict(documents: DataFrame, models: LanguageModels | None, text: str = "text", keep: list[Column | str] = (),
-            strictness: float = 12.0) -> DataFrame:
+            strictness: float = 12.0, unpacked: bool = True) -> DataFrame:
     """Language of every whole text: the columns `keep` with lang, score (its posterior probability), bits
     a character, letters and rejected. A text that is null or has no letter is `und`, with score 0, and
     rejected; so is every text without models. A text is also rejected if its bits lie `strictness`
-    deviations above those of its language's own texts, more for short texts."""
+    deviations above those of its language's own texts, more for short texts. Where columns of `keep` have
+    names of results, turn `unpacked` off to get them as fields of the one column `kept`."""
     if models is None:
-        return documents.select(*keep, F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"),
+        kept = [*keep] if unpacked else [F.struct(*keep).alias("kept")]
+        return documents.select(*kept, F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"),
                                 F.lit(None).cast("double").alias("bits"), F.lit(0).cast("long").alias("letters"),
                                 F.lit(True).alias("rejected"))
     kept = documents.select(F.struct(*keep).alias("kept"), F.col(text).alias("text"))
@@ -240,5 +242,5 @@ def predict(documents: DataFrame, models: LanguageModels | None, text: str = "te
     def score(batch: pa.RecordBatch) -> dict:
         return {"kept": batch.column("kept"), **_score(batch.column("text"), models, strictness)}
 
-    return map_texts(kept, f"kept {kind}, {_SCORES}", score, most=1 << 20).select("kept.*", *[
-        c.split()[0] for c in _SCORES.split(", ")])
+    scored = map_texts(kept, f"kept {kind}, {_SCORES}", score, most=1 << 20)
+    return scored.select("kept.*", *scored.columns[1:]) if unpacked else scored

@@ -171,13 +171,15 @@ def train(documents: DataFrame, text: str = "text", most: int = 4_000) -> Qualit
 
 
 def predict(documents: DataFrame, model: QualityModel | None, text: str = "text", keep: list[Column | str] = (),
-            least: float = 0.5) -> DataFrame:
+            least: float = 0.5, unpacked: bool = True) -> DataFrame:
     """The columns `keep` with quality (0 to 1) and rejected (quality below `least`) for every whole text. A text that is
-    null or has no words has quality 0; without a model every text has."""
+    null or has no words has quality 0; without a model every text has. Where columns of `keep` have names of
+    results, turn `unpacked` off to get them as fields of the one column `kept`."""
     if model is None:
-        return documents.select(*keep, F.lit(0.0).alias("quality"), F.lit(True).alias("rejected"))
+        kept = [*keep] if unpacked else [F.struct(*keep).alias("kept")]
+        return documents.select(*kept, F.lit(0.0).alias("quality"), F.lit(True).alias("rejected"))
     kept = documents.select(F.struct(*keep).alias("kept"), F.col(text).alias("text"))
     kind = kept.schema["kept"].dataType.simpleString()
     scored = map_texts(kept, f"kept {kind}, quality double",
                        lambda b: {"kept": b.column("kept"), "quality": model.score(b.column("text"))})
-    return scored.select("kept.*", "quality", (F.col("quality") < least).alias("rejected"))
+    return scored.select("kept.*" if unpacked else "kept", F.col("quality"), (F.col("quality") < least).alias("rejected"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import cover_trees, decontaminate, language_id, near_duplicates, quality, reputation, sharding
+from . import attention_lm, cover_trees, decontaminate, language_id, near_duplicates, quality, reputation, segmentations, sharding
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -67,3 +67,15 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The quality of every document, learned from the votes of simple labellers on all documents."""
     documents = _table(spark, root, "documents").select("doc_id", "text")
     return quality.predict(documents, quality.train(documents), keep=["doc_id"])
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How probable every document's text is, learned from nine tenths of the documents."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(10)) == 0
+    scored = attention_lm.score_texts(_table(spark, root, "documents"), learn=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
+    """Two different segmentations of every document into subwords."""
+    return segmentations.sample_segmentations(_table(spark, root, "documents").select("doc_id", "text"))
