@@ -36,16 +36,17 @@ def clean_answer_code(code: Column) -> Column:
 
 
 def number_as_text(x: Column) -> Column:
-    """A double as text: whole numbers without a decimal point, others in plain decimals."""
-    whole = (x == F.floor(x)) & (F.abs(x) < F.lit(9.0e18))
-    plain = F.regexp_replace(
-        F.regexp_replace(x.cast("decimal(38,12)").cast("string"), r"(\.\d*?)0+$", "$1"),
-        r"\.$", "")
+    """A double as text: whole numbers without a decimal point, others in plain decimals,
+    with exactly the digits that the number's shortest text has."""
     text = x.cast("string")
-    return F.when(x.isNull(), F.lit(None).cast("string")) \
-        .when(whole, x.cast("bigint").cast("string")) \
-        .when(text.contains("E"), plain) \
-        .otherwise(text)
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_extract(text, r"([\d.]+)E", 1), r"\.0$|\.", "")
+    power = F.regexp_extract(text, r"E(-?\d+)", 1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.concat(digits, F.repeat(F.lit("0"), power + 1 - F.length(digits)))
+    split = F.concat(digits.substr(F.lit(1), power + 1), F.lit("."), digits.substr(power + 2, F.length(digits)))
+    plain = F.when(power < 0, small).when(F.length(digits) <= power + 1, whole).otherwise(split)
+    return F.when(text.contains("E"), F.concat(sign, plain)).otherwise(F.regexp_replace(text, r"\.0$", ""))
 
 
 def is_ehr_source(src_id: Column) -> Column:

@@ -313,7 +313,9 @@ def collapse_eras(episodes: DataFrame, gap_days: int = 0, start: str = "start_da
     order = [F.col(start), F.col(end)]
     # Each running scan reads its input twice (rows and per-chunk summaries), so both
     # inputs are stored once rather than recomputed; a person's rows may span chunks.
-    e = range_chunks(episodes.select(key, start, end), [key], [start, end])
+    # Equal episodes belong together whatever order a sort leaves them in.
+    episodes = episodes.groupBy(key, start, end).agg(F.count(F.lit(1)).alias("__copies"))
+    e = range_chunks(episodes, [key], [start, end])
     e = running_max_before(e, [key], "__chunk", order, end, "__prev_end")
     e = materialize(e.withColumn("__new", F.when(
         F.col("__prev_end").isNull()
@@ -321,7 +323,7 @@ def collapse_eras(episodes: DataFrame, gap_days: int = 0, start: str = "start_da
     e = running_sum(e, [key], "__chunk", order, "__new", "__era")
     return (e.groupBy(key, "__era")
             .agg(F.min(start).alias("era_start"), F.max(end).alias("era_end"),
-                 F.count(F.lit(1)).alias("n"))
+                 F.sum("__copies").alias("n"))
             .select(key, "era_start", "era_end", "n"))
 
 

@@ -27,7 +27,7 @@ def _lab_rows(cdm: Cdm, name_pattern: str) -> tuple[DataFrame, DataFrame, DataFr
     labs = broadcast_bounded(concept.where(F.col("concept_name").rlike(f"(?i){name_pattern}"))
                              .select(F.col("concept_id").alias("measurement_concept_id"),
                                      "concept_name"))
-    units = broadcast_bounded(concept.where(F.col("domain_id") == "Unit").select(
+    units = broadcast_bounded(concept.select(
         F.col("concept_id").alias("unit_concept_id"), F.col("concept_name").alias("unit_name")))
     ext = cdm.table("measurement_ext").where(F.col("src_id") == "PPI/PM").select(
         "measurement_id", F.lit(True).alias("__ppi"))

@@ -222,10 +222,11 @@ SELECT CAST(19 AS BIGINT) AS cohort_definition_id, person_id, era_start AS cohor
 """
 
 
-def write_cohort_table(episodes: DataFrame, path: str) -> DataFrame:
-    """Write episodes into the shared cohort table at ``path``: the definitions present in
-    ``episodes`` are replaced, all others kept; rerunning is idempotent."""
-    return replace_partitions(episodes, path, "cohort_definition_id", COHORT_SCHEMA).select(
+def write_cohort_table(episodes: DataFrame, path: str, definitions: list[int]) -> DataFrame:
+    """Write episodes of the given definition ids into the shared cohort table at ``path``:
+    all earlier episodes of these definitions go, also when a rerun finds nobody, and others
+    stay; rerunning is idempotent."""
+    return replace_partitions(episodes, path, "cohort_definition_id", COHORT_SCHEMA, definitions).select(
         "cohort_definition_id", "person_id", "cohort_start_date", "cohort_end_date")
 
 

@@ -31,7 +31,7 @@ SELECT m.measurement_concept_id, l.concept_name, m.unit_concept_id, u.concept_na
        MIN(m.value_as_number) AS min_value, MAX(m.value_as_number) AS max_value,
        AVG(m.value_as_number) AS mean_value, stddev_samp(m.value_as_number) AS sd_value
 FROM m JOIN labs l ON l.concept_id = m.measurement_concept_id
-LEFT JOIN (SELECT concept_id, concept_name FROM concept WHERE domain_id = 'Unit') u
+LEFT JOIN concept u
   ON u.concept_id = m.unit_concept_id
 GROUP BY ALL
 """

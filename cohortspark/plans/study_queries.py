@@ -82,7 +82,7 @@ def observation_period_stream_query(spark: SparkSession, root: str) -> DataFrame
     run = run_folder(spark, "streams")
 
     def start() -> DataFrame:
-        stream = event_stream(spark, root, "measurement", file_pattern="measurement.parquet")
+        stream = event_stream(spark, root, "measurement")
         return measurement_spans_stream(cdm, stream, f"{run}/spans", f"{run}/checkpoint")
 
     start()
@@ -105,8 +105,7 @@ def concept_counts_stream_query(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "streams")
 
     def start() -> DataFrame:
-        stream = event_stream(spark, root, "condition_occurrence",
-                              file_pattern="condition_occurrence.parquet")
+        stream = event_stream(spark, root, "condition_occurrence")
         return daily_group_counts_stream(cdm, stream, CONDITION_GROUPS, f"{run}/counts",
                                          f"{run}/checkpoint")
 

@@ -20,6 +20,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SUCCESS = "_SUCCESS"
 # Private working folders of local sessions started without spark.checkpoint.dir.
@@ -32,6 +33,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder, on any file system Spark reads."""
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def workspace(spark: SparkSession) -> str:
     """The shared working folder: ``spark.checkpoint.dir`` (also set as the checkpoint
     directory). A local session without one gets a fresh temporary folder."""
@@ -116,9 +123,10 @@ def upsert_table(updates: DataFrame, path: str, keys: Sequence[str],
 
 
 def replace_partitions(df: DataFrame, path: str, partition_col: str,
-                       schema: str | None = None) -> DataFrame:
-    """Replace the rows of every ``partition_col`` value present in ``df`` and keep the
-    others; return the whole stored table.
+                       schema: str | None = None, values: Sequence | None = None) -> DataFrame:
+    """Replace the rows of every ``partition_col`` value in ``values`` and keep the others;
+    return the whole stored table. Without ``values``, those present in ``df`` are replaced,
+    so a value for which ``df`` has no rows keeps its old ones.
 
     The result is written as a new committed version partitioned by ``partition_col``
     (earlier versions stay untouched), so the swap is atomic and rerunning it with the
@@ -127,8 +135,10 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str,
     spark = df.sparkSession
     if has_table(spark, path):
         current = read_table(spark, path, schema)
-        replaced = df.select(partition_col).distinct()
-        kept = current.join(replaced, partition_col, "left_anti")
+        if values is not None:
+            kept = current.where(~F.coalesce(F.col(partition_col).isin(list(values)), F.lit(False)))
+        else:
+            kept = current.join(df.select(partition_col).distinct(), partition_col, "left_anti")
         merged = kept.unionByName(df.select(*current.columns))
     else:
         merged = df

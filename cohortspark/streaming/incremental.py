@@ -18,22 +18,25 @@ from pyspark.sql import functions as F
 
 from ..functions.answers import is_ehr_source
 from ..operators.lookups import broadcast_bounded
-from ..sources.store import read_table, upsert_table
+from ..sources.store import is_folder, read_table, upsert_table
 from ..sources.tables import SCHEMAS, Cdm
 
 SPAN_SCHEMA = "person_id bigint, first_date date, last_date date, n bigint"
 DAILY_SCHEMA = "group_id bigint, condition_start_date date, n bigint"
 
 
-def event_stream(spark: SparkSession, folder: str, table: str, file_pattern: str | None = None,
+def event_stream(spark: SparkSession, root: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of ``table`` rows in ``folder`` (files matching ``file_pattern``)."""
+    """A file stream of the rows of ``<root>/<table>.parquet``, be it a folder of part files
+    or a single file."""
     reader = spark.readStream.schema(SCHEMAS[table])
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    path = f"{root.rstrip('/')}/{table}.parquet"
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    # A stream reads folders; the pattern keeps it to the one file.
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(root)
 
 
 def _run(agg: DataFrame, keys: Sequence[str], out_path: str, checkpoint: str,
