@@ -124,6 +124,9 @@ class Lattice:
             if length == 1:  # what is no piece is written in bytes
                 self.piece[active[found < 0], 0] = len(vocabulary.log_probs) - 1
             active = active[found > -2]
+        # Few texts have words with the longest pieces; what no node uses need not be carried along.
+        n = int(np.flatnonzero((self.piece >= 0).any(0)).max(initial=0)) + 1
+        self.piece = np.ascontiguousarray(self.piece[:, :n])
         # A byte's cost counts once for each byte of the character.
         scores = np.where(self.piece >= 0, vocabulary.log_probs[self.piece], -np.inf).astype(np.float32)
         wide = np.flatnonzero(self.piece[:, 0] == len(vocabulary.log_probs) - 1)
