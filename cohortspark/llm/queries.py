@@ -18,10 +18,13 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     return decontaminate.summarize(decontaminate.find_passages(index, _table(spark, root, "benchmark")))
 
 
-def sharded_documents(spark: SparkSession, root: str, shards: int = 16) -> DataFrame:
+SHARDS = 16
+
+
+def sharded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's shard and its place there, with the shard it would have after adding one."""
     text = F.coalesce("text", F.lit(""))
-    key, equal = F.col("doc_id"), [1.0] * (shards + 1)
+    key, equal = F.col("doc_id"), [1.0] * (SHARDS + 1)
     records = _table(spark, root, "documents").select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"), sharding.shard_of(key, equal[1:]).alias("shard"),
