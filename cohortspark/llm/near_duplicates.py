@@ -1,10 +1,10 @@
 """Group documents whose sets of word shingles are nearly equal.
 
-Documents with equal sets are one node from the start. Bands of MinHash values propose the rest: in
-each bucket a few leaders, first the documents that share most buckets with others, are compared
-with the members that do not yet belong to them. A large group of near copies thus
-joins its centre in one round instead of meeting in all pairs, while members that no leader
-explained lead in later rounds until every proposed link is either tested or already implied.
+Documents with equal sets are one node from the start. Bands of MinHash values propose the rest: the
+members of a bucket do not meet in pairs, but all meet one central document of their group. Two of them that are still
+apart then can only be linked if they share one of their rarest differences from that centre, or if the sizes allow
+it without; these meet in smaller buckets, a few leaders at a time, until every such link is tested or
+already implied.
 
 A proposed pair is first judged on its MinHash values, a batch at a time: it is dropped as soon as
 the posterior probability of reaching the similarity falls below a chosen miss rate. The
@@ -18,7 +18,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .batches import map_texts, stored
@@ -106,44 +106,72 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int, miss: float) -> Da
 
 
 def _differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """For pairs (a, b): how many shingles they share, and those that only b has."""
+    """For pairs (a, b): how many shingles they share, those that only b has, and the complements of those that only a has."""
 
     def compare(batches):
         for batch in batches:
-            shared, own = [], []
+            shared, own, lost = [], [], []
             for a, b in zip(batch.column("of_a"), batch.column("of_b"), strict=True):
                 a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
                 extra = np.setdiff1d(b, a, assume_unique=True)
                 shared.append(len(b) - len(extra)), own.append(extra.view(np.int64))
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(shared, pa.int64()),
-                                              pa.array(own, pa.list_(pa.int64()))], names=["a", "b", "shared", "extra"])
+                lost.append(~np.setdiff1d(a, b, assume_unique=True).view(np.int64))
+            lists = [pa.array(x, pa.list_(pa.int64())) for x in (own, lost)]
+            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), pa.array(shared, pa.int64()), *lists],
+                                             names=["a", "b", "shared", "extra", "missing"])
 
     kind = pairs.schema["a"].dataType.simpleString()
-    return _with_sets(pairs, sets).mapInArrow(compare, f"a {kind}, b {kind}, shared long, extra array<long>")
+    return _with_sets(pairs, sets).mapInArrow(compare, f"a {kind}, b {kind}, shared long, extra array<long>, missing array<long>")
+
+
+def _centred(met: DataFrame, sets: DataFrame) -> DataFrame:
+    """Replace the leader a of each group (a, b) by the member with the fewest differences from all the others.
+
+    A member's sum of differences is that of a, less one for each member that shares a difference from a
+    with it, plus one for each that doesn't.
+    """
+    odd = stored(_differences(met, sets).select("a", "b", F.explode(F.concat("extra", "missing")).alias("s")), "near-duplicates")
+    gain = (odd.groupBy("a", "s").agg(F.count("*").alias("having")).join(met.groupBy("a").agg(F.count("*").alias("members")), "a")
+            .select("a", "s", (2 * F.col("having") - F.col("members")).alias("gain")))
+    best = (odd.join(gain, ["a", "s"]).groupBy("a", "b").agg(F.sum("gain").alias("gain"))
+            .groupBy("a").agg(F.max(F.struct("gain", "b")).alias("best")))
+    centres = stored(best.select("a", F.when(F.col("best.gain") > 0, F.col("best.b")).otherwise(F.col("a")).alias("centre")), "near-duplicates")
+    every = met.join(centres, "a").select("centre", "b").unionByName(centres.select("centre", F.col("a").alias("b")))
+    return every.where("centre <> b").select(F.col("centre").alias("a"), "b").distinct()
 
 
 def _finer(met: DataFrame, labels: DataFrame, sets: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """Buckets for what may still be linked after members b of a group have met its leader a.
 
-    Let x and y have met leader a, and y not be similar to it. If x and y share no shingle that a lacks,
+    Let x and y have met leader a. If x and y share no shingle that a lacks,
     all they share is also in a, so x can only be similar to y if both overlaps with a are large enough for
     the two sizes. All other links share such a shingle, which becomes their bucket.
     """
     placed = met.join(labels.withColumnRenamed("node", "b"), "b", "left").withColumn("component", F.coalesce("component", "b"))
     mixed = placed.groupBy("a").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    open_ = stored(placed.join(mixed.select("a"), "a", "left_semi"), "near-duplicates")
+    centres = labels.select(F.col("node").alias("a"), F.col("component").alias("centre"))
+    open_ = stored(placed.join(mixed.select("a"), "a", "left_semi").join(centres, "a", "left")
+                   .withColumn("centre", F.coalesce("centre", "a")), "near-duplicates")
     found = stored(_differences(open_.select("a", "b"), sets).join(open_, ["a", "b"])
                    .join(sizes.withColumnRenamed("id", "b"), "b"), "near-duplicates")
-    by_shingle = (found.select("a", "b", "n", "component", F.explode("extra").alias("s"))
-                  .select(F.xxhash64("a", "s").alias("bucket"), "b", "n", "component"))
-    x, y = found.select("a", "b", "n", "shared", "component"), found.select(
-        "a", *[F.col(c).alias(f"{c}2") for c in ("b", "n", "shared", "component")])
-    close = x.join(y, "a").where(f"b < b2 and component <> component2 and "
-                                 f"(100 + {percent}) * least(shared, shared2) >= {percent} * (n + n2)")
-    pairs = close.select(F.xxhash64("b", "b2", F.lit(1)).alias("bucket"),
+    # Similar documents share at least `percent` of 100 of either's shingles. As many as that leaves can be missing from
+    # the other, so one of the rarest that many and one more is common to both.
+    spread = found.select("a", "b", "n", "component", F.explode("extra").alias("s")).withColumn("bucket", F.xxhash64("a", "s"))
+    spread = stored(spread.drop("s"), "near-duplicates")
+    rarest = Window.partitionBy("a", "b").orderBy("members", "bucket")
+    by_shingle = (spread.join(spread.groupBy("bucket").agg(F.count("*").alias("members")), "bucket")
+                  .withColumn("place", F.row_number().over(rarest))
+                  .where(f"members > 1 and place <= floor(n * {100 - percent} / 100) + 1").select("bucket", "b", "n", "component"))
+    # One of the two is not in the leader's component; it looks up all sizes that leave its overlap large enough.
+    least, most = F.ceil(F.col("n") * percent / 100), F.floor(F.col("shared") * (100 + percent) / percent) - F.col("n")
+    outside = (found.where(F.col("component") != F.col("centre")).where(least <= most)
+               .select("a", "b", "n", "shared", "component", F.explode(F.sequence(least, most)).alias("n2")))
+    other = found.select("a", *[F.col(c).alias(f"{c}2") for c in ("b", "n", "shared", "component")])
+    close = outside.join(other, ["a", "n2"]).where(f"component <> component2 and (100 + {percent}) * shared2 >= {percent} * (n + n2)")
+    pairs = close.select(F.xxhash64(F.least("b", "b2"), F.greatest("b", "b2"), F.lit(1)).alias("bucket"),
                          F.explode(F.array(F.struct("b", "n", "component"), F.struct(
                              F.col("b2").alias("b"), F.col("n2").alias("n"), F.col("component2").alias("component")))).alias("m"))
-    return (by_shingle.unionByName(pairs.select("bucket", "m.*"))
+    return (by_shingle.unionByName(pairs.select("bucket", "m.*").distinct())
             .select("bucket", F.col("b").alias("id"), "n", F.lit(0).cast("long").alias("ties"), "component"))
 
 
@@ -176,6 +204,19 @@ def group_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text:
                          F.coalesce(group == F.col("id"), F.lit(True)).alias("kept"))
 
 
+def _leaders(members: DataFrame) -> DataFrame:
+    """The document that each bucket's members meet first: bucket, leader.
+
+    It is the member that shares most buckets, or rather the leader of most of that member's own buckets. A
+    large group so meets one centre instead of a different one in each of its buckets.
+    """
+    top = stored(members.groupBy("bucket").agg(F.max(F.struct("ties", "id")).alias("top")), "near-duplicates")
+    led = members.join(top.select(F.col("top.id").alias("id")).distinct(), "id", "left_semi").join(top, "bucket")
+    home = (led.groupBy("id", "top").agg(F.count("*").alias("buckets"))
+            .groupBy("id").agg(F.max(F.struct("buckets", "top")).alias("home")))
+    return top.select("bucket", F.col("top.id").alias("id")).join(home, "id").select("bucket", F.col("home.top.id").alias("leader"))
+
+
 def _link(rows: DataFrame, nodes: DataFrame, size: int, percent: int, miss: float) -> tuple[DataFrame, DataFrame]:
     """Components of the nodes that have links: node, component."""
     spread = nodes.select("id", "n", F.explode("bands").alias("bucket"))
@@ -191,10 +232,9 @@ def _link(rows: DataFrame, nodes: DataFrame, size: int, percent: int, miss: floa
 
     texts = rows.join(busy.select("id"), "id", "left_semi")
     sets = stored(map_texts(texts.select("id", "text"), f"id {kind}, shingles binary", full), "near-duplicates")
-    # First each bucket's members meet the one of them that shares most buckets.
-    leaders = open_.groupBy("bucket").agg(F.max(F.struct("ties", "id")).alias("leader"))
-    met = stored(open_.join(leaders, "bucket").where("id <> leader.id").select(F.col("leader.id").alias("a"), F.col("id").alias("b"))
+    met = stored(open_.join(_leaders(open_), "bucket").where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b"))
                  .distinct(), "near-duplicates")
+    met = stored(_centred(met, sets), "near-duplicates")
     labels = connected_components(_confirm(met, sets, percent, miss))
     open_ = _finer(met, labels, sets, nodes.select("id", "n"), percent)
     for turn in count():
