@@ -100,6 +100,9 @@ def concept_labels(cdm: Cdm, ids) -> DataFrame:
 def matching_events(cdm: Cdm, ids, names: Sequence[str]) -> DataFrame:
     """Rows of the searched domains whose concept is in the set, as
     ``person_id, concept_date, concept_id`` plus value columns; not yet de-duplicated."""
+    missing = [DOMAINS[n].table for n in names if not cdm.has_table(DOMAINS[n].table)]
+    if missing:
+        raise ValueError(f"the dataset has no table {', '.join(missing)}; pass domains= to search only the others")
     values = value_columns(names)
     branches = [_domain_events(cdm, n, ids, values) for n in names]
     events = branches[0]
@@ -178,7 +181,8 @@ def concept_set(cdm: Cdm, concepts, cohort: DataFrame | None = None,
                 prune_values: bool = False, store_windows: bool | None = None) -> DataFrame:
     """Concept-set events per person and window.
 
-    ``domains`` defaults to every event domain whose table the dataset holds.
+    ``domains`` defaults to every event domain; a domain whose table the dataset lacks is an
+    error, since its events would be missing from the counts.
     ``start_date`` / ``end_date`` name date columns of ``cohort``; an omitted bound is
     open (1900-01-01 / 2100-01-01). Both bounds are inclusive and only the event's start
     date is tested; a null bound matches nothing. Repeated cohort rows collapse to one
@@ -194,9 +198,6 @@ def concept_set(cdm: Cdm, concepts, cohort: DataFrame | None = None,
     is a plain table read.
     """
     validate_concept_set_args(cohort, start_date, end_date, domains, output, min_n)
-    if domains is None:
-        # Every event domain the dataset holds; a dataset need not have all seven tables.
-        domains = [n for n, d in DOMAINS.items() if cdm.has_table(d.table)]
     names = _domains(domains)
     if cohort is None:
         if start_date is not None or end_date is not None:

@@ -14,6 +14,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.store import materialize
+
 HOWS = {"inner": "inner", "left": "left", "right": "right", "full": "full",
         "semi": "left_semi", "anti": "left_anti"}
 
@@ -71,11 +73,11 @@ def join_all(frames: Sequence[DataFrame], how: str = "left", by=None) -> DataFra
 
 
 def join_between(x: DataFrame, y: DataFrame, by: str | Sequence[str], value: str,
-                 lower: str, upper: str, how: str = "inner") -> DataFrame:
-    """Equality on ``by`` plus ``x.lower <= y.value <= x.upper`` (inclusive).
+                 lower: str | None, upper: str | None, how: str = "inner") -> DataFrame:
+    """Equality on ``by`` plus ``x.lower <= y.value <= x.upper`` (inclusive); a bound given as None is open.
 
     ``how="left"`` keeps every ``x`` row, with nulls for ``y`` when none matches. The
-    matched part is an inner join (either side may be split when a key is hot); the
+    matched part is an inner join (either side may be split when a key is hot), stored once; the
     unmatched ``x`` rows are added back with an anti join.
     """
     keys = [by] if isinstance(by, str) else list(by)
@@ -83,7 +85,10 @@ def join_between(x: DataFrame, y: DataFrame, by: str | Sequence[str], value: str
         raise ValueError("join_between supports how='inner' or 'left'")
     yr = y.withColumnsRenamed({k: f"__r_{k}" for k in keys})
     cond = [F.col(k) == F.col(f"__r_{k}") for k in keys]
-    cond.append(F.col(value).between(F.col(lower), F.col(upper)))
+    if lower is not None:
+        cond.append(F.col(value) >= F.col(lower))
+    if upper is not None:
+        cond.append(F.col(value) <= F.col(upper))
     on = cond[0]
     for c in cond[1:]:
         on = on & c
@@ -91,6 +96,7 @@ def join_between(x: DataFrame, y: DataFrame, by: str | Sequence[str], value: str
     matched = x.join(yr, on, "inner").select(*x.columns, *y_cols)
     if how == "inner":
         return matched
+    matched = materialize(matched)
     xk = x.withColumn("__row", F.struct(*x.columns))
     hit = matched.select(F.struct(*x.columns).alias("__row")).distinct()
     missing = xk.join(hit, "__row", "left_anti").drop("__row")

@@ -177,7 +177,8 @@ def resolve_questions(cdm: Cdm, questions, question_output="concept_code") -> li
 
 
 def answer_rows(cdm: Cdm, question_ids: Sequence[int], clean_answers: bool = True,
-                persons: DataFrame | None = None, recode: bool | None = None) -> DataFrame:
+                persons: DataFrame | None = None, recode: bool | None = None,
+                numbers: bool = True) -> DataFrame:
     """One row per answer row (repeated deliveries once) with the answer text.
 
     A repeated ``observation_id`` is an identical copy, so a distinct over the selected
@@ -186,7 +187,7 @@ def answer_rows(cdm: Cdm, question_ids: Sequence[int], clean_answers: bool = Tru
     Columns: ``observation_id, person_id, question_id, observation_date, code, answer``.
     Cleaning strips prefixes (``PMI_Skip`` -> ``Skip``); relabelling (on by default when
     cleaning) swaps opaque neighborhood and mood codes for their vocabulary label; a
-    still-null answer falls back to the numeric value as text.
+    still-null answer falls back to the numeric value as text, unless ``numbers`` is off.
     """
     recode = clean_answers if recode is None else recode
     obs = cdm.table("observation").where(F.col("observation_source_concept_id").isin(list(question_ids)))
@@ -206,7 +207,8 @@ def answer_rows(cdm: Cdm, question_ids: Sequence[int], clean_answers: bool = Tru
         opaque = low.contains("sdoh") | low.contains("cope")
         obs = obs.join(labels, F.when(opaque, low) == F.col("code_key"), "left")
         answer = F.coalesce(F.col("label"), answer)
-    answer = F.coalesce(answer, number_as_text(F.col("value_as_number")))
+    if numbers:
+        answer = F.coalesce(answer, number_as_text(F.col("value_as_number")))
     return obs.select("observation_id", "person_id", "question_id", "observation_date", code,
                       answer.alias("answer"))
 

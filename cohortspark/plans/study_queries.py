@@ -10,8 +10,8 @@ from ..operators.concept_sets import concept_set
 from ..operators.joins import join_all
 from ..operators.surveys import survey
 from ..sources.store import materialize, replace_table, run_folder, workspace
-from ..streaming.incremental import (daily_group_counts_stream, event_stream,
-                                     measurement_spans_stream)
+from ..streaming.incremental import (daily_group_counts_stream, measurement_spans_stream,
+                                     table_stream)
 from .common import dataset
 from .survey_queries import (BIRTHPLACE, GENDER_IDENTITY, SURVEY_HEALTH_HISTORY_SQL, T2D_SELF,
                              wide_sql)
@@ -82,7 +82,7 @@ def observation_period_stream_query(spark: SparkSession, root: str) -> DataFrame
     run = run_folder(spark, "streams")
 
     def start() -> DataFrame:
-        stream = event_stream(spark, root, "measurement")
+        stream = table_stream(spark, root, "measurement")
         return measurement_spans_stream(cdm, stream, f"{run}/spans", f"{run}/checkpoint")
 
     start()
@@ -105,7 +105,7 @@ def concept_counts_stream_query(spark: SparkSession, root: str) -> DataFrame:
     run = run_folder(spark, "streams")
 
     def start() -> DataFrame:
-        stream = event_stream(spark, root, "condition_occurrence")
+        stream = table_stream(spark, root, "condition_occurrence")
         return daily_group_counts_stream(cdm, stream, CONDITION_GROUPS, f"{run}/counts",
                                          f"{run}/checkpoint")
 

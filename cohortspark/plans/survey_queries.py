@@ -41,15 +41,16 @@ SELECT lower(concept_code) AS k, min(concept_name) AS label FROM concept
 WHERE vocabulary_id = 'PPI' AND concept_class_id = 'Answer' GROUP BY 1"""
 
 
-def answers_sql(ids, clean=True, recode=True) -> str:
+def answers_sql(ids, clean=True, recode=True, numbers=True) -> str:
     """DuckDB text of one row per answer row with its answer text."""
     answer = _clean_sql("r.code") if clean else "r.code"
     if recode:
         answer = (f"COALESCE(CASE WHEN contains(lower(r.code), 'sdoh') OR contains(lower(r.code), 'cope') "
                   f"THEN l.label END, {answer})")
+    if numbers:
+        answer = f"COALESCE({answer}, {_number_sql('r.v')})"
     return f"""
-    SELECT r.observation_id, r.person_id, r.question_id, r.observation_date, r.code,
-           COALESCE({answer}, {_number_sql('r.v')}) AS answer
+    SELECT r.observation_id, r.person_id, r.question_id, r.observation_date, r.code, {answer} AS answer
     FROM (SELECT DISTINCT observation_id, person_id, observation_source_concept_id AS question_id,
                  observation_date, value_source_value AS code, value_as_number AS v
           FROM observation WHERE observation_source_concept_id IN ({sql_in(ids)})) r
@@ -126,13 +127,13 @@ FROM ({answers_sql(REGULAR_QUESTIONS, clean=True, recode=False)})
 def survey_recode_answers_query(spark: SparkSession, root: str) -> DataFrame:
     """Neighborhood and mood answers with opaque codes replaced by their vocabulary label."""
     rows = answer_rows(dataset(spark, root), [NEIGHBORHOOD_SAFE, COPE_MOOD],
-                       clean_answers=False, recode=True)
+                       clean_answers=False, recode=True, numbers=False)
     return rows.select("observation_id", "person_id", "question_id", "observation_date", "answer")
 
 
 SURVEY_RECODE_ANSWERS_SQL = f"""
 SELECT observation_id, person_id, question_id, observation_date, answer
-FROM ({answers_sql([NEIGHBORHOOD_SAFE, COPE_MOOD], clean=False, recode=True)})
+FROM ({answers_sql([NEIGHBORHOOD_SAFE, COPE_MOOD], clean=False, recode=True, numbers=False)})
 """
 
 

@@ -25,18 +25,25 @@ SPAN_SCHEMA = "person_id bigint, first_date date, last_date date, n bigint"
 DAILY_SCHEMA = "group_id bigint, condition_start_date date, n bigint"
 
 
-def event_stream(spark: SparkSession, root: str, table: str,
+def event_stream(spark: SparkSession, folder: str, table: str, file_pattern: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of the rows of ``<root>/<table>.parquet``, be it a folder of part files
-    or a single file."""
+    """A file stream of ``table`` rows arriving in ``folder`` (files matching ``file_pattern``)."""
     reader = spark.readStream.schema(SCHEMAS[table])
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
+
+
+def table_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """A file stream of the rows of ``<root>/<table>.parquet``, be it a folder of part files
+    or a single file."""
     path = f"{root.rstrip('/')}/{table}.parquet"
     if is_folder(spark, path):
-        return reader.parquet(path)
+        return event_stream(spark, path, table)
     # A stream reads folders; the pattern keeps it to the one file.
-    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(root)
+    return event_stream(spark, root, table, f"{table}.parquet")
 
 
 def _run(agg: DataFrame, keys: Sequence[str], out_path: str, checkpoint: str,
