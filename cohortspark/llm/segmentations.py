@@ -292,5 +292,5 @@ def sample_segmentations(documents: DataFrame, key: str = "doc_id", text: str =
         keys = batch.column("key").to_numpy().view(np.uint64)
         return {"kept": batch.column("kept"), column: encode(batch.column("text"), keys, vocabulary, k)}
 
-    done = map_texts(rows, f"kept {rows.schema['kept'].dataType.simpleString()}, `{column}` {SAMPLES}", convert, most=2 << 20)
+    done = map_texts(rows, f"kept {rows.schema['kept'].dataType.simpleString()}, `{column}` {SAMPLES}", convert, most=512 << 10)
     return done.select("kept.*", column)
