@@ -144,6 +144,12 @@ def test_text_scores_match_word_counts(spark):
     assert attention_lm.score_texts(docs.limit(0), learn).count() == 0
 
 
+def test_text_scores_do_not_depend_on_how_counts_are_found(spark):
+    docs = documents(spark, odd_texts())
+    sent, joined = ({r.doc_id: r.score for r in attention_lm.score_texts(docs, F.col("doc_id") != 1, most=most).collect()} for most in (500_000, 5))
+    assert joined == pytest.approx(sent)
+
+
 def test_top_k_matches_brute_force(spark):
     draw = np.random.default_rng(0)
     vectors = draw.normal(0, 0.2, (300, 6)).tolist() + [[0.5] * 6] * 30
