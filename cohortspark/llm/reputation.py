@@ -2,8 +2,9 @@
 
 A host with few labelled pages says little about itself, so its share of bad pages is shrunk towards
 that of its registered domain, which is shrunk towards its suffix, and that towards all pages. How
-strongly is estimated from the spread between the groups of each level. A host is blocked only if
-even the lower bound of its bad share is above the limit.
+strongly is estimated from the spread between the groups of each level. A host without labelled pages
+has the share that its domain, suffix or all pages suggest. A host is blocked only if even the lower
+bound of its bad share is above the limit.
 """
 
 from __future__ import annotations
@@ -82,9 +83,11 @@ def _strength(groups: DataFrame) -> float:
     return 1 / min(max(rho, 1e-3), 0.5) - 1
 
 
-def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
+def host_reputation(outcomes: DataFrame, z: float = 1.645, others: DataFrame | None = None) -> DataFrame:
     """Posterior share of bad pages per host, from rows (host, bad: 0 or 1). Rows with a null are left
-    out. Returns host, n, bad, mean and the one-sided lower and upper bounds `z` deviations away."""
+    out. Hosts that only `others` has (a column host) get n = 0 and the nearest prior: their domain's, else their
+    suffix's, else that of all pages. Returns host, n, bad, mean and the one-sided lower and upper bounds
+    `z` deviations away."""
     hosts = (outcomes.where(F.col("host").isNotNull() & F.col("bad").isNotNull()).groupBy("host")
              .agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
              .withColumns({"domain": domain_of(F.col("host")), "suffix": suffix_of(F.col("host"))}))
@@ -96,14 +99,30 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     def shrunk(level: DataFrame, strength: float) -> Column:
         return (F.col("bad") + strength * F.col("prior")) / (F.col("n") + strength)
 
+    def doubt(strength: float, n: Column = F.lit(0)) -> Column:
+        return 1 / (n + strength + 1)
+
     suffixes = suffixes.withColumn("prior", prior)
-    suffixes = suffixes.select("suffix", shrunk(suffixes, _strength(suffixes)).alias("prior"))
-    domains = domains.join(suffixes, "suffix")
-    domains = domains.select("domain", shrunk(domains, _strength(domains)).alias("prior"))
-    hosts = hosts.join(domains, "domain")
+    by_suffix = _strength(suffixes)
+    suffixes = suffixes.select("suffix", shrunk(suffixes, by_suffix).alias("prior"), doubt(by_suffix, F.col("n")).alias("doubt"))
+    domains = domains.join(suffixes.drop("doubt"), "suffix")
+    by_domain = _strength(domains)
+    domains = domains.select("domain", shrunk(domains, by_domain).alias("prior"), doubt(by_domain, F.col("n")).alias("doubt"))
+    labelled = hosts.select("host")
+    hosts = hosts.join(domains.drop("doubt"), "domain")
     strength = _strength(hosts)
+    hosts = hosts.select("host", "n", "bad", "prior", doubt(strength, F.col("n")).alias("doubt"))
+    if others is not None:
+        # Nothing of their own narrows down how far these hosts, or their whole domain, are from the prior.
+        wider = suffixes.select("suffix", F.col("prior").alias("wider"), F.col("doubt").alias("wider_doubt"))
+        new = (others.select("host").where("host <> ''").distinct().join(labelled, "host", "left_anti")
+               .withColumns({"domain": domain_of(F.col("host")), "suffix": suffix_of(F.col("host"))})
+               .join(domains, "domain", "left").join(wider, "suffix", "left"))
+        above = F.coalesce("doubt", doubt(by_domain) + F.coalesce("wider_doubt", doubt(by_suffix)))
+        hosts = hosts.unionByName(new.select("host", F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("bad"),
+                                             F.coalesce("prior", "wider", prior).alias("prior"), (doubt(strength) + above).alias("doubt")))
     mean = shrunk(hosts, strength)
-    deviation = F.sqrt(mean * (1 - mean) / (F.col("n") + strength + 1))
+    deviation = F.sqrt(mean * (1 - mean) * F.col("doubt"))
     return hosts.select("host", "n", "bad", mean.alias("mean"), F.greatest(F.lit(0.0), mean - z * deviation).alias("lower"),
                         F.least(F.lit(1.0), mean + z * deviation).alias("upper"))
 
@@ -112,10 +131,10 @@ def judge(pages: DataFrame, outcomes: DataFrame, rules: Sequence[Rule] = (), url
           worst: float = 0.5) -> DataFrame:
     """Add host, path, rule and verdict to every page. A rule's verdict stands; without one, a page is
     blocked if the lower bound of its host's bad share is above `worst`, and allowed otherwise, also
-    when its host has no labelled page or the url is null or malformed."""
+    when the url is null or malformed."""
     judged = pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
     judged = judged.withColumn("__rule", rule_for(F.col("host"), F.col("path"), rules))
-    bad = host_reputation(outcomes).where(F.col("lower") > worst).select("host", F.lit(True).alias("__bad"))
+    bad = host_reputation(outcomes, others=judged).where(F.col("lower") > worst).select("host", F.lit(True).alias("__bad"))
     return judged.join(bad, "host", "left").select(
         *[c for c in pages.columns if c not in ("host", "path", "rule", "verdict")], "host", "path",
         F.col("__rule.name").alias("rule"),

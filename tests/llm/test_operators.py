@@ -93,6 +93,14 @@ def test_urls_follow_the_longest_rule_and_then_their_host(spark):
     assert reputation.judge(pages, outcomes.limit(0)).where("verdict = 'block'").count() == 0
 
 
+def test_hosts_without_outcomes_follow_their_domain(spark):
+    hosts = [(f"{i}.{name}", bad) for name, bad in (("bad.com", 1), ("good.com", 0), ("fine.org", 0), ("low.biz", 1), ("poor.biz", 1)) for i in range(8)]
+    outcomes = spark.createDataFrame(hosts * 10, "host string, bad int")
+    new = {"new.bad.com": "block", "bad.com:80": "block", "new.good.com": "allow", "new.biz": "block", "new.org": "allow", "new.info": "allow", "": "allow"}
+    pages = spark.createDataFrame([(f"http://{h}/x",) for h in new], "url string")
+    assert {r.host: r.verdict for r in reputation.judge(pages, outcomes).collect()} == new
+
+
 def test_languages_of_held_out_texts(spark):
     kinds = {"one": "abcdeé", "two": "uvwxyz"}
     rows = [(i, " ".join(make_words(i, 30, kinds[lang])), lang) for i in range(120) for lang in kinds]
