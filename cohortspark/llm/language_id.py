@@ -16,9 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .batches import map_texts
+from .batches import map_texts, stored
 
 ORDER = 4
+#: A language with fewer measured texts gets its limit from those of all languages.
+MEASURED = 20
+FOLDS = 5
 UNKNOWN = "und"
 _COUNTS = "lang string, gram long, n long"
 _SCORES = "lang string, score double, bits double, letters long, rejected boolean"
@@ -187,9 +190,58 @@ def _score(texts: pa.Array, models: LanguageModels, strictness: float) -> dict:
     return {"lang": lang, "score": score, "bits": each, "letters": letters, "rejected": rejected}
 
 
+def _count(batch: pa.RecordBatch) -> dict:
+    grams, bounds = _grams(batch.column("text"))
+    names, which = np.unique(np.array(batch.column("lang").to_pylist(), object), return_inverse=True)
+    owner = np.repeat(which, np.diff(bounds))
+    out = {"lang": [], "gram": [], "n": []}
+    for i, name in enumerate(names):
+        own, n = np.unique(grams[owner == i], return_counts=True)
+        out["lang"] += [name] * len(own)
+        out["gram"].append(own.view(np.int64)), out["n"].append(n)
+    return {k: v if k == "lang" else np.concatenate(v) for k, v in out.items()}
+
+
+def _learn(rows: DataFrame) -> LanguageModels | None:
+    counts = map_texts(rows.select("lang", "text"), _COUNTS, _count).groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
+    return _estimate(counts) if counts.num_rows else None
+
+
+def _measure(rows: DataFrame, models: LanguageModels | None) -> dict[str, tuple[int, float, float]]:
+    """For each language, how many of its texts are told as such, and the mean and variance of their bits."""
+    told = predict(rows.select("lang", "text"), models, keep=[F.col("lang").alias("truth")]).where("truth = lang and letters >= 20")
+    found = told.groupBy("lang").agg(F.count("*").alias("n"), F.avg("bits").alias("mean"), F.var_pop("bits").alias("variance"))
+    return {r["lang"]: (r["n"], r["mean"], r["variance"]) for r in found.collect()}
+
+
+def _pool(parts: list[tuple[int, float, float]]) -> tuple[int, float, float]:
+    n = sum(p[0] for p in parts)
+    mean = sum(p[0] * p[1] for p in parts) / n
+    return n, mean, sum(p[0] * (p[2] + (p[1] - mean) ** 2) for p in parts) / n
+
+
+def _limits(languages: list[str], parts: list[dict[str, tuple[int, float, float]]]) -> dict[str, tuple[float, float]]:
+    """Mean bits and spread of each language's texts. Where too few are measured, the spread is the usual one
+    within a language, and the mean at least that of all languages."""
+    own = {x: _pool([p[x] for p in parts if x in p]) for x in languages if any(x in p for p in parts)}
+    if not own:
+        return {}
+    n, usual, _ = _pool([*own.values()])
+    within = (sum(m * v for m, _, v in own.values()) / n) ** 0.5
+    out = {}
+    for x in languages:
+        m, mean, variance = own.get(x, (0, usual, 0.0))
+        if m >= MEASURED:
+            out[x] = (mean, max((variance * m / (m - 1)) ** 0.5, 0.02 * mean))
+        else:
+            out[x] = (max(mean, usual), max(within, 0.05 * max(mean, usual)))
+    return out
+
+
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", most: int = 2_000) -> LanguageModels | None:
     """Learn one model for each value of `lang`, from about `most` whole texts of each, chosen by a hash of
-    the text. A fifth of them only measures how well a language's own texts fit. Rows with a null or
+    the text. A fifth of them only measures how well a language's own texts fit; a language with no more than
+    `most` texts learns from all, and its fit is measured by cross-validation. Rows with a null or
     without letters teach nothing; returns None if nothing is left."""
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
     shares = {r["lang"]: min(1.0, most / r["n"]) for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
@@ -197,30 +249,15 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", most: int
         return None
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
     share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
-    # The smaller part of each draw measures; a language with few texts learns from all of them.
-    sample = rows.withColumns({"draw": draw / share}).where("draw < 1")
-
-    def count(batch: pa.RecordBatch) -> dict:
-        grams, bounds = _grams(batch.column("text"))
-        names, which = np.unique(np.array(batch.column("lang").to_pylist(), object), return_inverse=True)
-        owner = np.repeat(which, np.diff(bounds))
-        out = {"lang": [], "gram": [], "n": []}
-        for i, name in enumerate(names):
-            own, n = np.unique(grams[owner == i], return_counts=True)
-            out["lang"] += [name] * len(own)
-            out["gram"].append(own.view(np.int64)), out["n"].append(n)
-        return {k: v if k == "lang" else np.concatenate(v) for k, v in out.items()}
-
-    learned = sample.where("draw >= 0.2") if min(shares.values()) < 1 or len(shares) > 1 else sample
-    counts = map_texts(learned.select("lang", "text"), _COUNTS, count).groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
-    if not counts.num_rows:
+    sample = rows.withColumns({"draw": draw / share, "whole": share == 1}).where("draw < 1")
+    models = _learn(sample.where("whole or draw >= 0.2"))
+    if models is None:
         return None
-    models = _estimate(counts)
-    checked = predict(sample.where("draw < 0.2").select("lang", "text"), models, keep=[F.col("lang").alias("truth")])
-    for r in (checked.where("truth = lang and letters >= 20").groupBy("lang")
-              .agg(F.avg("bits").alias("mean"), F.stddev("bits").alias("spread"), F.count("*").alias("n")).collect()):
-        if r["n"] >= 20:
-            models.fit[r["lang"]] = (r["mean"], max(r["spread"], 0.02 * r["mean"]))
+    parts = [_measure(sample.where("not whole and draw < 0.2"), models)] if min(shares.values()) < 1 else []
+    if max(shares.values()) == 1:
+        few = stored(sample.where("whole").select("lang", "text", F.floor(F.col("draw") * FOLDS).alias("fold")), "languages")
+        parts += [_measure(few.where(F.col("fold") == k), _learn(few.where(F.col("fold") != k))) for k in range(FOLDS)]
+    models.fit = _limits(models.languages, parts)
     return models
 
 

@@ -114,6 +114,18 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.predict(tests, None, keep=["doc_id"]).where("lang = 'und'").count() == 6
 
 
+def test_a_language_with_few_texts_takes_no_foreign_script(spark):
+    kinds = {"one": ("abcdeé", 100), "rare": ("uvwxyz", 12), "single": ("klmnop", 1)}
+    rows = [(" ".join(make_words(i, 60, letters)), lang) for lang, (letters, n) in kinds.items() for i in range(n)]
+    models = language_id.train(spark.createDataFrame(rows, "text string, lang string"))
+    assert models.languages == ["one", "rare", "single"] and set(models.fit) == set(kinds)
+    texts = [" ".join(make_words(900, 60, letters)) for letters in ("абвгдежзик", "uvwxyz", "klmnop", "abcdeé")]
+    found = {r.doc_id: r for r in language_id.predict(documents(spark, texts), models, keep=["doc_id"], unpacked=False)
+             .select("kept.doc_id", "lang", "rejected", "bits").collect()}
+    assert found[0].rejected, found
+    assert [(found[i].lang, found[i].rejected) for i in (1, 2, 3)] == [("rare", False), ("single", False), ("one", False)], found
+
+
 def test_quality_tells_prose_from_marks(spark):
     good = [" ".join(make_words(i, 40)).capitalize() + "." for i in range(80)]
     bad = [" ".join(w + "***" for w in make_words(i + 500, 40)) for i in range(20)]
