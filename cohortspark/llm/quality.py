@@ -55,12 +55,13 @@ def measures(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
     bare = (lettered[words.ends] == lettered[words.starts]).astype(np.uint8)
     # Words that end in two marks or more, as in "word***".
     marked = (size > 2) & (lettered[words.ends] == lettered[np.maximum(words.ends - 2, words.starts)]) & (bare == 0)
-    different = np.array([len(np.unique(words.text(i)[:2000])) for i in range(len(n))])
+    # Long texts repeat words anyway, so different words are counted anew in every 2,000.
+    different = np.array([sum(len(np.unique(own[a : a + 2000])) for a in range(0, len(own), 2000)) for own in map(words.text, range(len(n)))])
     with np.errstate(divide="ignore", invalid="ignore"):
         out = {"marks": 1 - letters / (lengths - spaces), "words with marks": _sum(marked.astype(np.uint8), words.bounds) / n,
                "capitals": _sum(_UPPER[words.data], bounds) / letters,
                "repeats": _sum(same, words.bounds) / n, "bare marks": _sum(bare, words.bounds) / n,
-               "few different words": 1 - different / np.minimum(n, 2000),
+               "few different words": 1 - different / n,
                "odd word length": np.abs(_sum(size, words.bounds) / n - 6),
                "long sentences": n / (1 + _sum(_STOP[words.data], bounds))}
     return {k: np.where((n >= 5) & np.isfinite(v), v, np.nan) for k, v in out.items()}

@@ -6,11 +6,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cohortspark.llm import (archives, attention_lm, cover_trees, decontaminate, language_id, near_duplicates, quality,
                              reputation, segmentations, sharding)
+from cohortspark.llm.words import NON_SPACE, split_words
 
 EXTRA = "doc_id long, text string, id string, kept string, n string, place string, score string, lang string"
 
@@ -135,6 +137,13 @@ def test_quality_tells_prose_from_marks(spark):
     assert quality.train(docs.limit(0)) is None
 
 
+def test_variety_is_measured_over_whole_texts():
+    fresh = [f"w{i}" for i in range(2000)]
+    texts = pa.array([" ".join(fresh), " ".join([*fresh, *["on and on"] * 20_000]), " ".join(fresh * 3)])
+    found = quality.measures(texts, split_words(texts, NON_SPACE))["few different words"]
+    assert found[0] == found[2] == 0 and found[1] > quality.LABELLERS["few different words"][1]
+
+
 def test_segmentations_differ_and_decode_exactly(spark):
     texts = odd_texts()
     docs = documents(spark, texts)
