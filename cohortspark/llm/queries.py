@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import attention_lm, cover_trees, decontaminate, language_id, near_duplicates, quality, reputation, segmentations, sharding
+from . import attention_lm, cover_trees, decontaminate, language_id, near_duplicates, quality, reputation, segmentations, sharding, whitening
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -82,3 +82,14 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, root: str) -> DataFrame:
     """Two different segmentations of every document into subwords."""
     return segmentations.sample_segmentations(_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector on the four strongest components of all distinct ones, each scaled to variance 1."""
+    vectors = _table(spark, root, "embeddings")
+    model = whitening.fit(vectors)
+    learned = [[], 0, None] if model is None else [model.explained.tolist(), model.count, model.error]
+    explained = F.lit(learned[0]).cast("array<double>")
+    return whitening.whiten(vectors, model, keep=["vec_id"]).select("kept.*", "deviation", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(learned[1]).cast("long").alias("n"), F.expr("try_cast(deviation as long)").alias("deviation"),
+        F.col("value").alias("whitened"), explained[F.col("at")].alias("explained"), F.lit(learned[2]).cast("double").alias("identity_error"))
