@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import attention_lm, cover_trees, decontaminate, language_id, near_duplicates, quality, reputation, segmentations, sharding, whitening
+from . import (alignment, attention_lm, cover_trees, decontaminate, language_id, near_duplicates, quality, reputation,
+               segmentations, sharding, whitening)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -93,3 +94,8 @@ def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
     return whitening.whiten(vectors, model, keep=["vec_id"]).select("kept.*", "deviation", F.posexplode("whitened").alias("at", "value")).select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(learned[1]).cast("long").alias("n"), F.expr("try_cast(deviation as long)").alias("deviation"),
         F.col("value").alias("whitened"), explained[F.col("at")].alias("explained"), F.lit(learned[2]).cast("double").alias("identity_error"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary cut every document, and how usual their links are."""
+    return alignment.align_corpus(_table(spark, root, "documents"))
