@@ -33,7 +33,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import DOMAINS, Cdm, domain
@@ -204,7 +204,8 @@ def entry_events(cdm: Cdm, periods: DataFrame, entry: Mapping, ids=None) -> Data
     """
     if ids is None:
         ids = resolve_concept_sets(cdm, [entry["concepts"]])[0]
-    events = domain_events(cdm, entry.get("domain", "condition"), ids)
+    # One row per person and day: no person brings more rows to the join than there are days.
+    events = domain_events(cdm, entry.get("domain", "condition"), ids).select("person_id", "event_date").distinct()
     prior = int(entry.get("prior_days", 0))
     post = int(entry.get("post_days", 0))
     q = (events.join(periods, "person_id", "inner")
@@ -217,23 +218,31 @@ def entry_events(cdm: Cdm, periods: DataFrame, entry: Mapping, ids=None) -> Data
     elif limit == "last":
         q = q.groupBy(*keys).agg(F.max("event_date").alias("index_date"))
     else:
-        q = q.select(*keys, F.col("event_date").alias("index_date")).distinct()
+        q = q.select(*keys, F.col("event_date").alias("index_date"))
     return q.select("person_id", "index_date", "period_start", "period_end")
 
 
-def apply_inclusion(cdm: Cdm, entries: DataFrame, inclusion: Mapping,
-                    ids: Sequence | None = None) -> DataFrame:
-    """Entries passing the inclusion rules, with one count column per rule (its name).
+def rule_names(rules: Sequence[Mapping]) -> list[str]:
+    return [r.get("name") or f"rule_{i}" for i, r in enumerate(rules)]
+
+
+def rule_passes(rules: Sequence[Mapping]) -> list[Column]:
+    """For each rule, whether its count column (from :func:`rule_counts`) is as asked."""
+    passes = []
+    for name, rule in zip(rule_names(rules), rules):
+        n, op, c = int(rule.get("n", 1)), rule.get("op", "at_least"), F.col(name)
+        passes.append(c >= n if op == "at_least" else (c <= n if op == "at_most" else c == n))
+    return passes
+
+
+def rule_counts(cdm: Cdm, entries: DataFrame, rules: Sequence[Mapping],
+                ids: Sequence | None = None) -> DataFrame:
+    """All entries with one column per inclusion rule (its name): the number of distinct events of its
+    concept set starting in ``[index + from_days, index + to_days]`` and inside the period.
 
-    A rule counts distinct events of its concept set starting in
-    ``[index + from_days, index + to_days]`` and inside the period, and tests the count
-    at least, at most or exactly ``n`` (zero works). ``combine`` is ``"all"``, ``"any"``
-    or an integer k (at least k rules pass). All rules share one range join. ``ids``
-    holds the rules' expanded concept sets if already resolved.
+    All rules share one range join, which events enter as counts per person and day. ``ids`` holds the
+    rules' expanded concept sets if already resolved.
     """
-    rules = list(inclusion.get("rules", []))
-    if not rules:
-        return entries
     if ids is None:
         ids = resolve_concept_sets(cdm, [r["concepts"] for r in rules])
     tagged = None
@@ -245,23 +254,33 @@ def apply_inclusion(cdm: Cdm, entries: DataFrame, inclusion: Mapping,
         tagged = ev if tagged is None else tagged.unionByName(ev)
     key = ["person_id", "index_date"]
     e = entries.select(*key, "period_start", "period_end")
-    hits = (tagged.join(e, "person_id", "inner")
+    daily = (tagged.distinct().groupBy("person_id", "event_date", "__rule", "__from", "__to")
+             .agg(F.count(F.lit(1)).alias("__day")))
+    hits = (daily.join(e, "person_id", "inner")
             .where((F.col("event_date") >= F.date_add("index_date", F.col("__from")))
                    & (F.col("event_date") <= F.date_add("index_date", F.col("__to")))
                    & (F.col("event_date") >= F.col("period_start"))
                    & (F.col("event_date") <= F.col("period_end")))
-            .groupBy(*key, "__rule").agg(F.count_distinct("event_id").alias("__n")))
-    names = [r.get("name") or f"rule_{i}" for i, r in enumerate(rules)]
+            .groupBy(*key, "__rule").agg(F.sum("__day").alias("__n")))
+    names = rule_names(rules)
     wide = hits.groupBy(*key).agg(*[
         F.max(F.when(F.col("__rule") == i, F.col("__n"))).alias(names[i]) for i in range(len(rules))])
     out = entries.join(wide, key, "left")
-    passes = []
-    for name, rule in zip(names, rules):
-        out = out.withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint"))
-        n = int(rule.get("n", 1))
-        op = rule.get("op", "at_least")
-        c = F.col(name)
-        passes.append(c >= n if op == "at_least" else (c <= n if op == "at_most" else c == n))
+    return out.withColumns({name: F.coalesce(F.col(name), F.lit(0)).cast("bigint") for name in names})
+
+
+def apply_inclusion(cdm: Cdm, entries: DataFrame, inclusion: Mapping,
+                    ids: Sequence | None = None) -> DataFrame:
+    """Entries passing the inclusion rules, with the columns of :func:`rule_counts`.
+
+    A rule tests its count at least, at most or exactly ``n`` (zero works). ``combine`` is ``"all"``,
+    ``"any"`` or an integer k (at least k rules pass).
+    """
+    rules = list(inclusion.get("rules", []))
+    if not rules:
+        return entries
+    out = rule_counts(cdm, entries, rules, ids)
+    passes = rule_passes(rules)
     combine = inclusion.get("combine", "all")
     flags = [p.cast("int") for p in passes]
     total = flags[0]
@@ -292,7 +311,7 @@ def exit_dates(cdm: Cdm, entries: DataFrame, exit_spec: Mapping | None, ids=None
     if censor:
         if ids is None:
             ids = resolve_concept_sets(cdm, [censor["concepts"]])[0]
-        ev = domain_events(cdm, censor["domain"], ids)
+        ev = domain_events(cdm, censor["domain"], ids).select("person_id", "event_date").distinct()
         first = (ev.join(entries.select(*key), "person_id", "inner")
                  .where(F.col("event_date") >= F.col("index_date"))
                  .groupBy(*key).agg(F.min("event_date").alias("__censor")))
@@ -349,6 +368,55 @@ def generate_cohort(cdm: Cdm, definition: Mapping, periods: DataFrame | None = N
                        F.col("era_end").alias("cohort_end_date"))
 
 
+def attrition(cdm: Cdm, definition: Mapping, names: Sequence[str] | None = None,
+              periods: DataFrame | None = None) -> DataFrame:
+    """How many people remain after each step of a definition: ``step, name, n_persons, n_lost``.
+
+    The steps are everyone in ``person``, a qualifying event at any time, an entry event inside the observation
+    period, and each inclusion rule in turn; all rules must pass. Every person is counted once, at the last
+    step they reach, and the steps add those up. ``names`` replaces the steps' names.
+    """
+    validate_definition(definition)
+    inclusion = definition.get("inclusion", {})
+    if inclusion.get("combine", "all") != "all":
+        raise ValueError("attrition needs a definition whose inclusion rules must all pass")
+    rules = list(inclusion.get("rules", []))
+    names = list(names) if names is not None else ["all", "event", "observed", *rule_names(rules)]
+    if len(names) != 3 + len(rules):
+        raise ValueError(f"{len(names)} names given for {3 + len(rules)} steps")
+    entry = definition["entry"]
+    sets = resolve_concept_sets(cdm, [entry["concepts"], *[r["concepts"] for r in rules]])
+    d = DOMAINS[entry.get("domain", "condition")]
+    concepts = sets[0]
+    found = cdm.table(d.table)
+    if isinstance(concepts, DataFrame):
+        found = found.join(broadcast_bounded(concepts.withColumnRenamed("concept_id", d.concept_col)), d.concept_col, "left_semi")
+    else:
+        found = found.where(F.col(d.concept_col).isin(concepts or [-1]))
+    entries = materialize(entry_events(cdm, cohort_periods(cdm) if periods is None else periods, entry, concepts))
+    step = F.lit(2)
+    if rules:
+        entries = rule_counts(cdm, entries, rules, sets[1:])
+        passed = F.lit(True)
+        for ok in rule_passes(rules):
+            passed = passed & ok
+            step = step + passed.cast("int")
+    reached = (cdm.table("person").select("person_id", F.lit(0).alias("step"), F.lit(True).alias("known"))
+               .unionByName(found.select("person_id", F.lit(1).alias("step"), F.lit(False).alias("known")))
+               .unionByName(entries.select("person_id", step.alias("step"), F.lit(False).alias("known")))
+               .groupBy("person_id").agg(F.max("step").alias("step"), F.max("known").alias("known"))
+               .where("known").groupBy("step").agg(F.count(F.lit(1)).alias("n")))
+    # A person counts at every step up to the last one they reach, and as lost at the one after it.
+    steps = reached.select(F.explode(F.sequence(F.lit(0), F.col("step") + 1)).alias("at"), "step", "n")
+    kept = F.col("at") <= F.col("step")
+    steps = steps.select(F.col("at").alias("step"), F.when(kept, F.col("n")).otherwise(0).alias("kept"),
+                         F.when(kept, 0).otherwise(F.col("n")).alias("lost"))
+    listed = cdm.spark.createDataFrame([(i, name, 0, 0) for i, name in enumerate(names)], "step int, name string, kept bigint, lost bigint")
+    every = listed.unionByName(steps.withColumn("name", F.lit(None).cast("string")))
+    return (every.groupBy("step").agg(F.max("name").alias("name"), F.sum("kept").alias("n_persons"), F.sum("lost").alias("n_lost"))
+            .where(F.col("name").isNotNull()))
+
+
 def cohort_from_sql(cdm: Cdm, definition_id: int, steps: Sequence[tuple[str, str]],
                     args: Mapping | None = None,
                     tables: Sequence[str] = ("condition_occurrence", "drug_exposure",

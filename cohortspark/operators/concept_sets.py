@@ -1,14 +1,14 @@
 """Concept sets: did each person have these coded events in their window, and how many?
 
 The plan is one union of per-domain branches (only the requested domains are read,
-with the concept filter pushed into each scan), matched to windows with an equality
-join on ``person_id`` plus an inclusive date-range test, then made distinct per window
-on the event's person, date, concept and value columns, and labelled from ``concept``.
-
-Scale notes: the event side is the large and possibly skewed one (a few people hold
-thousands of rows), so it is always the streamed side of an *inner* join, which
-adaptive execution can split when one person's partition is hot. De-duplicating after
-the join rather than before saves a shuffle of the event stream. Empty windows are
+with the concept filter pushed into each scan), made distinct on the event's person,
+date, concept and value columns, matched to windows with an equality join on
+``person_id`` plus an inclusive date-range test, and labelled from ``concept``.
+
+Scale notes: a few people hold very many events. The distinct spreads a person's events by
+all their columns. Counts then reduce them to one row per day before they meet the windows, so
+no person brings more rows to the join than there are days. When every event is wanted, nothing
+after the join relies on its partitioning, so adaptive execution can split a hot person there. Empty windows are
 added back afterwards from the (small, one row per window) aggregate or an anti join,
 never by an outer join that would pin the skewed side. The distinct windows are stored
 once, because several branches read them. The concept label lookup is filtered to the
@@ -111,6 +111,22 @@ def matching_events(cdm: Cdm, ids, names: Sequence[str]) -> DataFrame:
     return events
 
 
+def events_per_day(events: DataFrame) -> DataFrame:
+    """``person_id, concept_date, n``: how many different events each person has on each day."""
+    return events.distinct().groupBy("person_id", "concept_date").agg(F.count(F.lit(1)).alias("n"))
+
+
+def match_windows(events: DataFrame, windows: DataFrame) -> DataFrame:
+    """Rows of ``events`` joined to the person's windows that hold their ``concept_date``; ``windows`` has
+    ``person_id`` and the bounds ``__ws`` and ``__we``, both inclusive."""
+    return events.withColumnRenamed("person_id", "__pid").join(
+        windows,
+        (F.col("__pid") == F.col("person_id"))
+        & (F.col("concept_date") >= F.col("__ws")) & (F.col("concept_date") <= F.col("__we")),
+        "inner",
+    ).drop("__pid")
+
+
 def concept_events(cdm: Cdm, concepts, domains: Sequence[str] | None = None,
                    persons: DataFrame | None = None) -> DataFrame:
     """All distinct events whose concept column equals one of ``concepts`` exactly.
@@ -224,24 +240,16 @@ def concept_set(cdm: Cdm, concepts, cohort: DataFrame | None = None,
     keyed = windows.select("person_id", *dict.fromkeys(window_cols),
                            ws.alias("__ws"), we.alias("__we"))
 
-    # Events are matched to windows first and made distinct per window and event
-    # afterwards: the same rows as de-duplicating events globally, with one shuffle of
-    # the event stream fewer (the range join already restricts events to the cohort).
     ids = _ids(concepts)
     values = value_columns(names)
-    ev = matching_events(cdm, ids, names).withColumnRenamed("person_id", "__pid")
-    matched = ev.join(
-        keyed,
-        (F.col("__pid") == F.col("person_id"))
-        & (F.col("concept_date") >= F.col("__ws")) & (F.col("concept_date") <= F.col("__we")),
-        "inner",
-    ).drop("__pid").distinct()
+    events = matching_events(cdm, ids, names)
     key = ["person_id", *dict.fromkeys(window_cols)]
 
     if output == "all":
         out_cols = [*EVENT_COLUMNS, *values, *[c for c in window_cols if c not in EVENT_COLUMNS]]
         # The matched rows are both the result and the evidence of non-empty windows;
         # storing them once keeps the fact tables from being scanned twice.
+        matched = match_windows(events.distinct(), keyed)
         matched = materialize(matched.join(concept_labels(cdm, ids), "concept_id", "left"))
         hit = matched.select(*out_cols)
         empty_windows = keyed.join(matched.select("person_id", "__ws", "__we").distinct(),
@@ -253,7 +261,11 @@ def concept_set(cdm: Cdm, concepts, cohort: DataFrame | None = None,
         result = hit.unionByName(empty)
         return drop_constant_values(result, values) if prune_values else result
 
-    counts = matched.groupBy("person_id", "__ws", "__we").agg(F.count(F.lit(1)).alias("__n"))
+    if values:
+        warnings.warn(f"output={output!r} only counts events and drops their values {values}; "
+                      "use output='all' to keep them", stacklevel=2)
+    counts = (match_windows(events_per_day(events), keyed)
+              .groupBy("person_id", "__ws", "__we").agg(F.sum("n").alias("__n")))
     per_window = keyed.join(counts, ["person_id", "__ws", "__we"], "left")
     n = F.coalesce(F.col("__n"), F.lit(0)).cast("bigint")
     if output == "count":

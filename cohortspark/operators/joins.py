@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.store import materialize
+from ..sources.tables import Cdm
 
 HOWS = {"inner": "inner", "left": "left", "right": "right", "full": "full",
         "semi": "left_semi", "anti": "left_anti"}
@@ -46,10 +47,18 @@ def _keys(x: DataFrame, y: DataFrame, by) -> tuple[list[str], DataFrame]:
     return keys, y
 
 
-def join(x: DataFrame, y: DataFrame, how: str = "inner", by=None,
-         suffix: Sequence[str] = ("_x", "_y")) -> DataFrame:
+def join(x: DataFrame | str, y: DataFrame | str, how: str = "inner", by=None,
+         suffix: Sequence[str] = ("_x", "_y"), cdm: Cdm | None = None, hot_right: bool = False) -> DataFrame:
     """Join ``x`` to ``y`` on ``by`` (shared names when None, a list, or a mapping of
-    left name to right name). ``how`` is inner, left, right, full, semi or anti."""
+    left name to right name). ``how`` is inner, left, right, full, semi or anti.
+
+    A table of the dataset ``cdm`` can be given by its name. ``hot_right`` is for left joins where a few keys hold
+    very many rows of ``y``, which Spark can't split in an outer join: matches then come from an inner join, and the other
+    rows of ``x`` are added to them. It reads both sides twice."""
+    if isinstance(x, str) or isinstance(y, str):
+        if cdm is None:
+            raise ValueError("tables given by name need cdm=")
+        x, y = (cdm.existing_table(t) if isinstance(t, str) else t for t in (x, y))
     if how not in HOWS:
         raise ValueError(f"unknown join type {how!r}; expected one of {sorted(HOWS)}")
     keys, y = _keys(x, y, by)
@@ -61,6 +70,10 @@ def join(x: DataFrame, y: DataFrame, how: str = "inner", by=None,
                       f"suffixes {tuple(suffix)}", ColumnCollisionWarning, stacklevel=2)
         x = x.withColumnsRenamed({c: c + suffix[0] for c in shared})
         y = y.withColumnsRenamed({c: c + suffix[1] for c in shared})
+    if how == "left" and hot_right:
+        matched = x.join(y, keys, "inner")
+        missing = x.join(y.select(*keys).distinct(), keys, "left_anti").select(*x.columns)
+        return matched.unionByName(missing, allowMissingColumns=True)
     return x.join(y, keys, HOWS[how])
 
 

@@ -92,6 +92,41 @@ def approx_quantiles(df: DataFrame, key: str, value: str, accuracy: int = 10000)
             .select(key, F.concat(F.array("__min"), F.col("__mid"), F.array("__max")).alias("q"), "n"))
 
 
+# Size of a quantile sketch: its rank error stays well below one in a hundred.
+SKETCH_SIZE = 800
+
+
+def quantile_sketches(df: DataFrame, keys: Sequence[str], value: str, size: int = SKETCH_SIZE) -> DataFrame:
+    """A small summary of each group's values, from which any quantile can be read and to which later values can be added:
+    ``keys, n, min_value, max_value, sketch``. Null and NaN values are left out."""
+    x = F.col(value)
+    return (df.where(x.isNotNull() & ~F.isnan(x)).groupBy(*keys)
+            .agg(F.count(x).alias("n"), F.min(x).alias("min_value"), F.max(x).alias("max_value"),
+                 F.kll_sketch_agg_double(x, size).alias("sketch")))
+
+
+def merge_sketches(sketches: DataFrame, keys: Sequence[str], size: int = SKETCH_SIZE) -> DataFrame:
+    """One summary per group from those of several deliveries (stacked results of :func:`quantile_sketches`)."""
+    return sketches.groupBy(*keys).agg(
+        F.sum("n").alias("n"), F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"),
+        F.kll_merge_agg_double("sketch", size).alias("sketch"))
+
+
+def sketched_quantiles(sketches: DataFrame, keys: Sequence[str], shares: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
+    """``keys, n, q``: the exact minimum, the values at ``shares``, and the exact maximum of each group."""
+    middle = F.kll_sketch_get_quantile_double("sketch", F.lit(list(shares)).cast("array<double>"))
+    return sketches.select(*keys, "n", F.concat(F.array("min_value"), middle, F.array("max_value")).alias("q"))
+
+
+def labelled_values(cdm: Cdm) -> DataFrame:
+    """``measurement_concept_id, unit_concept_id, source, value_as_number`` of all measurement rows with a unit; ``source`` is as in
+    :func:`measurement_profile`."""
+    program = cdm.table("measurement_ext").where(F.col("src_id") == "PPI/PM").select("measurement_id", F.lit(True).alias("ppi"))
+    rows = cdm.table("measurement").where(F.col("unit_concept_id").isNotNull() & F.col("value_as_number").isNotNull())
+    return rows.join(program, "measurement_id", "left").select(
+        "measurement_concept_id", "unit_concept_id", F.when(F.col("ppi"), "PPI").otherwise("EHR").alias("source"), "value_as_number")
+
+
 def exact_quantiles(df: DataFrame, key: str, value: str,
                     probabilities: Sequence[tuple[str, float]]) -> DataFrame:
     """Discrete percentiles: for each ``(name, p)`` the smallest value ``v`` of the group

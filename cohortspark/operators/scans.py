@@ -14,7 +14,7 @@ partition number is monotone in the order within each key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,6 +77,24 @@ def running_sum(df: DataFrame, key: Sequence[str], chunk: str, order: Sequence[C
             .drop("__inner", "__carry"))
 
 
+def next_non_null(df: DataFrame, key: Sequence[str], chunk: str, order: Sequence[str],
+                  values: Mapping[str, str]) -> DataFrame:
+    """Add a column per entry of ``values`` (source column -> output name): the row's value if set,
+    else the nearest non-null one after it."""
+    order_cols = [F.col(c) for c in order]
+    within = Window.partitionBy(*key, chunk).orderBy(*order_cols).rowsBetween(0, Window.unboundedFollowing)
+    after = Window.partitionBy(*key).orderBy(chunk).rowsBetween(1, Window.unboundedFollowing)
+    firsts, carries = [], {}
+    for i, value in enumerate(values):
+        rank = F.when(F.col(value).isNotNull(), F.struct(*order_cols))
+        firsts.append(F.min_by(value, rank).alias(f"__first{i}"))
+        carries[f"__carry{i}"] = F.first(f"__first{i}", ignorenulls=True).over(after)
+    summary = df.groupBy(*key, chunk).agg(*firsts).select(*key, chunk, *[c.alias(name) for name, c in carries.items()])
+    inner = {f"__inner{i}": F.first(value, ignorenulls=True).over(within) for i, value in enumerate(values)}
+    filled = [F.coalesce(f"__inner{i}", f"__carry{i}").alias(out) for i, out in enumerate(values.values())]
+    return df.withColumns(inner).join(summary, [*key, chunk], "left").select(*df.columns, *filled)
+
+
 def last_non_null(df: DataFrame, key: Sequence[str], chunk: str, order: Sequence[str],
                   value: str, out: str) -> DataFrame:
     """Add ``out``: the row's ``value`` if set, else the last non-null one before it."""

@@ -23,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.answers import (DONT_KNOW, NON_ANSWERS, PREFER_NOT_TO_ANSWER, SKIP,
@@ -225,6 +225,19 @@ def combine_same_day(rows: DataFrame) -> DataFrame:
                     F.when(F.size("__a") > 0, F.array_join("__a", ",")).alias("answer"), "n"))
 
 
+def answer_changes(daily: DataFrame) -> DataFrame:
+    """How answers change from one answer date to the person's next: ``question_id, from_answer, to_answer, n_pairs, n_persons``.
+
+    ``daily`` is a result of :func:`combine_same_day`. Unchanged answers count too, and a null answer is a value of its own.
+    """
+    dates = Window.partitionBy("person_id", "question_id").orderBy("observation_date")
+    pairs = daily.select("person_id", "question_id", F.col("answer").alias("from_answer"),
+                         F.lead(F.struct(F.col("answer").alias("to_answer"))).over(dates).alias("next")).where(F.col("next").isNotNull())
+    change = ["question_id", "from_answer", "to_answer"]
+    per_person = pairs.select("person_id", "question_id", "from_answer", "next.to_answer").groupBy("person_id", *change).agg(F.count(F.lit(1)).alias("n"))
+    return per_person.groupBy(*change).agg(F.sum("n").alias("n_pairs"), F.count(F.lit(1)).alias("n_persons"))
+
+
 def regular_answers(cdm: Cdm, questions: Sequence[Question], clean_answers: bool = True,
                     repeat: str = "max", persons: DataFrame | None = None) -> DataFrame:
     """``person_id`` plus an answer and a ``<name>_date`` column per regular question.

@@ -10,6 +10,7 @@ from . import survey_queries as sq
 from . import cohort_queries as kq
 from . import io_queries as io
 from . import join_queries as jq
+from . import population_queries as pop
 from . import profile_queries as pf
 from . import study_queries as st
 from . import verb_queries as vq
@@ -103,4 +104,20 @@ QUERIES = {
     "study_feature_table": (st.study_feature_table_query, st.STUDY_FEATURE_TABLE_SQL),
     "observation_period_stream": (st.observation_period_stream_query, st.OBSERVATION_PERIOD_STREAM_SQL),
     "concept_counts_stream": (st.concept_counts_stream_query, st.CONCEPT_COUNTS_STREAM_SQL),
+    "join_one_sided": (jq.join_one_sided_query, jq.JOIN_ONE_SIDED_SQL),
+    "named_dataset_join": (jq.named_dataset_join_query, jq.NAMED_DATASET_JOIN_SQL),
+    "measurement_quantiles_by_unit": (pf.measurement_quantiles_by_unit_query, None),
+    "dataset_quality_report": (pf.dataset_quality_report_query, pf.DATASET_QUALITY_REPORT_SQL),
+    "fill_values_up": (vq.fill_values_up_query, vq.FILL_VALUES_UP_SQL),
+    "pivot_long_pairs": (vq.pivot_long_pairs_query, vq.PIVOT_LONG_PAIRS_SQL),
+    "concept_set_all_domains": (cs.concept_set_all_domains_query, cs.CONCEPT_SET_ALL_DOMAINS_SQL),
+    "survey_answer_changes": (sq.survey_answer_changes_query, sq.SURVEY_ANSWER_CHANGES_SQL),
+    "cohort_attrition": (pop.cohort_attrition_query, pop.COHORT_ATTRITION_SQL),
+    "incidence_by_year": (pop.incidence_by_year_query, pop.INCIDENCE_BY_YEAR_SQL),
+    "matched_controls": (pop.matched_controls_query, pop.MATCHED_CONTROLS_SQL),
+    "covariate_balance": (pop.covariate_balance_query, pop.COVARIATE_BALANCE_SQL),
+    "diagnosis_agreement": (pop.diagnosis_agreement_query, pop.DIAGNOSIS_AGREEMENT_SQL),
+    "time_to_complication": (pop.time_to_complication_query, pop.TIME_TO_COMPLICATION_SQL),
+    "treatment_pathways": (pop.treatment_pathways_query, pop.TREATMENT_PATHWAYS_SQL),
+    "propensity_scores": (pop.propensity_scores_query, None),
 }

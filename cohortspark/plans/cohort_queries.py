@@ -60,7 +60,8 @@ def cohort_expand_concepts_query(spark: SparkSession, root: str) -> DataFrame:
     return expand_concepts(dataset(spark, root), EXPANSION_ITEMS)
 
 
-def _desc_sql(concept_id: int) -> str:
+def members_sql(concept_id: int) -> str:
+    """DuckDB text of a concept with its descendants."""
     return (f"(SELECT descendant_concept_id FROM concept_ancestor WHERE ancestor_concept_id = {concept_id} "
             f"UNION SELECT {concept_id})")
 
@@ -69,7 +70,7 @@ COHORT_EXPAND_CONCEPTS_SQL = f"""
 SELECT DISTINCT CAST(concept_id AS BIGINT) AS concept_id FROM (
   SELECT descendant_concept_id AS concept_id FROM concept_ancestor WHERE ancestor_concept_id = 7100901
   UNION SELECT 7100901 UNION SELECT 7200001)
-WHERE concept_id NOT IN {_desc_sql(7100008)}
+WHERE concept_id NOT IN {members_sql(7100008)}
 """
 
 
@@ -84,7 +85,7 @@ def entry_sql(group: int = 7100901) -> str:
 SELECT op.person_id, MIN(c.condition_start_date) AS index_date,
        op.observation_period_start_date AS period_start, op.observation_period_end_date AS period_end
 FROM condition_occurrence c JOIN ({OBSERVATION_PERIOD_JOB_SQL}) op ON op.person_id = c.person_id
-WHERE c.condition_concept_id IN {_desc_sql(group)} AND c.condition_start_date IS NOT NULL
+WHERE c.condition_concept_id IN {members_sql(group)} AND c.condition_start_date IS NOT NULL
   AND c.condition_start_date >= op.observation_period_start_date + 365
   AND c.condition_start_date <= op.observation_period_end_date
 GROUP BY op.person_id, op.observation_period_start_date, op.observation_period_end_date"""
@@ -105,12 +106,12 @@ def inclusion_sql(group: int = 7100901) -> str:
     return f"""
 WITH e AS ({entry_sql(group)}),
 a AS (SELECT e.person_id, COUNT(DISTINCT d.drug_exposure_id) AS n FROM e JOIN drug_exposure d
-        ON d.person_id = e.person_id AND d.drug_concept_id IN {_desc_sql(7200900)}
+        ON d.person_id = e.person_id AND d.drug_concept_id IN {members_sql(7200900)}
        AND d.drug_exposure_start_date BETWEEN e.index_date AND e.index_date + 180
        AND d.drug_exposure_start_date BETWEEN e.period_start AND e.period_end
       GROUP BY e.person_id),
 b AS (SELECT e.person_id, COUNT(DISTINCT c.condition_occurrence_id) AS n FROM e JOIN condition_occurrence c
-        ON c.person_id = e.person_id AND c.condition_concept_id IN {_desc_sql(7100904)}
+        ON c.person_id = e.person_id AND c.condition_concept_id IN {members_sql(7100904)}
        AND c.condition_start_date BETWEEN e.index_date - 365 AND e.index_date - 1
        AND c.condition_start_date BETWEEN e.period_start AND e.period_end
       GROUP BY e.person_id)
@@ -216,7 +217,7 @@ SELECT CAST(19 AS BIGINT) AS cohort_definition_id, person_id, era_start AS cohor
   SELECT DISTINCT op.person_id, c.condition_start_date AS s,
          least(op.observation_period_end_date, c.condition_start_date + 30) AS e, 0 AS k
   FROM condition_occurrence c JOIN ({OBSERVATION_PERIOD_JOB_SQL}) op ON op.person_id = c.person_id
-  WHERE c.condition_concept_id IN {_desc_sql(7100901)} AND c.condition_start_date IS NOT NULL
+  WHERE c.condition_concept_id IN {members_sql(7100901)} AND c.condition_start_date IS NOT NULL
     AND c.condition_start_date BETWEEN op.observation_period_start_date AND op.observation_period_end_date""",
   30)})
 """
@@ -276,7 +277,7 @@ def cohort_from_sql_query(spark: SparkSession, root: str) -> DataFrame:
 
 COHORT_FROM_SQL_SQL = f"""
 WITH d AS (SELECT person_id, MIN(condition_start_date) AS first_dx FROM condition_occurrence
-           WHERE condition_concept_id IN {_desc_sql(7100901)} GROUP BY person_id)
+           WHERE condition_concept_id IN {members_sql(7100901)} GROUP BY person_id)
 SELECT CAST(21 AS BIGINT) AS cohort_definition_id, d.person_id, d.first_dx AS cohort_start_date,
        least(op.observation_period_end_date, d.first_dx + 365) AS cohort_end_date
 FROM d JOIN ({OBSERVATION_PERIOD_JOB_SQL}) op ON op.person_id = d.person_id

@@ -13,6 +13,7 @@ from ..operators.cohorts import resolve_concept_sets
 from ..operators.concept_sets import (concept_events, concept_set, drop_constant_values,
                                       validate_concept_set_args, value_columns)
 from ..sources.store import replace_table, workspace
+from ..sources.tables import DOMAINS, VALUE_TYPES
 from .common import (STUDY_DOMAINS, T2D_CONCEPTS, WINDOWS_SQL, dataset, events_sql,
                      first_survey_windows, sql_in)
 
@@ -171,3 +172,31 @@ e AS (SELECT DISTINCT person_id, condition_start_date, condition_concept_id FROM
 SELECT p.person_id, CAST(COUNT(e.person_id) AS BIGINT) AS n
 FROM person p LEFT JOIN e ON e.person_id = p.person_id GROUP BY p.person_id
 """
+
+
+# The study's concepts with two procedures, a device and a kind of visit, which live in other tables.
+ALL_DOMAIN_CONCEPTS = (*T2D_CONCEPTS, 7810001, 7810002, 7820001, 7830001)
+
+
+def concept_set_all_domains_query(spark: SparkSession, root: str) -> DataFrame:
+    """Number of distinct events per person inside their window, over all event tables of the dataset."""
+    cdm = dataset(spark, root)
+    return concept_set(cdm, ALL_DOMAIN_CONCEPTS, cohort=first_survey_windows(cdm), start_date="window_start", end_date="window_end",
+                       output="count", concept_set_name="n")
+
+
+def _all_events_sql() -> str:
+    parts = []
+    for d in DOMAINS.values():
+        values = ", ".join(v if v in d.value_cols else f"CAST(NULL AS {t.upper().replace('STRING', 'VARCHAR')}) AS {v}" for v, t in VALUE_TYPES.items())
+        parts.append(f"SELECT person_id, {d.start_col} AS concept_date, {d.concept_col} AS concept_id, {values} FROM {d.table} "
+                     f"WHERE {d.concept_col} IN ({sql_in(ALL_DOMAIN_CONCEPTS)})")
+    return "\nUNION\n".join(parts)
+
+
+CONCEPT_SET_ALL_DOMAINS_SQL = f"""
+WITH w AS ({WINDOWS_SQL}), e AS ({_all_events_sql()})
+SELECT w.person_id, w.window_start, w.window_end, CAST(COUNT(e.concept_id) AS BIGINT) AS n
+FROM w LEFT JOIN e ON e.person_id = w.person_id AND e.concept_date BETWEEN w.window_start AND w.window_end
+GROUP BY w.person_id, w.window_start, w.window_end
+"""

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.joins import join, join_all, join_between
 from ..operators.periods import period_table
 from ..operators.surveys import survey
+from ..sources.tables import open_dataset, register_dataset
 from .common import dataset
 from .concept_set_queries import CONCEPT_SET_COUNT_SQL, CONCEPT_SET_INDICATOR_SQL
 from .concept_set_queries import concept_set_count_query, concept_set_indicator_query
@@ -113,7 +116,7 @@ def join_suffix_query(spark: SparkSession, root: str) -> DataFrame:
     obs = cdm.table("observation").select("observation_id", "person_id", "provider_id",
                                           "observation_date").distinct()
     return join(cdm.table("person").select("person_id", "provider_id", "year_of_birth"), obs,
-                "left", by="person_id")
+                "left", by="person_id", hot_right=True)
 
 
 JOIN_SUFFIX_SQL = """
@@ -197,3 +200,37 @@ LEFT JOIN (SELECT DISTINCT measurement_id, person_id, measurement_date, value_as
            FROM measurement WHERE measurement_concept_id IN (7300002, 7300003)) m
   ON m.person_id = s.person_id AND m.measurement_date BETWEEN s.sitting_date AND s.sitting_date + 90
 """
+
+
+def join_one_sided_query(spark: SparkSession, root: str) -> DataFrame:
+    """Each survey sitting with every diagnosis begun before it, however long ago."""
+    cdm = dataset(spark, root)
+    sittings = (cdm.table("ds_survey").distinct().withColumn("sitting_date", F.to_date("survey_datetime"))
+                .withColumn("day_before", F.date_sub("sitting_date", 1)))
+    diagnoses = cdm.table("condition_occurrence").select(
+        "person_id", "condition_occurrence_id", "condition_concept_id", "condition_start_date").distinct()
+    return join_between(sittings, diagnoses, "person_id", "condition_start_date", None, "day_before", how="left").drop("day_before")
+
+
+JOIN_ONE_SIDED_SQL = """
+SELECT s.person_id, s.survey_datetime, s.survey, CAST(s.survey_datetime AS DATE) AS sitting_date, c.condition_occurrence_id,
+       c.condition_concept_id, c.condition_start_date
+FROM (SELECT DISTINCT person_id, survey_datetime, survey FROM ds_survey) s
+LEFT JOIN (SELECT DISTINCT condition_occurrence_id, person_id, condition_concept_id, condition_start_date FROM condition_occurrence) c
+  ON c.person_id = s.person_id AND c.condition_start_date < CAST(s.survey_datetime AS DATE)
+"""
+
+
+def named_dataset_join_query(spark: SparkSession, root: str) -> DataFrame:
+    """People joined to their visits, with the dataset and both tables given by name."""
+    name = f"study_{zlib.crc32(root.encode())}"
+    register_dataset(spark, name, root, ["person", "visit_occurrence"])
+    visits = join("person", "visit_occurrence", "left", by="person_id", cdm=open_dataset(spark, name), hot_right=True)
+    return visits.select("person_id", "gender_concept_id", "provider_id_x", "visit_occurrence_id", "visit_concept_id", "visit_start_date", "provider_id_y")
+
+
+NAMED_DATASET_JOIN_SQL = """
+SELECT p.person_id, p.gender_concept_id, p.provider_id AS provider_id_x, v.visit_occurrence_id, v.visit_concept_id, v.visit_start_date,
+       v.provider_id AS provider_id_y
+FROM person p LEFT JOIN visit_occurrence v ON v.person_id = p.person_id
+"""

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.codebooks import answer_dictionary, codebook_search, health_codebook, question_codebook
-from ..operators.profiles import (approx_quantiles, exact_quantiles, measurement_profile,
-                                  measurement_value_kinds)
+from ..operators.profiles import (approx_quantiles, exact_quantiles, labelled_values, measurement_profile,
+                                  measurement_value_kinds, quantile_sketches, sketched_quantiles)
+from ..operators.quality_report import CHECKS, quality_report
+from ..sources.store import run_folder
+from ..sources.tables import DOMAINS, Domain
 from .common import dataset
 
 A1C_PATTERN = "hemoglobin a1c"
@@ -130,3 +133,31 @@ SELECT concept_id, concept_name, domain_id, vocabulary_id FROM concept
 WHERE (regexp_matches(concept_name, 'diabetes|a1c', 'i') OR regexp_matches(concept_code, 'diabetes|a1c', 'i'))
   AND domain_id IN ('Condition', 'Measurement', 'Observation')
 """
+
+
+QUANTILE_GROUPS = ("measurement_concept_id", "unit_concept_id", "source")
+
+
+def measurement_quantiles_by_unit_query(spark: SparkSession, root: str) -> DataFrame:
+    """Exact minimum and maximum and approximate quartiles of each lab's values, per unit and source."""
+    sketches = quantile_sketches(labelled_values(dataset(spark, root)), QUANTILE_GROUPS, "value_as_number")
+    return sketched_quantiles(sketches, QUANTILE_GROUPS)
+
+
+def dataset_quality_report_query(spark: SparkSession, root: str) -> DataFrame:
+    """How many events of each table fail each check; the failing events are written as a table."""
+    return quality_report(dataset(spark, root), f"{run_folder(spark, 'quality')}/failing_events")
+
+
+def _quality_sql(d: Domain) -> str:
+    source = f"""(SELECT t.{d.id_col} AS id, COUNT(*) OVER (PARTITION BY t.{d.id_col}) > 1 AS repeated,
+                  p.person_id IS NULL AS unknown_person, c.concept_id IS NULL AS unknown_concept, t.{d.start_col} IS NULL AS no_start,
+                  year(t.{d.start_col}) < p.year_of_birth AS before_birth, {f"t.{d.end_col} < t.{d.start_col}" if d.end_col else "false"} AS end_before_start
+                  FROM {d.table} t LEFT JOIN (SELECT person_id, MAX(year_of_birth) AS year_of_birth FROM person GROUP BY 1) p ON p.person_id = t.person_id
+                  LEFT JOIN (SELECT DISTINCT concept_id FROM concept) c ON c.concept_id = t.{d.concept_col})"""
+    checks = [c for c in CHECKS if c != "end_before_start" or d.end_col]
+    return "\nUNION ALL\n".join(f"""SELECT '{d.table}' AS table_name, '{c}' AS check_name, COUNT(DISTINCT id) AS n_events,
+        COUNT(DISTINCT id) FILTER (WHERE {c}) AS n_failed FROM {source}""" for c in checks)
+
+
+DATASET_QUALITY_REPORT_SQL = "\nUNION ALL\n".join(map(_quality_sql, DOMAINS.values()))

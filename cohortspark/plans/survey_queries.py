@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.surveys import answer_rows, combine_same_day, resolve_questions, survey
+from ..operators.surveys import answer_changes, answer_rows, combine_same_day, resolve_questions, survey
 from ..sources.store import replace_table, workspace
 from .common import dataset, sql_in
 
@@ -271,3 +271,18 @@ SELECT gender_identity, birthplace, CAST(COUNT(*) AS BIGINT) AS n
 FROM ({wide_sql([(GENDER_IDENTITY, "gender_identity"), (BIRTHPLACE, "birthplace")])})
 GROUP BY gender_identity, birthplace
 """
+
+
+def survey_answer_changes_query(spark: SparkSession, root: str) -> DataFrame:
+    """How many people went from each answer to each next one, per question."""
+    return answer_changes(combine_same_day(answer_rows(dataset(spark, root), REGULAR_QUESTIONS)))
+
+
+SURVEY_ANSWER_CHANGES_SQL = f"""
+WITH d AS (SELECT person_id, question_id, observation_date AS t, string_agg(answer, ',' ORDER BY answer) AS answer FROM (
+             {answers_sql([NEIGHBORHOOD_SAFE, COPE_MOOD])} UNION ALL
+             {answers_sql([q for q in REGULAR_QUESTIONS if q not in (NEIGHBORHOOD_SAFE, COPE_MOOD)], recode=False)}) GROUP BY 1, 2, 3),
+n AS (SELECT *, lead(answer) OVER w AS next, lead(t) OVER w AS next_t FROM d WINDOW w AS (PARTITION BY person_id, question_id ORDER BY t))
+SELECT question_id, answer AS from_answer, next AS to_answer, COUNT(*) AS n_pairs, COUNT(DISTINCT person_id) AS n_persons
+FROM n WHERE next_t IS NOT NULL GROUP BY 1, 2, 3
+"""

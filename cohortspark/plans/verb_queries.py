@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.answers import is_ehr_source, number_as_text
-from ..operators.reshape import fill_forward, latest_row, nest, pivot_latest, pivot_long, top_with_ties
+from ..operators.reshape import (fill_backward, fill_forward, latest_row, nest, pivot_latest, pivot_long, pivot_long_pairs,
+                                 top_with_ties)
 from ..sources.tables import DOMAINS
 from .common import dataset
 
@@ -425,3 +426,35 @@ SELECT observation_id, CAST(observation_datetime AS DATE) AS as_date,
 FROM (SELECT DISTINCT observation_id, observation_datetime, value_as_number FROM observation
       WHERE observation_source_concept_id = 7500006)
 """
+
+
+def fill_values_up_query(spark: SparkSession, root: str) -> DataFrame:
+    """Lab results whose missing units and reference ranges come from the person's next result of the same lab."""
+    keys = ["person_id", "measurement_concept_id"]
+    rows = dataset(spark, root).table("measurement").select(
+        "measurement_id", *keys, "measurement_date", "unit_concept_id", "range_low", "range_high").distinct()
+    filled = fill_backward(rows, keys, ["measurement_date", "measurement_id"],
+                           {"unit_concept_id": "unit_filled", "range_low": "range_low_filled", "range_high": "range_high_filled"})
+    return filled.drop("unit_concept_id", "range_low", "range_high")
+
+
+FILL_VALUES_UP_SQL = """
+SELECT measurement_id, person_id, measurement_concept_id, measurement_date, first_value(unit_concept_id IGNORE NULLS) OVER w AS unit_filled,
+       first_value(range_low IGNORE NULLS) OVER w AS range_low_filled, first_value(range_high IGNORE NULLS) OVER w AS range_high_filled
+FROM (SELECT DISTINCT measurement_id, person_id, measurement_concept_id, measurement_date, unit_concept_id, range_low, range_high FROM measurement)
+WINDOW w AS (PARTITION BY person_id, measurement_concept_id ORDER BY measurement_date, measurement_id
+             ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+"""
+
+
+def pivot_long_pairs_query(spark: SparkSession, root: str) -> DataFrame:
+    """Question and answer of every observation as two rows, each id with its code."""
+    pairs = {"question": ["observation_source_concept_id", "observation_source_value"], "answer": ["value_source_concept_id", "value_source_value"]}
+    rows = dataset(spark, root).table("observation").select("observation_id", *pairs["question"], *pairs["answer"]).distinct()
+    return pivot_long_pairs(rows, ["observation_id"], pairs, ["concept_id", "code"], names_to="role")
+
+
+PIVOT_LONG_PAIRS_SQL = """
+SELECT DISTINCT observation_id, 'question' AS role, observation_source_concept_id AS concept_id, observation_source_value AS code FROM observation
+UNION ALL SELECT DISTINCT observation_id, 'answer', value_source_concept_id, value_source_value FROM observation
+"""

@@ -10,7 +10,8 @@ datetimes).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,15 +49,15 @@ SCHEMAS: dict[str, str] = {
     ),
     "procedure_occurrence": (
         "procedure_occurrence_id bigint, person_id bigint, procedure_concept_id bigint, "
-        "procedure_date date"
+        "procedure_date date, quantity bigint, procedure_source_value string"
     ),
     "device_exposure": (
         "device_exposure_id bigint, person_id bigint, device_concept_id bigint, "
-        "device_exposure_start_date date, device_exposure_end_date date"
+        "device_exposure_start_date date, device_exposure_end_date date, device_source_value string"
     ),
     "visit_occurrence": (
         "visit_occurrence_id bigint, person_id bigint, visit_concept_id bigint, "
-        "visit_start_date date, visit_end_date date"
+        "visit_start_date date, visit_end_date date, provider_id bigint, visit_source_value string"
     ),
     "ds_survey": "person_id bigint, survey_datetime timestamp, survey string",
     "concept": (
@@ -138,11 +139,13 @@ def domain(name: str) -> Domain:
 
 @dataclass(frozen=True)
 class Cdm:
-    """A dataset: a Parquet root, explicit DataFrames, or both (DataFrames win)."""
+    """A dataset: a Parquet root or a database of Spark's catalog, explicit DataFrames, or both
+    (DataFrames win). :func:`open_dataset` opens a database by its name."""
 
     spark: SparkSession
     root: str | None = None
     frames: dict[str, DataFrame] = field(default_factory=dict)
+    database: str | None = None
 
     def schema_of(self, name: str) -> str | None:
         if name in SCHEMAS:
@@ -154,6 +157,8 @@ class Cdm:
     def table(self, name: str) -> DataFrame:
         if name in self.frames:
             return self.frames[name]
+        if self.database is not None:
+            return self.spark.table(self._qualified(name))
         if self.root is None:
             raise KeyError(f"table {name!r} is not in this dataset")
         reader = self.spark.read
@@ -166,6 +171,8 @@ class Cdm:
         """Whether the dataset holds table ``name`` (a given frame or a Parquet folder)."""
         if name in self.frames:
             return True
+        if self.database is not None:
+            return self.spark.catalog.tableExists(self._qualified(name))
         if self.root is None:
             return False
         jvm = self.spark.sparkContext._jvm
@@ -173,9 +180,40 @@ class Cdm:
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return bool(fs.exists(path))
 
+    def _qualified(self, name: str) -> str:
+        return ".".join(f"`{part}`" for part in [*self.database.split("."), name])
+
+    def existing_table(self, name: str) -> DataFrame:
+        """Table ``name``, or a clear error if the dataset lacks it."""
+        if not self.has_table(name):
+            raise KeyError(f"the dataset {self.database or self.root or ''} has no table {name!r}")
+        return self.table(name)
+
     def with_tables(self, **frames: DataFrame) -> "Cdm":
         """A copy of this handle with some tables replaced, e.g. derived periods."""
-        return Cdm(self.spark, self.root, {**self.frames, **frames})
+        return replace(self, frames={**self.frames, **frames})
+
+
+def open_dataset(spark: SparkSession, name: str) -> Cdm:
+    """The dataset kept in the catalog database ``name``. Its tables are used as the catalog has them, so bucketed ones
+    join without a shuffle. A database that is missing or has no ``person`` table is an error here, not later."""
+    if not spark.catalog.databaseExists(name):
+        raise ValueError(f"there is no dataset named {name!r} in the catalog")
+    cdm = Cdm(spark, database=name)
+    if not cdm.has_table("person"):
+        raise ValueError(f"{name!r} is not a clinical dataset: it has no table 'person'")
+    return cdm
+
+
+def register_dataset(spark: SparkSession, name: str, root: str, tables: Sequence[str] | None = None) -> None:
+    """Make the Parquet tables under ``root`` (by default every known one there) known to the catalog as database ``name``.
+    No data is copied, and tables that the database already has stay as they are."""
+    files = Cdm(spark, root)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}`")
+    for table in tables if tables is not None else filter(files.has_table, SCHEMAS):
+        full = f"`{name}`.`{table}`"
+        if not spark.catalog.tableExists(full):
+            spark.catalog.createTable(full, path=f"{root.rstrip('/')}/{table}.parquet", source="parquet", schema=files.table(table).schema)
 
 
 def scan(cdm: Cdm, name: str) -> DataFrame:
