@@ -349,6 +349,8 @@ def collapse_eras(episodes: DataFrame, gap_days: int = 0, start: str = "start_da
 def generate_cohort(cdm: Cdm, definition: Mapping, periods: DataFrame | None = None) -> DataFrame:
     """Whole cohort generation: four-column episodes using derived observation periods."""
     validate_definition(definition)
+    # Derived periods hold one row per person, so first and last entries give one episode each: nothing to merge.
+    single = periods is None and definition["entry"].get("limit", "first") != "all"
     periods = periods if periods is not None else cohort_periods(cdm)
     rules = definition.get("inclusion", {}).get("rules", [])
     censor = (definition.get("exit") or {}).get("censor")
@@ -362,7 +364,10 @@ def generate_cohort(cdm: Cdm, definition: Mapping, periods: DataFrame | None = N
     episodes = exit_dates(cdm, entries, definition.get("exit"),
                           sets[1 + len(rules)] if censor else None)
     gap = int(definition.get("collapse", {}).get("gap_days", 0))
-    eras = collapse_eras(episodes, gap)
+    if single:
+        eras = episodes.withColumnsRenamed({"start_date": "era_start", "end_date": "era_end"})
+    else:
+        eras = collapse_eras(episodes, gap)
     return eras.select(F.lit(int(definition["id"])).cast("bigint").alias("cohort_definition_id"),
                        "person_id", F.col("era_start").alias("cohort_start_date"),
                        F.col("era_end").alias("cohort_end_date"))

@@ -149,6 +149,18 @@ def concept_events(cdm: Cdm, concepts, domains: Sequence[str] | None = None,
     return labelled.select(*EVENT_COLUMNS, *values)
 
 
+def highest_value(cdm: Cdm, concepts, cohort: DataFrame, start_date: str, name: str, domain_name: str = "measurement",
+                  value: str = "value_as_number") -> DataFrame:
+    """The greatest ``value`` among each person's concept-set events from ``start_date`` (a date column of ``cohort``) on:
+    ``person_id, start_date, name``, only for people with such events. Values are reduced to one per person and day before they
+    meet the cohort."""
+    validate_concept_set_args(cohort, start_date, None, [domain_name], "all", 1)
+    daily = (matching_events(cdm, _ids(concepts), [domain_name]).groupBy("person_id", "concept_date").agg(F.max(value).alias(name)))
+    windows = cohort.select("person_id", F.col(start_date)).distinct()
+    return (daily.join(windows, "person_id").where(F.col("concept_date") >= F.col(start_date))
+            .groupBy("person_id", start_date).agg(F.max(name).alias(name)))
+
+
 def drop_constant_values(df: DataFrame, values: Sequence[str]) -> DataFrame:
     """Drop the value columns when the rows hold at most one distinct value tuple.
 
@@ -210,8 +222,8 @@ def concept_set(cdm: Cdm, concepts, cohort: DataFrame | None = None,
 
     ``store_windows``: store the distinct windows once instead of recomputing the cohort
     in each branch that reads them. By default they are stored unless the cohort is
-    omitted (everyone in ``person``) or already stored; pass ``False`` for a cohort that
-    is a plain table read.
+    omitted (everyone in ``person``) and only counted, or already stored; pass ``False`` for a
+    cohort that is a plain table read.
     """
     validate_concept_set_args(cohort, start_date, end_date, domains, output, min_n)
     names = _domains(domains)
@@ -224,7 +236,8 @@ def concept_set(cdm: Cdm, concepts, cohort: DataFrame | None = None,
         cohort = cdm.table("person")
         start_date = end_date = None
         if store_windows is None:
-            store_windows = False
+            # A join can be split at a hot person only if it reads both sides as they are shuffled.
+            store_windows = output == "all"
 
     window_cols = [c for c in (start_date, end_date) if c is not None]
     # The windows drive the range join and get their counts (or empty rows) joined back,

@@ -50,6 +50,14 @@ def ehr_events(cdm: Cdm, domains: Sequence[str] = EHR_DOMAINS) -> DataFrame:
     return out
 
 
+def people_with_ehr(cdm: Cdm, domains: Sequence[str] = EHR_DOMAINS) -> DataFrame:
+    """``person_id`` of everyone with an EHR row in any of the domains, once."""
+    people = _ehr_rows(cdm, domains[0]).select("person_id")
+    for name in domains[1:]:
+        people = people.unionByName(_ehr_rows(cdm, name).select("person_id"))
+    return people.distinct()
+
+
 def ehr_domain_spans(cdm: Cdm, domains: Sequence[str] = EHR_DOMAINS) -> DataFrame:
     """First and last EHR date per person and domain.
 

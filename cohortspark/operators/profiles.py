@@ -81,15 +81,15 @@ def measurement_value_kinds(cdm: Cdm, name_pattern: str) -> DataFrame:
                  F.count_if(x.isNull() & ~coded).alias("n_missing")))
 
 
-def approx_quantiles(df: DataFrame, key: str, value: str, accuracy: int = 10000) -> DataFrame:
-    """``key, q, n``: q holds the exact minimum, approximate quartiles (rank error about
+def approx_quantiles(df: DataFrame, key: str | Sequence[str], value: str, accuracy: int = 10000) -> DataFrame:
+    """``key, q, n`` for one key column or several: q holds the exact minimum, approximate quartiles (rank error about
     ``1 / accuracy``) and the exact maximum of each group's non-null values."""
-    x = F.col(value)
-    return (df.where(x.isNotNull()).groupBy(key)
+    x, keys = F.col(value), [key] if isinstance(key, str) else list(key)
+    return (df.where(x.isNotNull()).groupBy(*keys)
             .agg(F.min(x).alias("__min"),
                  F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy).alias("__mid"),
                  F.max(x).alias("__max"), F.count(x).alias("n"))
-            .select(key, F.concat(F.array("__min"), F.col("__mid"), F.array("__max")).alias("q"), "n"))
+            .select(*keys, F.concat(F.array("__min"), F.col("__mid"), F.array("__max")).alias("q"), "n"))
 
 
 # Size of a quantile sketch: its rank error stays well below one in a hundred.

@@ -63,6 +63,9 @@ def _check_questions(questions) -> list:
     for q in qs:
         if q is None or (isinstance(q, str) and not q.strip()):
             raise ValueError("questions must not contain null or empty entries")
+    repeated = sorted({q for q in qs if qs.count(q) > 1})
+    if repeated:
+        raise ValueError(f"questions are asked twice: {repeated}")
     if all(isinstance(q, str) for q in qs):
         return qs
     if all(isinstance(q, int) and not isinstance(q, bool) for q in qs):
@@ -292,16 +295,6 @@ def _with_sources(cdm: Cdm, questions: Sequence[Question]) -> list[Question]:
             for q in questions]
 
 
-def _question_sources(cdm: Cdm, questions: Sequence[Question]) -> list[tuple[int, str, int]]:
-    """The ``(answer_id, type, question_id)`` triples of resolved health questions; the
-    codebook is read only for questions resolved without their sources."""
-    triples = {(q.concept_id, t, qid) for q in questions for t, qid in q.sources}
-    missing = [q.concept_id for q in questions if not q.sources]
-    if missing:
-        triples.update(health_question_map(cdm, missing))
-    return sorted(triples)
-
-
 def health_answers(cdm: Cdm, questions: Sequence[Question], clean_answers: bool = True,
                    persons: DataFrame | None = None) -> DataFrame:
     """``person_id`` plus a result and a ``<name>_date`` column per health question.
@@ -311,7 +304,7 @@ def health_answers(cdm: Cdm, questions: Sequence[Question], clean_answers: bool
     prefer not to answer; skip; don't know; otherwise No. Specific beats overall.
     """
     spark = cdm.spark
-    triples = _question_sources(cdm, questions)
+    triples = [(q.concept_id, kind, question_id) for q in _with_sources(cdm, questions) for kind, question_id in q.sources]
     qmap = F.broadcast(spark.createDataFrame(
         triples, "answer_id bigint, type string, question_id bigint"))
     qids = sorted({t[2] for t in triples})

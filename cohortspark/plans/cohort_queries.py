@@ -153,9 +153,9 @@ def cohort_eras_query(spark: SparkSession, root: str) -> DataFrame:
     end = F.col("drug_exposure_end_date")
     episodes = (cdm.table("drug_exposure")
                 .where(F.col("drug_concept_id").isin(list(METFORMIN)) & start.isNotNull())
-                .distinct()
-                .select("person_id", start.alias("start_date"),
-                        F.when(end.isNull() | (end < start), start).otherwise(end).alias("end_date")))
+                .select("drug_exposure_id", "person_id", start.alias("start_date"),
+                        F.when(end.isNull() | (end < start), start).otherwise(end).alias("end_date"))
+                .distinct())
     return collapse_eras(episodes, ERA_GAP_DAYS)
 
 

@@ -154,9 +154,9 @@ def join_concept_labels_query(spark: SparkSession, root: str) -> DataFrame:
     """A1c measurements with concept names attached to their concept and unit ids."""
     cdm = dataset(spark, root)
     m = (cdm.table("measurement").where(F.col("measurement_concept_id").isin(list(A1C_LABS)))
-         .distinct()
          .select("measurement_id", "person_id", "measurement_concept_id", "unit_concept_id",
-                 "value_as_number"))
+                 "value_as_number")
+         .distinct())
     names = cdm.table("concept").select("concept_id", "concept_name")
     out = join(m, names.withColumnRenamed("concept_name", "measurement_name"), "left",
                by={"measurement_concept_id": "concept_id"})
@@ -183,8 +183,8 @@ def join_range_query(spark: SparkSession, root: str) -> DataFrame:
                 .withColumn("sitting_date", F.to_date("survey_datetime"))
                 .withColumn("__until", F.date_add("sitting_date", A1C_FOLLOW_DAYS)))
     labs = (cdm.table("measurement").where(F.col("measurement_concept_id").isin(list(A1C_LABS)))
-            .distinct()
-            .select("person_id", "measurement_id", "measurement_date", "value_as_number"))
+            .select("person_id", "measurement_id", "measurement_date", "value_as_number")
+            .distinct())
     return (join_between(sittings, labs, "person_id", "measurement_date", "sitting_date", "__until",
                          how="left")
             .select("person_id", "survey_datetime", "sitting_date", "measurement_id",

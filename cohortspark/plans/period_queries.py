@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.periods import (clamp_periods, ehr_domain_spans, ehr_events, index_date,
-                                 lookback_eligibility, observation_period, period_table)
+                                 lookback_eligibility, observation_period, people_with_ehr,
+                                 period_table)
 from ..sources.store import materialize, replace_table, workspace
 from ..sources.tables import SCHEMAS
 from .common import dataset
@@ -136,7 +137,7 @@ MATERIALIZE_SQL = OBSERVATION_PERIOD_SQL
 
 def union_distinct_query(spark: SparkSession, root: str) -> DataFrame:
     """Distinct people with any EHR-provenance row in any event table."""
-    return ehr_events(dataset(spark, root)).select("person_id").distinct()
+    return people_with_ehr(dataset(spark, root))
 
 
 UNION_DISTINCT_SQL = f"""

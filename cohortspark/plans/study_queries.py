@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.concept_sets import concept_set
+from ..operators.concept_sets import concept_set, highest_value
 from ..operators.joins import join_all
 from ..operators.surveys import survey
 from ..sources.store import materialize, replace_table, run_folder, workspace
@@ -27,22 +27,18 @@ def study_feature_table(spark: SparkSession, root: str) -> DataFrame:
     answers): diabetes diagnosis flag, metformin count and highest A1c from the first
     answer date on, and self-reported type 2 diabetes."""
     cdm = dataset(spark, root)
-    answers = survey(cdm, [GENDER_IDENTITY, BIRTHPLACE])
-    # The cohort feeds five branches; storing it once (one row per person) keeps the
+    answers = survey(cdm, [GENDER_IDENTITY, BIRTHPLACE, T2D_SELF], question_output=["gender", "born", "t2d_self"])
+    # The cohort feeds four branches; storing it once (one row per person) keeps the
     # survey scan and pivot from running again in each of them.
-    cohort = materialize(
-        answers.where((F.col("gender_identity") == "Woman") & (F.col("birthplace") == "Other"))
-        .select("person_id", F.col("gender_identity_date").alias("cohort_date")))
+    members = materialize(answers.where((F.col("gender") == "Woman") & (F.col("born") == "Other"))
+                          .select("person_id", F.col("gender_date").alias("cohort_date"), "t2d_self"))
+    cohort = members.select("person_id", "cohort_date")
     t2d = concept_set(cdm, DIABETES_DIAGNOSES, cohort=cohort, domains=["condition"],
-                      output="indicator", concept_set_name="t2d", min_n=1)
+                      output="indicator", concept_set_name="t2d", min_n=1, store_windows=False)
     metformin = concept_set(cdm, METFORMIN, cohort=cohort, start_date="cohort_date",
-                            domains=["drug"], output="count", concept_set_name="metformin")
-    a1c = (concept_set(cdm, A1C_LABS, cohort=cohort, start_date="cohort_date",
-                       domains=["measurement"], output="all")
-           .groupBy("person_id", "cohort_date").agg(F.max("value_as_number").alias("max_a1c")))
-    self_report = survey(cdm, [T2D_SELF], cohort=cohort, question_output=["t2d_self"]) \
-        .select("person_id", "t2d_self")
-    return join_all([cohort, t2d, metformin, a1c, self_report], "left") \
+                            domains=["drug"], output="count", concept_set_name="metformin", store_windows=False)
+    a1c = highest_value(cdm, A1C_LABS, cohort, "cohort_date", "max_a1c")
+    return join_all([members, t2d, metformin, a1c], "left") \
         .select("person_id", "cohort_date", "t2d", "metformin", "max_a1c", "t2d_self")
 
 

@@ -8,7 +8,8 @@ rerun simply commits a newer version) and a table can be rebuilt from its own pr
 version without reading and writing the same files.
 
 Working folders come from the session's ``spark.checkpoint.dir``, the shared folder a
-cluster names for reliable checkpoints. Only a local session without one gets a private
+cluster names for reliable checkpoints. Failing that, it is the
+checkpoint directory set on the context. Only a local session without either gets a private
 temporary folder.
 """
 
@@ -43,7 +44,7 @@ def workspace(spark: SparkSession) -> str:
     """The shared working folder: ``spark.checkpoint.dir`` (also set as the checkpoint
     directory). A local session without one gets a fresh temporary folder."""
     sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir") or sc.getCheckpointDir()
     if not path:
         path = _LOCAL_WORKSPACES.get(sc.applicationId)
     if not path:
@@ -88,20 +89,22 @@ def has_table(spark: SparkSession, path: str) -> bool:
     return bool(_committed_versions(spark, path))
 
 
+def _read(spark: SparkSession, version: str, schema: str | None) -> DataFrame:
+    return (spark.read if schema is None else spark.read.schema(schema)).parquet(version)
+
+
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """The newest committed version of the table at ``path``."""
     versions = _committed_versions(spark, path)
     if not versions:
         raise FileNotFoundError(f"no committed table at {path}")
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(f"{path.rstrip('/')}/{versions[-1]}")
+    return _read(spark, f"{path.rstrip('/')}/{versions[-1]}", schema)
 
 
 def replace_table(df: DataFrame, path: str, schema: str | None = None,
                   partition_by: Sequence[str] = ()) -> DataFrame:
     """Atomically overwrite the table at ``path`` with ``df`` and return the stored rows."""
-    write_table(df, path, partition_by)
-    return read_table(df.sparkSession, path, schema)
+    return _read(df.sparkSession, write_table(df, path, partition_by), schema)
 
 
 def upsert_table(updates: DataFrame, path: str, keys: Sequence[str],
@@ -142,8 +145,7 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str,
         merged = kept.unionByName(df.select(*current.columns))
     else:
         merged = df
-    write_table(merged, path, partition_by=[partition_col])
-    return read_table(spark, path, schema)
+    return _read(spark, write_table(merged, path, partition_by=[partition_col]), schema)
 
 
 def materialize(df: DataFrame) -> DataFrame:

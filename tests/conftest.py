@@ -13,6 +13,7 @@ def spark():
                .appName("cohortspark-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="cohortspark-warehouse-"))
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .getOrCreate())
