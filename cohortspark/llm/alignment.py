@@ -107,34 +107,37 @@ def merge(a_ends: np.ndarray, b_ends: np.ndarray, a_bounds: np.ndarray, b_bounds
     begins = i == a_bounds[text]
     last = np.minimum(i + stretch, a_bounds[text + 1] - 1)  # a stretch ends at the first cut from this token on
     j = np.where(begins, b_bounds[text], np.searchsorted(b_ends, a_ends[i])) if len(i) else i
-    # Texts cut into stretches of equal length start at tokens that may lie between two cuts; -1 until the first cut.
-    state = np.stack([np.where(begins, i, -1), i, j, j, last])
-    found = []
-    while state.shape[1]:
-        first_a, i, first_b, j, last = state
+    # A stretch may start between two cuts: -1 until its first one, up to which the stretch before it goes.
+    first_a, first_b = np.where(begins, i, -1), j.copy()
+    found = [np.empty((4, 0), np.int64)]
+    while len(i):
         a, b = a_ends[i], b_ends[j]
-        cut = a == b
-        state[1] += a <= b
-        state[3] += b <= a
-        ready = cut & (first_a >= 0)
-        found.append(state[:4, ready])
-        done = cut & (i - (a <= b) >= last)
-        state[0, cut], state[2, cut] = state[1, cut], state[3, cut]
+        cut = np.flatnonzero(a == b)
+        done = i[cut] >= last[cut]
+        i, j = i + (a <= b), j + (b <= a)
+        found.append(np.stack([first_a[cut], i[cut], first_b[cut], j[cut]]))
+        first_a[cut], first_b[cut] = i[cut], j[cut]
         if done.any():
-            state = state[:, ~done]
-    groups = np.concatenate(found, axis=1).T if found else np.empty((0, 4), np.int64)
-    return groups[np.argsort(groups[:, 0], kind="stable")]
+            left = np.ones(len(i), bool)
+            left[cut[done]] = False
+            i, j, first_a, first_b, last = i[left], j[left], first_a[left], first_b[left], last[left]
+    groups = np.concatenate(found, axis=1)
+    groups = groups[:, groups[0] >= 0]
+    place = np.zeros(len(a_ends), np.int64)
+    place[groups[0]] = 1
+    ordered = np.empty_like(groups)
+    ordered[:, np.cumsum(place)[groups[0]] - 1] = groups
+    return ordered.T
 
 
 def align(texts: list[str | None], first: ByteTokenizer, second: PieceTokenizer) -> Alignment:
-    """Tokens and groups of each text. Texts that are null, empty, or that a tokenizer doesn't give back byte for byte have
-    none."""
+    """Tokens and groups of each text. Texts that are null, empty, or that the tokenizers don't give back byte for byte
+    have none."""
     sides: tuple[list, list] = ([], [])
     for text in texts:
         ids = [first.encode(" " + text), second.encode(text)] if text else [[], []]
         if text:
-            whole = b" " + text.encode()
-            if any(b"".join(map(t.tokens.__getitem__, own)) != whole for t, own in zip((first, second), ids, strict=True)):
+            if b"".join(map(second.tokens.__getitem__, ids[1])) != b" " + text.encode():  # the byte-level one loses nothing
                 ids = [[], []]
         for side, own in zip(sides, ids, strict=True):
             side.append(np.array(own, np.int64))
@@ -148,6 +151,10 @@ def align(texts: list[str | None], first: ByteTokenizer, second: PieceTokenizer)
     return Alignment(a, b, a_bounds, b_bounds, groups, np.searchsorted(groups[:, 0], a_bounds))
 
 
+def _names(many: int, digits: int, mark: bytes) -> np.ndarray:
+    return np.char.add(np.arange(many).astype(f"S{digits}"), mark)
+
+
 def group_digests(found: Alignment) -> list[str]:
     """SHA-256 of each text's groups written as `a1,a2|b1;a3|b2,b3`; empty for texts without tokens."""
     first_a, end_a, first_b, end_b = found.groups.T
@@ -155,10 +162,8 @@ def group_digests(found: Alignment) -> list[str]:
     items = np.empty(len(found.a) + len(found.b), f"S{digits + 1}")
     for ids, first, end, before, mark in ((found.a, first_a, end_a, first_b, b"|"), (found.b, first_b, end_b, end_a, b";")):
         place = np.arange(len(ids)) + np.repeat(before, end - first)
-        kinds, which = np.unique(ids, return_inverse=True)
-        names = kinds.astype(f"S{digits}")
-        own = np.char.add(names, b",")[which]
-        own[end - 1] = np.char.add(names, mark)[which[end - 1]]
+        own = _names(ids.max(initial=0) + 1, digits, b",")[ids]
+        own[end - 1] = _names(ids.max(initial=0) + 1, digits, mark)[ids[end - 1]]
         items[place] = own
     raw = items.view(np.uint8).reshape(-1, digits + 1)
     used = raw != 0
@@ -176,18 +181,20 @@ def linked_pairs(found: Alignment, base: int) -> tuple[np.ndarray, np.ndarray, n
     small = np.flatnonzero(links <= _SMALL)
     group = np.repeat(small, links[small])
     within = np.arange(len(group)) - np.repeat(np.cumsum(links[small]) - links[small], links[small])
-    keys = [text[group], found.a[first_a[group] + within // wide[group]] * base + found.b[first_b[group] + within % wide[group]]]
-    times = np.ones(len(group), np.int64)
+    span = (int(found.a.max(initial=0)) + 1) * base  # a text's place and its pair together stay within 64 bits
+    keys = text[group] * span + found.a[first_a[group] + within // wide[group]] * base + found.b[first_b[group] + within % wide[group]]
+    keys, times = np.unique(keys, return_counts=True)
+    large = [(keys, times)]
     for g in np.flatnonzero(links > _SMALL).tolist():  # counted by id, as links grow with the square of a group
         (a, n), (b, m) = (np.unique(ids[start:end], return_counts=True) for ids, start, end in
                           ((found.a, first_a[g], end_a[g]), (found.b, first_b[g], end_b[g])))
-        keys = [np.concatenate([keys[0], np.full(len(a) * len(b), text[g])]), np.concatenate([keys[1], (a[:, None] * base + b).ravel()])]
-        times = np.concatenate([times, np.outer(n, m).ravel()])
-    order = np.lexsort(keys[::-1])
-    text, pair = keys[0][order], keys[1][order]
-    new = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (pair[1:] != pair[:-1])])[: len(pair)])
-    sums = np.add.reduceat(times[order], new) if len(new) else times
-    return pair[new], sums, np.searchsorted(text[new], np.arange(len(found.bounds)))
+        large.append(((text[g] * span + a[:, None] * base + b).ravel(), np.outer(n, m).ravel()))
+    if len(large) > 1:
+        keys, which = np.unique(np.concatenate([k for k, _ in large]), return_inverse=True)
+        total = np.zeros(len(keys), np.int64)
+        np.add.at(total, which, np.concatenate([n for _, n in large]))
+        times = total
+    return keys % span, times, np.searchsorted(keys, np.arange(len(found.bounds)) * span)
 
 
 def _paths(a: str | None, b: str | None) -> tuple[str, str]:
