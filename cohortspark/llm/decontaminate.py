@@ -74,22 +74,22 @@ class _Segment:
         return found, at[found]
 
     def occurrences(self, terms: np.ndarray, slop: int) -> np.ndarray:
-        """Word positions where the window begins, each word at most `slop` places off."""
+        """Word positions where the window begins, each word at most `slop` places off and all in one document."""
         order = np.argsort(self.counts[terms], kind="stable")
-        begins = None
-        for offset in order.tolist():
+        begins = low = high = np.empty(0, np.int64)
+        for turn, offset in enumerate(order.tolist()):
             a, b = self.firsts[terms[offset]], self.firsts[terms[offset] + 1]
-            places = self.places[a:b] - offset
-            if begins is None:
-                begins = places
-            else:
-                near = np.searchsorted(places, begins - slop)
-                begins = begins[(near < len(places)) & (places[np.minimum(near, len(places) - 1)] <= begins + slop)]
+            places = self.places[a:b]
+            if turn == 0:
+                document = np.searchsorted(self.bounds, places, side="right")
+                begins, low, high = places - offset, self.bounds[document - 1], self.bounds[document]
+                continue
+            near = np.searchsorted(places, np.maximum(begins + offset - slop, low))
+            kept = (near < len(places)) & (places[np.minimum(near, len(places) - 1)] <= np.minimum(begins + offset + slop, high - 1))
+            begins, low, high = begins[kept], low[kept], high[kept]
             if not len(begins):
-                return begins
-        documents = np.searchsorted(self.bounds, begins, side="right")
-        inside = (begins >= 0) & (begins + len(terms) <= self.bounds[np.minimum(documents, len(self.bounds) - 1)])
-        return begins[inside]
+                break
+        return np.maximum(np.minimum(begins, high - len(terms)), low)
 
 
 def _windows(items: pa.Table, size: int) -> dict[int, tuple[np.ndarray, list[list[str]]]]:
