@@ -243,7 +243,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", most: int
     the text. A fifth of them only measures how well a language's own texts fit; a language with no more than
     `most` texts learns from all, and its fit is measured by cross-validation. Rows with a null or
     without letters teach nothing; returns None if nothing is left."""
-    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and text is not null")
+    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     shares = {r["lang"]: min(1.0, most / r["n"]) for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not shares:
         return None
