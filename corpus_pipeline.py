@@ -14,8 +14,12 @@ from cohortspark.llm.batches import stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and those that fit none of the languages the documents are labelled with."""
-    found = language_id.predict(docs, language_id.train(docs), keep=docs.columns, unpacked=False)
+    """Drop texts without letters and those that fit none of the languages the documents are labelled with. Where no document
+    is labelled there is nothing to tell them by, and all stay."""
+    models = language_id.train(docs)
+    if models is None:
+        return docs
+    found = language_id.predict(docs, models, keep=docs.columns, unpacked=False)
     return found.where(~F.col("rejected")).select("kept.*")
 
 
@@ -43,11 +47,22 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     hits = decontaminate.find_passages(decontaminate.build_index(docs), benchmark).where(F.size("hits") > 0)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.join(stored(hits.select(F.col("id").cast(kind).alias("doc_id")), "pipeline"), "doc_id", "left_anti").select(*docs.columns)
+    hit = "hit" + "_" * max(map(len, docs.columns))  # longer than any column of the documents
+    found = stored(hits.select(F.col("id").cast(kind).alias(hit)).distinct(), "pipeline")
+    left = docs.join(found, F.col("doc_id") == F.col(hit), "left_anti")
+    if found.where(F.col(hit).isNull()).isEmpty():
+        return left
+    # Documents without an id can't be told apart by it; they are searched again, each by its text.
+    unnamed = docs.where("doc_id is null").withColumn(hit, F.sha2("text", 256))
+    again = decontaminate.find_passages(decontaminate.build_index(unnamed, hit), benchmark).where(F.size("hits") > 0)
+    clean = unnamed.join(stored(again.select(F.col("id").alias(hit)).distinct(), "pipeline"), hit, "left_anti")
+    return left.where("doc_id is not null").unionByName(clean.select(*docs.columns))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add two different segmentations of each text into subwords."""
+    """Add two different segmentations of each text into subwords, as column `samples`."""
+    if "samples" in docs.columns:
+        raise ValueError("the documents have a column 'samples' already, the name of the encoded texts")
     return segmentations.sample_segmentations(docs)
 
 
