@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..operators.lookups import broadcast_bounded
 from .batches import map_texts, stored
 from .components import connected_components
 from .words import NON_SPACE, mix, shingle_sets, split_words
@@ -230,7 +231,8 @@ def _link(rows: DataFrame, nodes: DataFrame, size: int, percent: int, miss: floa
         return {"id": batch.column("id"),
                 "shingles": [s.tobytes() for s in shingle_sets(split_words(batch.column("text"), NON_SPACE), size)]}
 
-    texts = rows.join(busy.select("id"), "id", "left_semi")
+    # The texts stay where they are unless very many documents share a bucket.
+    texts = rows.join(broadcast_bounded(stored(busy.select("id"), "near-duplicates")), "id", "left_semi")
     sets = stored(map_texts(texts.select("id", "text"), f"id {kind}, shingles binary", full), "near-duplicates")
     met = stored(open_.join(_leaders(open_), "bucket").where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b"))
                  .distinct(), "near-duplicates")
