@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.llm import decontaminate, language_id, near_duplicates, quality, segmentations
 from cohortspark.llm.batches import stored
+from cohortspark.operators.lookups import broadcast_bounded
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +33,8 @@ def good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group whose runs of five words agree to at least 80 in 100."""
     groups = stored(near_duplicates.group_near_duplicates(docs), "pipeline")
-    extra = groups.where(~F.col("kept")).select("doc_id").distinct()
-    left = docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    extra = stored(groups.where(~F.col("kept")).select("doc_id").distinct(), "pipeline")
+    left = docs.join(broadcast_bounded(extra), "doc_id", "left_anti").select(*docs.columns)
     # Rows that repeat a document's id are copies of it; most tables have none.
     again = stored(groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "pipeline")
     if again.isEmpty():
