@@ -12,7 +12,9 @@ taken to fall with its rank.
 
 from __future__ import annotations
 
+import math
 import os
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -27,7 +29,9 @@ SPACE = 0x2581
 _LITERAL = 0x110001  # a space mark that stands in the text itself
 _BASE, _STEP = np.uint64(0x9E3779B97F4A7C15), 0xD1342543DE82EF95
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_SLOTS = 18
+_SLOTS = 20
+#: Nodes that a task's lattice has room for; characters from which a word is walked through by itself.
+MOST, LONG = 300_000, 200
 SAMPLES = "array<struct<ids:array<int>,log_prob:double,log_inclusion:double>>"
 
 
@@ -68,8 +72,9 @@ class Vocabulary:
         hashes = mix(_sums(symbols, np.cumsum(size) - size, np.cumsum(size)))
         order = np.argsort(hashes)
         hashes, number = hashes[order], np.fromiter(known.values(), np.int32)[order]
-        slots = np.zeros(1 << _SLOTS, np.int32)
-        slots[hashes >> np.uint64(64 - _SLOTS)] = np.arange(len(hashes))
+        slots, place = np.zeros(1 << _SLOTS, np.int32), hashes >> np.uint64(64 - _SLOTS)
+        slots[place] = np.arange(len(hashes))
+        slots[place[1:][place[1:] == place[:-1]]] = -1  # several hashes share this slot
         return hashes, number, slots, np.append([i for i, _ in self.pieces], -1).astype(np.int32)
 
     @cached_property
@@ -81,8 +86,8 @@ class Vocabulary:
         """Number of the piece with each hash; -1 for the beginning of one, -2 for neither."""
         keys, number, slots, _ = self.table
         at = slots[hashes >> np.uint64(64 - _SLOTS)]
-        missed = np.flatnonzero(keys[at] != hashes)
-        at[missed] = np.minimum(np.searchsorted(keys, hashes[missed]), len(keys) - 1)
+        shared = np.flatnonzero(at < 0)
+        at[shared] = np.minimum(np.searchsorted(keys, hashes[shared]), len(keys) - 1)
         return np.where(keys[at] == hashes, number[at], -2)
 
     def decode(self, ids: list[int]) -> str:
@@ -99,82 +104,165 @@ def _sums(symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndar
 
 
 class Lattice:
-    """All segmentations of the distinct words of some texts. Node i stands before character i."""
-
-    def __init__(self, symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray, vocabulary: Vocabulary):
-        n = vocabulary.longest
-        size = stops - starts
-        first = np.concatenate(([0], np.cumsum(size)))
-        take = np.arange(first[-1]) - np.repeat(first[:-1] - starts, size)
-        self.first, self.symbols = first[:-1], symbols[take]
-        total = len(take)
-        left = np.repeat(first[1:], size) - np.arange(total)  # characters up to the word's end
+    """All segmentations of the distinct words of some texts. Node i stands before a character of one of them. A task keeps its
+    lattice from one slice of texts to the next, as most words come again."""
+
+    def __init__(self, vocabulary: Vocabulary, room: int = MOST):
+        self.vocabulary, self.room = vocabulary, room
+        self.common = self.hashes, self.first, _ = np.empty(0, np.uint64), np.empty(0, np.int64), 0
+        shape = (room, vocabulary.longest)
+        self.piece, self.log_probs, self.bounds = (np.empty(shape, kind) for kind in (np.int32, np.float32, np.float32))
+        self.choices, self.left, self.symbols = np.empty(room, np.int16), np.empty(room, np.int64), np.empty(room, np.uint32)
+
+    def holding(self, hashes: np.ndarray, counts: np.ndarray, symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Lattice:
+        """A lattice that has these distinct words: this one, or a larger one if they don't fit. Those with a count above 1 stay in it
+        for later slices while they take up to a third of the room; the others make way for the next slice's."""
+        known, first, size = self.common
+        new = np.arange(len(hashes))
+        if len(known):
+            new = np.flatnonzero(known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] != hashes)
+        new = new[np.argsort(counts[new] < 2, kind="stable")]
+        length = stops[new] - starts[new]
+        ends = size + np.cumsum(length)
+        if len(new) and ends[-1] > self.room:
+            whole = int((stops - starts).sum())
+            return Lattice(self.vocabulary, max(MOST, whole)).holding(hashes, counts, symbols, starts, stops)
+        if len(new):
+            self._add(size, symbols[np.arange(size, ends[-1]) - np.repeat(ends - length - starts[new], length)], length)
+        self.hashes, self.first = _merged(known, hashes[new], first, ends - length)
+        often = int(np.count_nonzero(counts[new] > 1))
+        if often and ends[often - 1] <= self.room // 3:
+            self.common = *_merged(known, hashes[new[:often]], first, (ends - length)[:often]), int(ends[often - 1])
+        return self
+
+    def _add(self, start: int, symbols: np.ndarray, size: np.ndarray) -> None:
+        """Lay out words of these sizes from node `start` on."""
+        vocabulary, total, n = self.vocabulary, len(symbols), self.vocabulary.longest
+        own, ends = slice(start, start + total), np.cumsum(size)
+        piece, scores, bounds, self.symbols[own] = self.piece[own], self.log_probs[own], self.bounds[own], symbols
+        left = self.left[own] = np.repeat(ends, size) - np.arange(total)  # characters up to the word's end
         up = np.full(total + 1, _BASE, np.uint64)
         up[0] = 1
         down = np.full(total + 1, _INVERSE, np.uint64)
         down[0] = 1
         up, down = np.multiply.accumulate(up), np.multiply.accumulate(down)
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(self.symbols.astype(np.uint64)) * up[:-1])))
-        self.piece = np.full((total, n), -1, np.int32)
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(symbols.astype(np.uint64)) * up[:-1])))
+        piece[:], choices = -1, np.zeros(total, np.int16)
         active = np.arange(total)
         for length in range(1, n + 1):
             active = active[left[active] >= length]
             found = vocabulary.find(mix((sums[active + length] - sums[active]) * down[active]))
-            self.piece[active, length - 1] = np.maximum(found, -1)
+            piece[active, length - 1] = np.maximum(found, -1)
             if length == 1:  # what is no piece is written in bytes
-                self.piece[active[found < 0], 0] = len(vocabulary.log_probs) - 1
+                piece[active[found < 0], 0] = len(vocabulary.log_probs) - 1
+            choices[active] += piece[active, length - 1] >= 0
             active = active[found > -2]
-        # Few texts have words with the longest pieces; what no node uses need not be carried along.
-        n = int(np.flatnonzero((self.piece >= 0).any(0)).max(initial=0)) + 1
-        self.piece = np.ascontiguousarray(self.piece[:, :n])
+        self.choices[own] = choices
         # A byte's cost counts once for each byte of the character.
-        scores = np.where(self.piece >= 0, vocabulary.log_probs[self.piece], -np.inf).astype(np.float32)
-        wide = np.flatnonzero(self.piece[:, 0] == len(vocabulary.log_probs) - 1)
-        code = np.where(self.symbols[wide] == _LITERAL, SPACE, self.symbols[wide])
+        scores[:] = np.append(vocabulary.log_probs, -np.inf).astype(np.float32)[piece]
+        wide = np.flatnonzero(piece[:, 0] == len(vocabulary.log_probs) - 1)
+        code = np.where(symbols[wide] == _LITERAL, SPACE, symbols[wide])
         scores[wide, 0] *= 1 + (code >= 0x80) + (code >= 0x800) + (code >= 0x10000)
-        # Sum over all ways to go on, from the words' ends back.
+        # Sum over all ways to go on, from the words' ends back: all short words at once, long ones each by itself.
         mass = np.zeros(total + n + 1, np.float32)
-        order = np.argsort(left, kind="stable")
-        edges = np.concatenate(([0], np.cumsum(np.bincount(left)[1:]))) if total else np.zeros(1, int)
+        ahead = np.lib.stride_tricks.sliding_window_view(mass[1:], n)
+        short = np.flatnonzero(np.repeat(size <= LONG, size))
+        order = short[np.argsort(left[short].astype(np.uint8), kind="stable")]
+        edges = np.concatenate(([0], np.cumsum(np.bincount(left[short])[1:]))) if len(short) else np.zeros(1, int)
         steps = np.arange(1, n + 1)
         for a, b in zip(edges[:-1], edges[1:], strict=True):
-            own = order[a:b]
-            reach = min(n, int(left[own[0]]))
-            on = scores[own, :reach] + np.where(steps[:reach] == left[own[0]], 0, mass[own[:, None] + steps[:reach]])
+            at = order[a:b]
+            reach = min(n, int(left[at[0]]))
+            on = scores[at, :reach]
+            if reach == left[at[0]]:  # the longest step ends the word
+                on[:, :-1] += ahead[at, : reach - 1]
+            else:
+                on += ahead[at, :reach]
             top = on.max(1)
-            mass[own] = top + np.log(np.exp(on - top[:, None]).sum(1))
-            scores[own, :reach] = on - mass[own][:, None]
-        self.log_probs = scores
-        self.bounds = np.cumsum(np.exp(scores), axis=1)
-        self.choices = (self.piece >= 0).sum(1)
-        self.left = left
+            sums = np.exp(on - top[:, None]).cumsum(1)
+            bounds[at, :reach], bounds[at, reach:] = sums, sums[:, -1:]
+            mass[at] = top + np.log(sums[:, -1])
+            scores[at, :reach] = on - mass[at][:, None]
+        for word in np.flatnonzero(size > LONG).tolist():
+            a, b = int(ends[word] - size[word]), int(ends[word])
+            inside = np.append(_mass(scores[a:b]), np.zeros(n))
+            scores[a:b] += inside[np.arange(b - a)[:, None] + steps] - inside[: b - a, None]
+            np.cumsum(np.exp(scores[a:b]), axis=1, out=bounds[a:b])
 
     def walk(self, words: np.ndarray, seeds: np.ndarray) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
         """One random path through each word: the nodes passed and the lengths taken, word after word,
         and how many of them each word has."""
-        active, at, rounds = np.arange(len(words)), self.first[words], []
-        for step in range(int(self.left.max(initial=0))):
+        at = self.first[words]
+        long = self.left[at] > LONG
+        active, rounds = np.flatnonzero(~long), []
+        at = at[active]
+        for step in range(LONG):
             if not len(active):
                 break
             draw = _uniform(seeds[active] + np.uint64(step * _STEP % (1 << 64))).astype(np.float32)
             row = self.bounds[at]
-            taken = np.minimum((row <= (draw * row[:, -1])[:, None]).sum(1), self.piece.shape[1] - 1)
+            taken = np.minimum((row <= (draw * row[:, -1])[:, None]).sum(1), row.shape[1] - 1)
             rounds.append((active, at, taken))
             go = taken + 1 < self.left[at]
             active, at = active[go], (at + taken + 1)[go]
-        owner = np.concatenate([r[0] for r in rounds]) if rounds else np.empty(0, np.int64)
+        for word in np.flatnonzero(long).tolist():
+            a = int(self.first[words[word]])
+            b = a + int(self.left[a])
+            draws = _uniform(seeds[word] + np.arange(b - a, dtype=np.uint64) * np.uint64(_STEP)).astype(np.float32)
+            row = self.bounds[a:b]
+            # What would be taken at each node is known before it is clear which nodes the path passes.
+            taken = np.minimum((row <= (draws * row[:, -1])[:, None]).sum(1), row.shape[1] - 1)
+            nodes, here, onward = [], 0, (np.arange(b - a) + taken + 1).tolist()
+            while here < b - a:
+                nodes.append(here)
+                here = onward[here]
+            rounds.append((np.full(len(nodes), word), a + np.array(nodes), taken[nodes]))
+        if not rounds:
+            none = np.empty(0, np.int64)
+            return (none, none), np.zeros(len(words), np.int64)
+        owner, nodes, lengths = (np.concatenate(r) for r in zip(*rounds, strict=True))
         order = np.argsort(owner, kind="stable")
-        return (np.concatenate([r[1] for r in rounds])[order] if rounds else owner,
-                np.concatenate([r[2] for r in rounds])[order] if rounds else owner), np.bincount(owner, minlength=len(words))
+        return (nodes[order], lengths[order]), np.bincount(owner, minlength=len(words))
+
+
+def _merged(known: np.ndarray, hashes: np.ndarray, first: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of both kinds with their places."""
+    both = np.concatenate((known, hashes))
+    order = np.argsort(both)
+    return both[order], np.concatenate((first, places))[order]
+
+
+def _mass(scores: np.ndarray) -> list[float]:
+    """Log of the summed probability of all ways from each node of one word to its end."""
+    at, length = np.nonzero(scores > -np.inf)
+    chances = np.exp(scores[at, length].astype(np.float64)).tolist()
+    first = np.searchsorted(at, np.arange(len(scores) + 1)).tolist()
+    # Sums are kept relative to 2.0 ** power, which moves before they leave the range of a float.
+    onward, sums, logs, power = (length + 1).tolist(), [0.0] * len(scores) + [1.0], [0.0] * len(scores), 0.0
+    for i in range(len(scores) - 1, -1, -1):
+        total = 0.0
+        for e in range(first[i], first[i + 1]):
+            total += chances[e] * sums[i + onward[e]]
+        sums[i] = total
+        logs[i] = math.log(total) + power
+        if not 1e-100 < total < 1e100:
+            for j in range(i, min(i + len(scores[0]), len(scores)) + 1):
+                sums[j] /= total
+            power += math.log(total)
+    return logs
 
 
 def _sample(lattice: Lattice, words: np.ndarray, fresh: list, key: np.uint64, k: int) -> list[tuple]:
     """The k best (nodes, lengths, log_prob, log_inclusion) of one text, fewer if it has fewer ways."""
-    draws = [0]
+    drawn, used = np.empty(0), 0
 
     def uniform(n: int = 1) -> np.ndarray:
-        draws[0] += n
-        return _uniform(key ^ (np.arange(draws[0] - n, draws[0], dtype=np.uint64) * _BASE))
+        nonlocal drawn, used
+        if used + n > len(drawn):  # many at a time, as most calls take one
+            more = np.arange(len(drawn), used + n + 300, dtype=np.uint64)
+            drawn = np.concatenate((drawn, _uniform(key ^ (more * _BASE))))
+        used += n
+        return drawn[used - n : used]
 
     def noise(bound: float, logs: np.ndarray) -> np.ndarray:
         return -np.logaddexp(-bound, np.log(-np.log(uniform(len(logs)))) - logs)
@@ -228,8 +316,9 @@ def _sample(lattice: Lattice, words: np.ndarray, fresh: list, key: np.uint64, k:
     return out
 
 
-def encode(texts: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, k: int) -> pa.Array:
-    """The samples of each text, best first; null for a null text."""
+def encode(texts: pa.Array, keys: np.ndarray, lattice: Lattice, k: int) -> tuple[pa.Array, Lattice]:
+    """The samples of each text, best first, null for a null text; and the lattice to go on with."""
+    vocabulary = lattice.vocabulary
     whole = [" " + (t or "") for t in texts.to_pylist()]
     symbols = np.frombuffer("".join(whole).encode("utf-32-le"), np.uint32).copy()
     symbols[symbols == SPACE] = _LITERAL
@@ -242,8 +331,9 @@ def encode(texts: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, k: int) ->
     stops = np.append(starts[1:], len(symbols))
     # Equal words share their part of the lattice.
     hashes = _sums(symbols, starts, stops)
-    _, one, words = np.unique(hashes, return_index=True, return_inverse=True)
-    lattice = Lattice(symbols, starts[one], stops[one], vocabulary)
+    distinct, one, words, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    lattice = lattice.holding(distinct, counts, symbols, starts[one], stops[one])
+    words = np.searchsorted(lattice.hashes, distinct)[words]
     bounds = np.searchsorted(starts, ends)
     number = np.arange(len(starts)) - np.repeat(bounds[:-1], np.diff(bounds))
     seeds = np.repeat(keys, np.diff(bounds)) + number.astype(np.uint64) * _BASE
@@ -275,7 +365,7 @@ def encode(texts: pa.Array, keys: np.ndarray, vocabulary: Vocabulary, k: int) ->
     rows = pa.StructArray.from_arrays(
         [pa.ListArray.from_arrays(pa.array(id_ends, pa.int32()), flat), pa.array(logs, pa.float64()), pa.array(inclusion, pa.float64())],
         names=["ids", "log_prob", "log_inclusion"])
-    return pa.ListArray.from_arrays(pa.array(sample_ends, pa.int32()), rows, mask=texts.is_null() if texts.null_count else None)
+    return pa.ListArray.from_arrays(pa.array(sample_ends, pa.int32()), rows, mask=texts.is_null() if texts.null_count else None), lattice
 
 
 def sample_segmentations(documents: DataFrame, key: str = "doc_id", text: str = "text", k: int = 2, model: str | None = None,
@@ -288,9 +378,29 @@ def sample_segmentations(documents: DataFrame, key: str = "doc_id", text: str =
     columns = [c for c in documents.columns if c != column]
     rows = documents.select(F.struct(*columns).alias("kept"), F.col(text).alias("text"), F.xxhash64(F.col(key).cast("string")).alias("key"))
 
+    lattices: list[Lattice] = []  # one for each task, which fills its own copy
+
     def convert(batch: pa.RecordBatch) -> dict:
         keys = batch.column("key").to_numpy().view(np.uint64)
-        return {"kept": batch.column("kept"), column: encode(batch.column("text"), keys, vocabulary, k)}
+        samples, lattice = encode(batch.column("text"), keys, lattices.pop() if lattices else Lattice(vocabulary), k)
+        lattices.append(lattice)
+        return {"kept": batch.column("kept"), column: samples}
 
     done = map_texts(rows, f"kept {rows.schema['kept'].dataType.simpleString()}, `{column}` {SAMPLES}", convert, most=512 << 10)
     return done.select("kept.*", column)
+
+
+def decode_pieces(encoded: DataFrame, ids: str, model: str | None = None, column: str = "decoded") -> DataFrame:
+    """Add `column`: the text of each list of piece ids in the column `ids`, exactly as it was encoded. A null list has a null text,
+    an empty one an empty text. Control pieces, null ids and ids outside the vocabulary are an error."""
+    vocabulary = Vocabulary(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    columns = [c for c in encoded.columns if c != column]
+    rows = encoded.select(F.struct(*columns).alias("kept"), F.col(ids).cast("array<int>").alias("ids"))
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [None if i is None else vocabulary.decode(i) for i in batch.column("ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("kept"), pa.array(texts, pa.string())], names=["kept", column])
+
+    kind = rows.schema["kept"].dataType.simpleString()
+    return rows.mapInArrow(convert, f"kept {kind}, `{column}` string").select("kept.*", column)

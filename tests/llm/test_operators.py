@@ -158,6 +158,32 @@ def test_segmentations_differ_and_decode_exactly(spark):
             assert len({tuple(s.ids) for s in rows[i]}) == len(rows[i]) >= 1
 
 
+def test_encoded_columns_decode_to_their_texts(spark):
+    # A long text without spaces, one with rare characters in it, and the odd ones.
+    texts = [*odd_texts(), "abcdéfghij" * 3_000, " ".join(["a\u2581b", "\U0001f600" * 300, "  x", "y" * 199, "z" * 201])]
+    docs = documents(spark, texts).withColumn("decoded", F.lit("own"))
+    encoded = segmentations.sample_segmentations(docs, k=2)
+    best = encoded.withColumn("ids", F.col("samples")[0]["ids"])
+    assert {r.doc_id: r.decoded for r in segmentations.decode_pieces(best, "ids").collect()} == dict(enumerate(texts))
+    last = encoded.select("doc_id", F.element_at("samples", -1)["ids"].alias("ids"))
+    assert {r.doc_id: r.decoded for r in segmentations.decode_pieces(last, "ids").collect()} == dict(enumerate(texts))
+    assert segmentations.decode_pieces(best.limit(0), "ids").count() == 0
+
+
+def test_segmentations_do_not_depend_on_the_texts_before(spark):
+    import os
+    vocabulary = segmentations.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = [" ".join(make_words(i, 300)) for i in range(12)]
+    keys = np.arange(12, dtype=np.uint64) * np.uint64(7)
+    lattice, alone, kept = segmentations.Lattice(vocabulary, room=6_000), [], []
+    for i, text in enumerate(texts):
+        one = pa.array([text])
+        found, lattice = segmentations.encode(one, keys[i : i + 1], lattice, 3)
+        kept += found.to_pylist()
+        alone += segmentations.encode(one, keys[i : i + 1], segmentations.Lattice(vocabulary), 3)[0].to_pylist()
+    assert kept == alone
+
+
 def test_text_scores_match_word_counts(spark):
     docs = documents(spark, odd_texts())
     learn = F.col("doc_id") != 1
