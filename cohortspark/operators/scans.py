@@ -82,15 +82,17 @@ def next_non_null(df: DataFrame, key: Sequence[str], chunk: str, order: Sequence
     """Add a column per entry of ``values`` (source column -> output name): the row's value if set,
     else the nearest non-null one after it."""
     order_cols = [F.col(c) for c in order]
-    within = Window.partitionBy(*key, chunk).orderBy(*order_cols).rowsBetween(0, Window.unboundedFollowing)
-    after = Window.partitionBy(*key).orderBy(chunk).rowsBetween(1, Window.unboundedFollowing)
+    # Rows are walked from the last to the first: Spark extends a frame that begins at the first row it sees, but
+    # computes one that reaches to the last row anew for every row.
+    within = Window.partitionBy(*key, chunk).orderBy(*[c.desc() for c in order_cols]).rowsBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy(*key).orderBy(F.desc(chunk)).rowsBetween(Window.unboundedPreceding, -1)
     firsts, carries = [], {}
     for i, value in enumerate(values):
         rank = F.when(F.col(value).isNotNull(), F.struct(*order_cols))
         firsts.append(F.min_by(value, rank).alias(f"__first{i}"))
-        carries[f"__carry{i}"] = F.first(f"__first{i}", ignorenulls=True).over(after)
+        carries[f"__carry{i}"] = F.last(f"__first{i}", ignorenulls=True).over(after)
     summary = df.groupBy(*key, chunk).agg(*firsts).select(*key, chunk, *[c.alias(name) for name, c in carries.items()])
-    inner = {f"__inner{i}": F.first(value, ignorenulls=True).over(within) for i, value in enumerate(values)}
+    inner = {f"__inner{i}": F.last(value, ignorenulls=True).over(within) for i, value in enumerate(values)}
     filled = [F.coalesce(f"__inner{i}", f"__carry{i}").alias(out) for i, out in enumerate(values.values())]
     return df.withColumns(inner).join(summary, [*key, chunk], "left").select(*df.columns, *filled)
 

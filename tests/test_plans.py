@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from cohortspark.operators.reshape import fill_backward
 from cohortspark.operators.surveys import survey
 from cohortspark.plans import catalog
 from cohortspark.plans.common import dataset
@@ -98,3 +99,10 @@ def test_provenance_tables_are_never_broadcast_by_hint(spark, sf0001, name):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_filling_backward_never_recomputes_a_frame_per_row(spark):
+    """A window frame that reaches to the last row costs the square of a key's rows."""
+    rows = spark.range(100).selectExpr("id % 3 AS k", "id AS at", "if(id % 5 = 0, id, null) AS x")
+    text = plan_text(fill_backward(rows, ["k"], ["at"], {"x": "filled"}))
+    assert "unboundedpreceding" in text and "unboundedfollowing" not in text
