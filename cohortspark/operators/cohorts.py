@@ -346,11 +346,14 @@ def collapse_eras(episodes: DataFrame, gap_days: int = 0, start: str = "start_da
             .select(key, "era_start", "era_end", "n"))
 
 
-def generate_cohort(cdm: Cdm, definition: Mapping, periods: DataFrame | None = None) -> DataFrame:
-    """Whole cohort generation: four-column episodes using derived observation periods."""
+def generate_cohort(cdm: Cdm, definition: Mapping, periods: DataFrame | None = None, one_period: bool = False) -> DataFrame:
+    """Whole cohort generation: four-column episodes using derived observation periods.
+
+    To generate several cohorts, store :func:`cohort_periods` once and pass it as ``periods``, with ``one_period`` to say
+    that nobody has more than one."""
     validate_definition(definition)
     # Derived periods hold one row per person, so first and last entries give one episode each: nothing to merge.
-    single = periods is None and definition["entry"].get("limit", "first") != "all"
+    single = (periods is None or one_period) and definition["entry"].get("limit", "first") != "all"
     periods = periods if periods is not None else cohort_periods(cdm)
     rules = definition.get("inclusion", {}).get("rules", [])
     censor = (definition.get("exit") or {}).get("censor")
