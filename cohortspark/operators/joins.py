@@ -19,6 +19,21 @@ from ..sources.tables import Cdm
 
 HOWS = {"inner": "inner", "left": "left", "right": "right", "full": "full",
         "semi": "left_semi", "anti": "left_anti"}
+# Rows that one task sorts or groups when `spread` deals a table out.
+ROWS_PER_TASK = 500_000
+
+
+def spread(df: DataFrame, key: str, rows: int, joined: bool = False) -> DataFrame:
+    """``df`` dealt out by ``key`` into parts whose number grows with ``rows``, so that a task which joins or groups by
+    ``key`` needs the same memory however large the table is. Meant for keys with few rows each, as event ids are; a
+    table that fits one part is left to Spark. Say ``joined`` for both sides of a join."""
+    if rows <= ROWS_PER_TASK:
+        return df
+    # For a join with fewer parts than the session asks for, Spark would deal the rows out once more. Tables of different sizes
+    # get different numbers of parts, as a union of equally dealt tables would work on a part of each in the same task.
+    spark = df.sparkSession
+    least = int(spark.conf.get("spark.sql.shuffle.partitions")) if joined else spark.sparkContext.defaultParallelism
+    return df.repartition(least + rows // ROWS_PER_TASK, key)
 
 
 class ColumnCollisionWarning(UserWarning):
