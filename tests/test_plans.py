@@ -8,10 +8,14 @@ import re
 
 import pytest
 
+from cohortspark.operators import joins
+from cohortspark.operators.periods import ehr_events
+from cohortspark.operators.quality_report import failing_events
 from cohortspark.operators.reshape import fill_backward
 from cohortspark.operators.surveys import survey
 from cohortspark.plans import catalog
 from cohortspark.plans.common import dataset
+from cohortspark.sources.tables import DOMAINS, Cdm
 
 SLOW_PATHS = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct",
               "BroadcastNestedLoopJoin")
@@ -106,3 +110,18 @@ def test_filling_backward_never_recomputes_a_frame_per_row(spark):
     rows = spark.range(100).selectExpr("id % 3 AS k", "id AS at", "if(id % 5 = 0, id, null) AS x")
     text = plan_text(fill_backward(rows, ["k"], ["at"], {"x": "filled"}))
     assert "unboundedpreceding" in text and "unboundedfollowing" not in text
+
+
+def test_events_are_dealt_out_in_more_parts_the_more_rows_there_are(spark, monkeypatch):
+    """Otherwise the memory of one task grows with the table. The rows are made up."""
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 100)
+    events = spark.range(1000).selectExpr("id AS drug_exposure_id", "id % 7 AS person_id", "date'2020-01-01' AS drug_exposure_start_date",
+                                          "date'2020-01-02' AS drug_exposure_end_date", "id % 5 AS drug_concept_id")
+    cdm = Cdm(spark, frames={
+        "drug_exposure": events.union(events.limit(10)), "drug_exposure_ext": spark.range(500).selectExpr("id AS drug_exposure_id", "'EHR site 1' AS src_id"),
+        "person": spark.range(6).selectExpr("id AS person_id", "1980L AS year_of_birth"), "concept": spark.range(5).selectExpr("id AS concept_id")})
+    ehr, failing = ehr_events(cdm, ["drug"]), failing_events(cdm, DOMAINS["drug"])
+    for found, least in (ehr, int(spark.conf.get("spark.sql.shuffle.partitions"))), (failing, spark.sparkContext.defaultParallelism):
+        assert re.search(rf"hashpartitioning\(.*, {least + 10}\), REPARTITION_BY_NUM", plan_text(found))
+    assert ehr.count() == 500
+    assert {r.check_name: r["count"] for r in failing.groupBy("check_name").count().collect()} == {"repeated": 10, "unknown_person": 142}
