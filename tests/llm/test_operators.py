@@ -205,6 +205,13 @@ def test_text_scores_do_not_depend_on_how_counts_are_found(spark):
     assert joined == pytest.approx(sent)
 
 
+def test_every_learned_text_teaches_the_order_of_words(spark):
+    usual, other = "red blue " * 20, "red " * 20 + "blue " * 20
+    docs = documents(spark, [usual] * 300 + [other])
+    rows = {r.doc_id: r for r in attention_lm.score_texts(docs, F.col("doc_id") < 300, sample=0).collect()}
+    assert rows[0].base_score == pytest.approx(rows[300].base_score) and rows[0].score > rows[300].score + 0.1
+
+
 def test_top_k_matches_brute_force(spark):
     draw = np.random.default_rng(0)
     vectors = draw.normal(0, 0.2, (300, 6)).tolist() + [[0.5] * 6] * 30
