@@ -184,6 +184,17 @@ def test_segmentations_do_not_depend_on_the_texts_before(spark):
     assert kept == alone
 
 
+def test_common_words_stay_in_the_lattice(spark):
+    import os
+    vocabulary = segmentations.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    common, first = make_words(0, 12_000) * 2, segmentations.Lattice(vocabulary)
+    lattice = first
+    for i in range(1, 4):  # each slice also has many words of its own
+        text = pa.array([" ".join(common + make_words(i, 70_000))])
+        lattice = segmentations.encode(text, np.zeros(1, np.uint64), lattice, 1)[1]
+    assert lattice is first and len(lattice.common[0]) > 10_000
+
+
 def test_text_scores_match_word_counts(spark):
     docs = documents(spark, odd_texts())
     learn = F.col("doc_id") != 1
