@@ -216,6 +216,13 @@ def test_text_scores_do_not_depend_on_how_counts_are_found(spark):
     assert joined == pytest.approx(sent)
 
 
+def test_texts_are_split_into_words_once_for_their_scores(spark, monkeypatch):
+    kept, stored = {}, attention_lm.stored
+    monkeypatch.setattr(attention_lm, "stored", lambda df, kind: kept.setdefault(kind, stored(df, kind)))
+    assert attention_lm.score_texts(documents(spark, odd_texts()), F.lit(True)).count() == len(odd_texts())
+    assert "text" not in kept["spelled-texts"].columns
+
+
 def test_every_learned_text_teaches_the_order_of_words(spark):
     usual, other = "red blue " * 20, "red " * 20 + "blue " * 20
     docs = documents(spark, [usual] * 300 + [other])
